@@ -11,6 +11,7 @@ from pyspark.sql import types as T
 from cohortspark import presets
 from cohortspark.operators import features, stats
 from cohortspark.plans import etl
+from cohortspark.session import materialize
 
 DESIGN_BASE = ["age", "primary_histology", "extracranial_disease", "kps_pre_gk"]
 
@@ -141,7 +142,7 @@ def median_fills(design: DataFrame) -> DataFrame:
 
 def impute_median_features(spark: SparkSession, folder: str) -> DataFrame:
     """Median imputer fill values for the design table's numeric features."""
-    return median_fills(os_design_table(spark, folder, "label_os_365d"))
+    return median_fills(materialize(os_design_table(spark, folder, "label_os_365d")))
 
 
 def impute_mode_categories(spark: SparkSession, folder: str) -> DataFrame:
@@ -157,7 +158,7 @@ def impute_mode_categories(spark: SparkSession, folder: str) -> DataFrame:
 
 def standardize_features(spark: SparkSession, folder: str) -> DataFrame:
     """Mean and population-std scale of each numeric design feature after median filling."""
-    design = os_design_table(spark, folder, "label_os_365d").cache()
+    design = materialize(os_design_table(spark, folder, "label_os_365d"))
     cols = numeric_columns(design)
     fills = stats.median_map(design, cols)
     return stats.mean_and_scale(design, cols, fills)

@@ -61,3 +61,20 @@ def output_dir(spark: SparkSession, given: str | None = None) -> str:
         return conf
     warehouse = spark.conf.get("spark.sql.warehouse.dir")
     return os.path.join(warehouse, "cohortspark")
+
+
+def materialize(df):
+    """Compute ``df`` once for several downstream uses.
+
+    With a shared checkpoint folder configured, the frame is checkpointed there (lineage
+    is cut and the data survives executor loss). Otherwise it is persisted in memory and
+    on disk, and lost blocks are recomputed from lineage.
+    """
+    from pyspark import StorageLevel
+
+    spark = df.sparkSession
+    conf = spark.conf.get("spark.checkpoint.dir", None)
+    if conf or spark.sparkContext.getCheckpointDir():
+        ensure_checkpoint_dir(spark)
+        return df.checkpoint(eager=True)
+    return df.persist(StorageLevel.MEMORY_AND_DISK)
