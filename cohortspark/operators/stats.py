@@ -35,25 +35,30 @@ def exact_medians(
     columns: Sequence[str],
     group_by: Sequence[str] = (),
     accuracy: int = SKETCH_ACCURACY,
+    moments: bool = False,
 ) -> DataFrame:
     """Median of each column per group: the middle value, or the mean of the two middle
     values for an even count; groups without a value are absent.
 
-    Returns ``(group..., column_name, n, median)``.
+    Returns ``(group..., column_name, n, median)``, plus ``mean`` and ``var_pop`` of the
+    non-null values when ``moments`` (computed in the same pass as the sketch).
     """
     keys = [*group_by, "column_name"]
     long = to_long(df, columns, group_by)
     margin = 3.0 / accuracy
+    extra = [F.avg("v").alias("mean"), F.var_pop("v").alias("var_pop")] if moments else []
     stats = long.groupBy(*keys).agg(
         F.count("v").alias("n"),
         F.percentile_approx("v", F.array(F.lit(max(0.0, 0.5 - margin)), F.lit(min(1.0, 0.5 + margin))), accuracy).alias("br"),
+        *extra,
     )
     lo, hi = F.col("br")[0], F.col("br")[1]
     side = F.when(F.col("v") < lo, 0).when(F.col("v") > hi, 2).otherwise(1)
+    carry = ["mean", "var_pop"] if moments else []
     marked = long.join(stats, keys, "inner").select(
-        *keys, "n", side.alias("side"), F.when(side == 1, F.col("v")).alias("bv")
+        *keys, "n", *carry, side.alias("side"), F.when(side == 1, F.col("v")).alias("bv")
     )
-    counted = marked.groupBy(*keys, "n", "side", "bv").agg(F.count(F.lit(1)).alias("c"))
+    counted = marked.groupBy(*keys, "n", *carry, "side", "bv").agg(F.count(F.lit(1)).alias("c"))
     w = Window.partitionBy(*keys).orderBy("side", "bv").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     ranked = counted.withColumn("upto", F.sum("c").over(w)).withColumn("start", F.col("upto") - F.col("c"))
     k1 = F.floor((F.col("n") - 1) / 2)
@@ -64,9 +69,31 @@ def exact_medians(
     return ranked.groupBy(*keys).agg(
         F.first("n").alias("n"),
         ((F.max(F.when(hit1, F.col("bv"))) + F.max(F.when(hit2, F.col("bv")))) / 2).alias("median"),
+        *[F.first(c).alias(c) for c in carry],
     )
 
 
+def fill_median_and_scale(df: DataFrame, columns: Sequence[str]) -> dict[str, dict]:
+    """Per column: exact median of non-null values, and the mean and population std of the
+    column after filling nulls with that median (a zero std gives scale 1). Columns without
+    values get median None, mean 0 and scale 1. One sketch pass plus one ranking pass.
+    """
+    n_rows = df.count()
+    found = {r["column_name"]: r for r in exact_medians(df, columns, moments=True).collect()}
+    out = {}
+    for c in columns:
+        r = found.get(c)
+        if r is None or not n_rows:
+            out[c] = {"median": None, "mean": 0.0, "scale": 1.0}
+            continue
+        k, m1, v1, f = r["n"], r["mean"], r["var_pop"] or 0.0, r["median"]
+        mean = (k * m1 + (n_rows - k) * f) / n_rows
+        var = (k * (v1 + (m1 - mean) ** 2) + (n_rows - k) * (f - mean) ** 2) / n_rows
+        std = var ** 0.5 if var > 0 else 0.0
+        out[c] = {"median": f, "mean": mean, "scale": std if std > 0 else 1.0}
+    return out
+
+
 def approx_medians(df: DataFrame, columns: Sequence[str], accuracy: int = 10_000) -> DataFrame:
     """Approximate median of each column (rank error at most ``n / accuracy``)."""
     long = to_long(df, columns)

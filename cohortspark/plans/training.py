@@ -231,7 +231,7 @@ def fit_logistic_coefficients(spark: SparkSession, folder: str) -> DataFrame:
     """Coefficients of the balanced, penalised logistic fit on three fixed features."""
     design = materialize(feature_jobs.os_design_table(spark, folder, "label_os_365d"))
     feats = ["age", "kps_pre_gk", "num_gk_targets_sum"]
-    model = fit_logistic(design, feats, [], tol=1e-12, max_iter=5000)
+    model = fit_logistic(design, feats, [], tol=1e-12)
     rows = [(f, w) for f, w in zip(feats, model.coefficients)] + [("(intercept)", model.intercept)]
     return spark.createDataFrame(rows, "term string, coefficient double")
 
