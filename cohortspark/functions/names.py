@@ -106,3 +106,24 @@ def present(df: DataFrame, names: Iterable[str]) -> list[str]:
     """The listed names that exist in ``df`` (case-sensitive), in list order."""
     have = set(df.columns)
     return [n for n in names if n in have]
+
+
+HEADER_STYLES = {"trim": trim_name, "snake": snake_name, "snake_collapsed": snake_name_collapsed}
+
+
+def normalize_headers(df: DataFrame, style: str = "trim") -> DataFrame:
+    """Rename every column by a header style: ``trim``; ``snake`` (trim, lower-case, each
+    whitespace character to ``_``); ``snake_collapsed`` (whitespace runs to one ``_``)."""
+    fn = HEADER_STYLES[style]
+    return df.toDF(*[fn(c) for c in df.columns])
+
+
+def align_columns(df: DataFrame, names: Sequence[str], keep: Sequence[str] = ()) -> tuple[DataFrame, list[str]]:
+    """Project ``df`` to ``keep`` plus the ordered ``names``; absent names become null doubles
+    and extra columns are dropped. Returns the frame and the names that were absent."""
+    have = set(df.columns)
+    missing = [n for n in names if n not in have]
+    cols = [col_of(k) for k in keep] + [
+        col_of(n) if n in have else F.lit(None).cast("double").alias(n) for n in names
+    ]
+    return df.select(cols), missing

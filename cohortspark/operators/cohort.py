@@ -169,21 +169,40 @@ def first_row_per_key(df: DataFrame, key: str = "patient_identifier") -> DataFra
 def standard_plans(gkdetails: DataFrame, timeseries: DataFrame) -> tuple[DataFrame, dict[str, str | None]]:
     """Plan rows with aliased plan columns and the session's visit plan measurements.
 
-    Left join on equal non-null session id; repeated visit rows of a session fan out.
+    The join key is chosen from both schemas: the session id when both sheets carry it
+    (left join on equal non-null ids; repeated visit rows of a session fan out); else
+    patient and session number when both carry ``gk_count``; else each patient's visit
+    nearest to day 0; else no visit columns are brought over.
     """
-    plans, mapping = resolve_and_select(gkdetails, presets.PLAN_ALIASES, presets.PLAN_NUMERIC)
+    plans, mapping = resolve_and_select(
+        gkdetails, {**presets.PLAN_ALIASES, "gk_count": ["gk_count"]}, presets.PLAN_NUMERIC
+    )
+    has_count = "gk_count" in plans.columns
     vis_cols = [(raw, dst) for raw, dst in presets.VISIT_PLAN_COLUMNS.items() if raw in timeseries.columns]
-    if "gk_id" in plans.columns and "gk_id" in timeseries.columns and vis_cols:
-        visits = timeseries.where(F.col("gk_id").isNotNull()).select(
-            F.col("gk_id"), *[lenient_field(timeseries, raw).alias(dst) for raw, dst in vis_cols]
-        )
-        clash = [dst for _, dst in vis_cols if dst in plans.columns]
-        visits = visits.withColumnsRenamed({c: f"{c}_ts" for c in clash})
-        plans = plans.join(visits, "gk_id", "left")
-        lead = [c for c in plans.columns if c != "gk_id"]
-        order = ["patient_identifier", "gk_id"] if "patient_identifier" in lead else ["gk_id"]
-        plans = plans.select(*order, *[c for c in lead if c not in order])
-    return plans, mapping
+    measures = [lenient_field(timeseries, raw).alias(dst) for raw, dst in vis_cols]
+    clash = {dst: f"{dst}_ts" for _, dst in vis_cols if dst in plans.columns}
+    if vis_cols and "gk_id" in plans.columns and "gk_id" in timeseries.columns:
+        visits = timeseries.where(F.col("gk_id").isNotNull()).select(F.col("gk_id"), *measures)
+        keys = ["gk_id"]
+    elif vis_cols and "patient_identifier" in plans.columns and "patient_identifier" in timeseries.columns:
+        if has_count and "gk_count" in timeseries.columns:
+            visits = timeseries.select("patient_identifier", lenient_field(timeseries, "gk_count").alias("gk_count"), *measures)
+            keys = ["patient_identifier", "gk_count"]
+        elif "time_from_gk_days" in timeseries.columns and "visit_id" in timeseries.columns:
+            near = nearest_visit(timeseries).select("patient_identifier", "visit_id")
+            visits = timeseries.join(near, ["patient_identifier", "visit_id"], "left_semi").select(
+                "patient_identifier", *measures
+            ).dropDuplicates(["patient_identifier"])
+            keys = ["patient_identifier"]
+        else:
+            keys = []
+    else:
+        keys = []
+    if keys:
+        plans = plans.join(visits.withColumnsRenamed(clash), keys, "left")
+    lead = [c for c in ("patient_identifier", "gk_id") if c in plans.columns]
+    rest = [c for c in plans.columns if c not in lead and c != "gk_count"]
+    return plans.select(*lead, *rest), {k: v for k, v in mapping.items() if k != "gk_count"}
 
 
 def attach_patient_labels(plans: DataFrame, rn_labels: DataFrame, patients: DataFrame) -> DataFrame:

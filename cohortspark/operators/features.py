@@ -114,13 +114,13 @@ def prune_reasons(profile: DataFrame, types: dict[str, str], rule: str) -> DataF
     if rule == "dts":
         reason = (
             F.when(nn == 0, "all_missing")
-            .when(frac < 0.05, "high_missing")
+            .when(nn < F.lit(0.05) * F.col("n_rows"), "high_missing")
             .when(is_double & (nd == 1), "low_variance_num")
         )
     elif rule == "extended":
         reason = (
             F.when(nn == 0, "all_missing")
-            .when((1 - frac) >= 0.995, "high_missing")
+            .when((F.col("n_rows") - nn) >= F.lit(0.995) * F.col("n_rows"), "high_missing")
             .when(nd < 2, "low_variance_num")
         )
     elif rule == "all_missing":
