@@ -82,12 +82,10 @@ def wide_etl_patients(spark: SparkSession, folder: str) -> DataFrame:
 def wide_report(plans: DataFrame, patients: DataFrame) -> DataFrame:
     """One-row run report: row counts and the first 120 column names of each table."""
     spark = plans.sparkSession
-    n_plans = plans.groupBy().count().withColumnRenamed("count", "n_plans")
-    n_pat = patients.groupBy().count().withColumnRenamed("count", "n_patients")
-    cols = spark.createDataFrame(
-        [(plans.columns[:120], patients.columns[:120])], "plans_cols array<string>, patients_cols array<string>"
+    return spark.createDataFrame(
+        [(plans.count(), patients.count(), plans.columns[:120], patients.columns[:120])],
+        "n_plans bigint, n_patients bigint, plans_cols array<string>, patients_cols array<string>",
     )
-    return n_plans.join(n_pat).join(cols).select("n_plans", "n_patients", "plans_cols", "patients_cols")
 
 
 def run_wide_etl(spark: SparkSession, folder: str, out: str | None = None) -> dict[str, str]:

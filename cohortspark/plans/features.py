@@ -78,15 +78,15 @@ def label_class_counts(plans: DataFrame, labels=presets.RN_LABELS) -> DataFrame:
     per_patient = plans.where(F.col("patient_identifier").isNotNull()).groupBy("patient_identifier").agg(
         *[F.max(c).alias(c) for c in labels]
     )
-    pat = per_patient.agg(
+    pat = per_patient.groupBy(F.lit(0).alias("_k")).agg(
         *[F.count_if(F.col(c) == 1).alias(f"pp_{c}") for c in labels],
         *[F.count_if(F.col(c) == 0).alias(f"pn_{c}") for c in labels],
     )
-    rows = plans.agg(
+    rows = plans.groupBy(F.lit(0).alias("_k")).agg(
         *[F.count_if(F.col(c) == 1).alias(f"rp_{c}") for c in labels],
         *[F.count_if(F.col(c) == 0).alias(f"rn_{c}") for c in labels],
     )
-    both = rows.join(pat)
+    both = rows.join(pat, "_k", "inner")
     for c in labels:
         parts.append(
             F.struct(
