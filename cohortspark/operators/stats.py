@@ -86,11 +86,8 @@ def fill_median_and_scale(df: DataFrame, columns: Sequence[str]) -> dict[str, di
         if r is None or not n_rows:
             out[c] = {"median": None, "mean": 0.0, "scale": 1.0}
             continue
-        k, m1, v1, f = r["n"], r["mean"], r["var_pop"] or 0.0, r["median"]
-        mean = (k * m1 + (n_rows - k) * f) / n_rows
-        var = (k * (v1 + (m1 - mean) ** 2) + (n_rows - k) * (f - mean) ** 2) / n_rows
-        std = var ** 0.5 if var > 0 else 0.0
-        out[c] = {"median": f, "mean": mean, "scale": std if std > 0 else 1.0}
+        mean, std = combine_fill_moments(n_rows, r["n"], r["mean"], r["var_pop"] or 0.0, r["median"])
+        out[c] = {"median": r["median"], "mean": mean, "scale": std if std > 0 else 1.0}
     return out
 
 
@@ -107,15 +104,25 @@ def median_map(df: DataFrame, columns: Sequence[str]) -> dict[str, float | None]
     return {c: found.get(c) for c in columns}
 
 
-def modes(df: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Most frequent non-null value per text column (ties: smallest by code point).
+def modes(df: DataFrame, columns: Sequence[str], group_by: Sequence[str] = ()) -> DataFrame:
+    """Most frequent non-null value per text column and group (ties: smallest by code point).
 
-    Returns ``(column_name, fill_value, n_rows)``; a column without values is absent.
+    Returns ``(group..., column_name, fill_value, n_rows)``; a column without values is absent.
     """
-    long = to_long(df, columns, value_type="string")
-    counts = long.groupBy("column_name", "v").agg(F.count(F.lit(1)).alias("n_rows"))
-    best = counts.groupBy("column_name").agg(F.min_by(F.struct("v", "n_rows"), F.struct(-F.col("n_rows"), F.col("v"))).alias("b"))
-    return best.select("column_name", F.col("b.v").alias("fill_value"), F.col("b.n_rows").alias("n_rows"))
+    long = to_long(df, columns, group_by, value_type="string")
+    counts = long.groupBy(*group_by, "column_name", "v").agg(F.count(F.lit(1)).alias("n_rows"))
+    best = counts.groupBy(*group_by, "column_name").agg(
+        F.min_by(F.struct("v", "n_rows"), F.struct(-F.col("n_rows"), F.col("v"))).alias("b")
+    )
+    return best.select(*group_by, "column_name", F.col("b.v").alias("fill_value"), F.col("b.n_rows").alias("n_rows"))
+
+
+def combine_fill_moments(n_rows: int, k: int, m1: float, v1: float, fill: float) -> tuple[float, float]:
+    """Mean and population std of a column whose ``k`` known values have mean ``m1`` and
+    population variance ``v1`` and whose other ``n_rows - k`` values are set to ``fill``."""
+    mean = (k * m1 + (n_rows - k) * fill) / n_rows
+    var = (k * (v1 + (m1 - mean) ** 2) + (n_rows - k) * (fill - mean) ** 2) / n_rows
+    return mean, (var ** 0.5 if var > 0 else 0.0)
 
 
 def mean_and_scale(df: DataFrame, columns: Sequence[str], fills: dict[str, float | None]) -> DataFrame:

@@ -19,7 +19,7 @@ from pyspark.sql import types as T
 
 from cohortspark import presets
 from cohortspark.operators import features, folds, metrics
-from cohortspark.operators.logistic import LogisticModel, fit_logistic
+from cohortspark.operators.logistic import LogisticModel, fit_logistic, fit_logistic_sets
 from cohortspark.plans import etl, outcomes
 from cohortspark.plans import features as feature_jobs
 from cohortspark.plans import scoring as curve_jobs
@@ -39,6 +39,7 @@ class CVResult:
     fold_metrics: list[dict]
     n_samples: int
     n_folds: int
+    final: LogisticModel | None = None
 
 
 def save_json(spark: SparkSession, obj: dict, path: str) -> str:
@@ -61,6 +62,9 @@ def class_counts(df: DataFrame, label: str = "label") -> dict[int, int]:
     return {int(r[0]): int(r[1]) for r in df.groupBy(F.col(label).cast("int")).count().collect() if r[0] is not None}
 
 
+ALL_ROWS = -1
+
+
 def cross_validate(
     rows: DataFrame,
     numeric: Sequence[str],
@@ -70,31 +74,45 @@ def cross_validate(
     weighting: str = "balanced",
     skip_single_class: bool = True,
 ) -> CVResult:
-    """Fit on the other folds and score each held-out fold; per-fold metrics as dicts."""
-    oof_parts = []
+    """Fit on the other folds and score each held-out fold; also fit on all rows.
+
+    Every row is expanded to the training sets it belongs to (each other fold's set and
+    the all-rows set), and all k + 1 models are fitted in shared passes. Folds whose
+    training side has a single class are skipped when ``skip_single_class``.
+    """
+    spark = rows.sparkSession
     sizes = {int(r["fold"]): int(r["count"]) for r in rows.groupBy("fold").count().collect()}
     n = sum(sizes.values())
-    fitted_folds = []
-    for i in range(k):
-        train = rows.where(F.col("fold") != i)
-        counts = class_counts(train)
-        if skip_single_class and (counts.get(0, 0) == 0 or counts.get(1, 0) == 0):
-            continue
-        model = fit_logistic(train, numeric, categorical, weighting=weighting)
-        test = rows.where(F.col("fold") == i).select(*keys, "label", "fold", model.probability().alias("y_pred"))
-        oof_parts.append(test)
-        fitted_folds.append(i)
-    spark = rows.sparkSession
-    if not oof_parts:
+    member = F.array(F.lit(ALL_ROWS), *[F.when(F.col("fold") != i, F.lit(i)) for i in range(k)])
+    expanded = rows.select("*", F.explode(F.array_compact(member)).alias("_set"))
+    counts: dict[int, dict[int, int]] = {}
+    for r in expanded.groupBy("_set", F.col("label").cast("int").alias("y")).count().collect():
+        counts.setdefault(int(r["_set"]), {})[r["y"]] = r["count"]
+    usable = [
+        s_ for s_ in sorted(counts)
+        if not skip_single_class or (counts[s_].get(0, 0) > 0 and counts[s_].get(1, 0) > 0)
+    ]
+    if not usable:
+        empty = spark.createDataFrame([], T.StructType([rows.schema[c] for c in keys]).add("label", "int").add("fold", "int").add("y_pred", "double"))
+        return CVResult(empty, [], n, k, None)
+    models = fit_logistic_sets(expanded.where(F.col("_set").isin(usable)), "_set", numeric, categorical, weighting=weighting)
+    folds_fitted = [i for i in range(k) if i in models]
+    if not folds_fitted:
         empty = spark.createDataFrame([], T.StructType([rows.schema[c] for c in keys]).add("label", "int").add("fold", "int").add("y_pred", "double"))
-        return CVResult(empty, [], n, k)
-    oof = oof_parts[0]
-    for p in oof_parts[1:]:
-        oof = oof.unionByName(p)
+        return CVResult(empty, [], n, k, models.get(ALL_ROWS))
+    parts = [
+        rows.where(F.col("fold") == i).select(
+            *keys, F.col("label").cast("int").alias("label"), "fold", models[i].probability().alias("y_pred")
+        )
+        for i in folds_fitted
+    ]
+    oof = parts[0]
+    for part in parts[1:]:
+        oof = oof.unionByName(part)
     oof = materialize(oof)
     per = {int(r["fold"]): r.asDict() for r in metrics.summary_metrics(oof, "label", "y_pred", ["fold"]).collect()}
     out = []
-    for i in fitted_folds:
+    for i in folds_fitted:
         m = per.get(i, {})
         out.append(
             {
@@ -106,7 +124,7 @@ def cross_validate(
                 "brier": m.get("brier"),
             }
         )
-    return CVResult(oof, out, n, k)
+    return CVResult(oof, out, n, k, models.get(ALL_ROWS))
 
 
 def summarize(fold_metrics: list[dict]) -> dict:
@@ -165,7 +183,7 @@ def _fixed_horizon(
     fold_rows = materialize(folds.stratified_folds(keyed, "_row", "label", k, SEED))
     cv = cross_validate(fold_rows, numeric, categorical, k, ["patient_identifier", "_row"])
     summary = summarize(cv.fold_metrics)
-    final = fit_logistic(fold_rows, numeric, categorical)
+    final = cv.final or fit_logistic(fold_rows, numeric, categorical)
     report = {
         "label": label,
         "n_samples": cv.n_samples,
@@ -286,7 +304,7 @@ def train_rn(spark: SparkSession, folder: str, label: str | None = None, out: st
     s = summarize(cv.fold_metrics)
     leak = warn or kind == "row"
     n_pos_patients = assigned.where(F.col("label") == 1).select("patient_identifier").distinct().count()
-    final = fit_logistic(assigned, numeric, categorical)
+    final = cv.final or fit_logistic(assigned, numeric, categorical)
     report = {"label": chosen, "cv_kind": kind, "leak_warning": leak, "n_samples": cv.n_samples, "n_pos_patients": n_pos_patients, **s, "folds": cv.fold_metrics, "features": (numeric + categorical)[:60]}
     save_model(spark, f"rn_{chosen}", final, {"features": numeric + categorical, "label": chosen, "seed": SEED}, report, out)
     return spark.createDataFrame(
@@ -319,7 +337,7 @@ def dts_features(rows: DataFrame, min_nonnull_frac: float = 0.05) -> tuple[list[
     return [c for c in cands if c not in dropped], dropped
 
 
-def _dts_fit(rows: DataFrame, feats: list[str], mode: str, folds_wanted: int) -> tuple[DataFrame, int]:
+def _dts_fit(rows: DataFrame, feats: list[str], mode: str, folds_wanted: int) -> tuple[DataFrame, int, LogisticModel | None]:
     labelled = rows.where(F.col("y").isNotNull()).withColumn("label", F.col("y").cast("int"))
     n_patients = labelled.select("patient_identifier").distinct().count()
     if n_patients < 2:
@@ -329,7 +347,7 @@ def _dts_fit(rows: DataFrame, feats: list[str], mode: str, folds_wanted: int) ->
     assigned = materialize(labelled.join(groups, "patient_identifier", "inner"))
     weighting = "balanced" if mode == "cumulative" else "none"
     cv = cross_validate(assigned, feats, [], k, ["patient_identifier", "horizon_m"], weighting, skip_single_class=True)
-    return cv.oof.select("patient_identifier", "horizon_m", F.col("label").alias("y"), "y_pred"), k
+    return cv.oof.select("patient_identifier", "horizon_m", F.col("label").alias("y"), "y_pred"), k, cv.final
 
 
 def train_os_dts(
@@ -344,13 +362,14 @@ def train_os_dts(
     table, model bundle, feature manifest and metrics, and returns the out-of-fold rows."""
     rows = materialize(dts_rows(spark, folder, mode))
     feats, dropped = dts_features(rows, min_nonnull_frac)
-    oof, k = _dts_fit(rows, feats, mode, n_folds)
+    oof, k, final = _dts_fit(rows, feats, mode, n_folds)
     base = model_dir(spark, "os_dts", out)
     oof_path = write_parquet(oof, os.path.join(base, "oof"))
     oof_back = spark.read.parquet(oof_path)
     pooled = metrics.summary_metrics(oof_back, "y", "y_pred").first()
-    labelled = rows.where(F.col("y").isNotNull()).withColumn("label", F.col("y").cast("int"))
-    final = fit_logistic(labelled, feats, [], weighting="balanced" if mode == "cumulative" else "none")
+    if final is None:
+        labelled = rows.where(F.col("y").isNotNull()).withColumn("label", F.col("y").cast("int"))
+        final = fit_logistic(labelled, feats, [], weighting="balanced" if mode == "cumulative" else "none")
     manifest = {
         "features": feats,
         "intervals": list(presets.HORIZON_MONTHS),
@@ -378,7 +397,7 @@ def reevaluate_os_dts(spark: SparkSession, folder: str, out: str | None = None)
     rows = materialize(dts_rows(spark, folder, manifest.get("mode", "at_risk")))
     feats = list(manifest["features"])
     aligned = rows.select("*", *[F.lit(None).cast("double").alias(c) for c in feats if c not in rows.columns])
-    oof, k = _dts_fit(aligned, feats, manifest.get("mode", "at_risk"), 5)
+    oof, k, _ = _dts_fit(aligned, feats, manifest.get("mode", "at_risk"), 5)
     oof = materialize(oof)
     m = metrics.summary_metrics(oof, "y", "y_pred").first()
     n_patients = oof.select("patient_identifier").distinct().count()
