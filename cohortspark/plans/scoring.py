@@ -54,19 +54,25 @@ def medians_frame(spark: SparkSession, rows: DataFrame, terms: list[str], approx
 def cohort_feature_medians(spark: SparkSession, folder: str) -> DataFrame:
     """Exact cohort medians of the survival model's features."""
     model = scoring.load_model(read_model_terms(spark, folder), CURVE_MODEL)
-    return medians_frame(spark, materialize(scoring_feature_rows(spark, folder)), model_feature_terms(model))
+    return medians_frame(spark, materialize(model_rows(scoring_feature_rows(spark, folder), model)), model_feature_terms(model))
 
 
 def approx_feature_medians(spark: SparkSession, folder: str) -> DataFrame:
     """Approximate cohort medians (rank error well inside 1 %) for very large cohorts."""
     model = scoring.load_model(read_model_terms(spark, folder), CURVE_MODEL)
-    return medians_frame(spark, scoring_feature_rows(spark, folder), model_feature_terms(model), approximate=True)
+    return medians_frame(spark, model_rows(scoring_feature_rows(spark, folder), model), model_feature_terms(model), approximate=True)
+
+
+def model_rows(rows: DataFrame, model: scoring.LinearModel, keep=("patient_identifier",)) -> DataFrame:
+    """Only the key and the numeric columns the model reads (unused roll-ups are pruned)."""
+    num = numeric_columns(rows)
+    return rows.select(*keep, *[t for t in model_feature_terms(model) if t in num and t not in keep])
 
 
 def scoring_context(spark: SparkSession, folder: str) -> tuple[DataFrame, scoring.LinearModel, dict]:
     """Feature rows, the curve model and its cohort medians (collected: one number per term)."""
     model = scoring.load_model(read_model_terms(spark, folder), CURVE_MODEL)
-    rows = materialize(scoring_feature_rows(spark, folder))
+    rows = materialize(model_rows(scoring_feature_rows(spark, folder), model))
     med = {r["term"]: r["median"] for r in medians_frame(spark, rows, model_feature_terms(model)).collect()}
     return rows, model, med
 
@@ -149,7 +155,7 @@ def list_scoreable_patients(spark: SparkSession, folder: str, limit: int = 200)
 def service_health_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Loaded-table sizes, model feature count and how many features have a cohort median."""
     model = scoring.load_model(read_model_terms(spark, folder), CURVE_MODEL)
-    rows = scoring_feature_rows(spark, folder)
+    rows = model_rows(scoring_feature_rows(spark, folder), model)
     n_patients = etl.wide_etl_patients(spark, folder).count()
     n_plans = etl.wide_etl_plans(spark, folder).count()
     meds = medians_frame(spark, rows, model_feature_terms(model))

@@ -59,7 +59,7 @@ def run_request_scoring(spark: SparkSession, folder: str, out: str | None = None
     terms = read_model_terms(spark, folder)
     fixed_models = {m: scoring.load_model(terms, m) for m, _ in requests.FIXED_HORIZON_ROUTES.values()}
     curve_model = scoring.load_model(terms, curve_jobs.CURVE_MODEL)
-    rows = materialize(curve_jobs.scoring_feature_rows(spark, folder))
+    rows = materialize(curve_jobs.model_rows(curve_jobs.scoring_feature_rows(spark, folder), curve_model))
     medians = {
         r["term"]: r["median"]
         for r in curve_jobs.medians_frame(spark, rows, curve_jobs.model_feature_terms(curve_model)).collect()
