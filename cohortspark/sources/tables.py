@@ -46,14 +46,30 @@ def table_path(folder: str, name: str) -> str:
     return csv if os.path.exists(csv) else pq
 
 
-def read_auto(spark: SparkSession, path: str) -> DataFrame:
-    """Parquet when the path ends in ``.parquet``, else a CSV with a header, all text."""
+def csv_encoding(spark: SparkSession, path: str) -> str:
+    """``UTF-8`` when every line of the file is valid UTF-8, else ``ISO-8859-1`` (Latin-1).
+
+    Lines are read as raw bytes by the text source and checked in parallel; Spark's CSV
+    reader would otherwise replace bad bytes silently instead of failing.
+    """
+    from pyspark.sql import functions as F
+
+    bad = spark.read.text(path).where(~F.is_valid_utf8(F.col("value").cast("binary"))).limit(1).count()
+    return "ISO-8859-1" if bad else "UTF-8"
+
+
+def read_auto(spark: SparkSession, path: str, encoding: str | None = None) -> DataFrame:
+    """Parquet when the path ends in ``.parquet``, else a CSV with a header, all text.
+
+    CSV encoding is detected (UTF-8, falling back to Latin-1) unless given.
+    """
     if path.endswith(".parquet"):
         return spark.read.parquet(path)
     return (
         spark.read.option("header", True)
         .option("inferSchema", False)
         .option("mode", "PERMISSIVE")
+        .option("encoding", encoding or csv_encoding(spark, path))
         .csv(path)
     )
 
