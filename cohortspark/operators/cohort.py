@@ -19,6 +19,20 @@ from cohortspark.functions.names import col_of, first_of_each_name, present, res
 from cohortspark.functions.numbers import lenient_field
 
 
+def left_join_nonnull_key(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
+    """Left join on ``key`` where null keys never match.
+
+    Rows with a null key skip the join (their right columns are null) instead of all
+    hashing to one shuffle partition, so a table with many missing keys stays balanced.
+    """
+    matched = left.where(F.col(key).isNotNull()).join(right, key, "left")
+    extra = [f for f in right.schema.fields if f.name != key]
+    unmatched = left.where(F.col(key).isNull()).select(
+        *left.columns, *[F.lit(None).cast(f.dataType).alias(f.name) for f in extra]
+    )
+    return matched.unionByName(unmatched)
+
+
 def resolve_and_select(
     df: DataFrame, aliases: dict[str, Sequence[str]], numeric: Sequence[str]
 ) -> tuple[DataFrame, dict[str, str | None]]:
@@ -198,7 +212,9 @@ def standard_plans(gkdetails: DataFrame, timeseries: DataFrame) -> tuple[DataFra
             keys = []
     else:
         keys = []
-    if keys:
+    if keys == ["gk_id"]:
+        plans = left_join_nonnull_key(plans, visits.withColumnsRenamed(clash), "gk_id")
+    elif keys:
         plans = plans.join(visits.withColumnsRenamed(clash), keys, "left")
     lead = [c for c in ("patient_identifier", "gk_id") if c in plans.columns]
     rest = [c for c in plans.columns if c not in lead and c != "gk_count"]
@@ -237,7 +253,7 @@ def wide_plans(gkdetails: DataFrame, timeseries: DataFrame) -> DataFrame:
     vis = first_of_each_name(vis)
     clash = [c for c in vis.columns if c != "gk_id" and c in plan.columns]
     vis = vis.withColumnsRenamed({c: f"{c}_ts" for c in clash})
-    joined = plan.join(vis, "gk_id", "left")
+    joined = left_join_nonnull_key(plan, vis, "gk_id")
     order = [c for c in plan.columns] + [c for c in vis.columns if c != "gk_id"]
     return joined.select(*order)
 
