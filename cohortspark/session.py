@@ -76,5 +76,9 @@ def materialize(df):
     conf = spark.conf.get("spark.checkpoint.dir", None)
     if conf or spark.sparkContext.getCheckpointDir():
         ensure_checkpoint_dir(spark)
-        return df.checkpoint(eager=True)
+        # persisted first, the rows are computed once for both the count and the write
+        cached = df.persist(StorageLevel.MEMORY_AND_DISK)
+        out = cached.checkpoint(eager=True)
+        cached.unpersist()
+        return out
     return df.persist(StorageLevel.MEMORY_AND_DISK)
