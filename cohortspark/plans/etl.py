@@ -59,7 +59,7 @@ def plans_enriched(spark: SparkSession, folder: str) -> DataFrame:
 def cohort_etl(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """Run the standard ETL: write events, patients and plans_enriched (overwriting), and
     return the written plan rows."""
-    target = os.path.join(output_dir(spark, out), "standard")
+    target = os.path.join(output_dir(spark, out, folder), "standard")
     tables = standard_tables(spark, folder)
     for name, df in tables.items():
         write_parquet(df, os.path.join(target, f"{name}.parquet"))
@@ -90,7 +90,7 @@ def wide_report(plans: DataFrame, patients: DataFrame) -> DataFrame:
 
 def run_wide_etl(spark: SparkSession, folder: str, out: str | None = None) -> dict[str, str]:
     """Write the wide plan and patient tables and the JSON run report; return their paths."""
-    target = os.path.join(output_dir(spark, out), "wide")
+    target = os.path.join(output_dir(spark, out, folder), "wide")
     paths = {
         "plans_enriched": write_parquet(wide_etl_plans(spark, folder), os.path.join(target, "plans_enriched.parquet")),
         "patients": write_parquet(wide_etl_patients(spark, folder), os.path.join(target, "patients.parquet")),

@@ -98,7 +98,7 @@ def export_curves_json(spark: SparkSession, folder: str, out: str | None = None)
         "survival",
         F.transform("survival", lambda s: F.lit(1.0) - s).alias("cum_mortality"),
     )
-    path = os.path.join(output_dir(spark, out), "curves")
+    path = os.path.join(output_dir(spark, out, folder), "curves")
     rec.write.mode("overwrite").json(path)
     return spark.read.schema(
         "patient_id string, months array<int>, hazard array<double>, survival array<double>, cum_mortality array<double>"

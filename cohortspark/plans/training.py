@@ -54,8 +54,8 @@ def load_json(spark: SparkSession, path: str) -> dict:
     return json.loads(spark.read.text(path).first()["value"])
 
 
-def model_dir(spark: SparkSession, name: str, out: str | None = None) -> str:
-    return os.path.join(output_dir(spark, out), "models", name)
+def model_dir(spark: SparkSession, name: str, out: str | None = None, folder: str | None = None) -> str:
+    return os.path.join(output_dir(spark, out, folder), "models", name)
 
 
 def class_counts(df: DataFrame, label: str = "label") -> dict[int, int]:
@@ -155,8 +155,10 @@ def with_stratified_folds(rows: DataFrame, k: int, key: str = "patient_identifie
     return folds.stratified_folds(keyed, key, "label", k, SEED)
 
 
-def save_model(spark: SparkSession, name: str, model: LogisticModel, manifest: dict, report: dict, out: str | None) -> None:
-    base = model_dir(spark, name, out)
+def save_model(
+    spark: SparkSession, name: str, model: LogisticModel, manifest: dict, report: dict, out: str | None, folder: str | None = None
+) -> None:
+    base = model_dir(spark, name, out, folder)
     save_json(spark, json.loads(model.to_json()), os.path.join(base, "model"))
     save_json(spark, manifest, os.path.join(base, "manifest"))
     save_json(spark, report, os.path.join(base, "report"))
@@ -171,6 +173,7 @@ def _fixed_horizon(
     name: str,
     out: str | None,
     extra_manifest: dict | None = None,
+    folder: str | None = None,
 ) -> tuple[dict, CVResult]:
     numeric, categorical = split_kinds(rows, candidates)
     counts = class_counts(rows)
@@ -194,7 +197,7 @@ def _fixed_horizon(
         "features": (numeric + categorical)[:60],
     }
     manifest = {"features": numeric + categorical, "numeric": numeric, "categorical": categorical, "label": label, "seed": SEED, **(extra_manifest or {})}
-    save_model(spark, name, final, manifest, report, out)
+    save_model(spark, name, final, manifest, report, out, folder)
     return report, cv
 
 
@@ -217,7 +220,7 @@ def train_os_baseline(spark: SparkSession, folder: str, label: str = "label_os_3
     patients = etl.build_patients(spark, folder)
     rows = patients.where(F.col(label).isNotNull()).withColumn("label", F.col(label).cast("int"))
     cands = [c for c in patients.columns if not features.is_leaky(c, "baseline_os")]
-    report, _ = _fixed_horizon(spark, rows, label, cands, False, f"os_baseline_{label}", out)
+    report, _ = _fixed_horizon(spark, rows, label, cands, False, f"os_baseline_{label}", out, folder=folder)
     return _report_frame(spark, report)
 
 
@@ -232,7 +235,7 @@ def train_os_extended(spark: SparkSession, folder: str, label: str = "label_os_3
     """Cross-validated survival classifier on covariates plus the plan roll-up."""
     design, cands, dropped = extended_rows(spark, folder, label)
     report, _ = _fixed_horizon(
-        spark, design, label, cands, True, f"os_extended_{label}", out, {"dropped": dropped}
+        spark, design, label, cands, True, f"os_extended_{label}", out, {"dropped": dropped}, folder
     )
     return _report_frame(spark, report)
 
@@ -240,7 +243,7 @@ def train_os_extended(spark: SparkSession, folder: str, label: str = "label_os_3
 def cv_fold_report(spark: SparkSession, folder: str, label: str = "label_os_365d", out: str | None = None) -> DataFrame:
     """Per-fold metrics of the extended survival classifier."""
     design, cands, dropped = extended_rows(spark, folder, label)
-    report, _ = _fixed_horizon(spark, design, label, cands, True, f"os_extended_{label}", out, {"dropped": dropped})
+    report, _ = _fixed_horizon(spark, design, label, cands, True, f"os_extended_{label}", out, {"dropped": dropped}, folder)
     rows = [(m["fold"], m["n_train"], m["n_test"], m["auc"], m["aupr"], m["brier"]) for m in report["folds"]]
     return spark.createDataFrame(rows, "fold int, n_train bigint, n_test bigint, auc double, aupr double, brier double")
 
@@ -306,7 +309,7 @@ def train_rn(spark: SparkSession, folder: str, label: str | None = None, out: st
     n_pos_patients = assigned.where(F.col("label") == 1).select("patient_identifier").distinct().count()
     final = cv.final or fit_logistic(assigned, numeric, categorical)
     report = {"label": chosen, "cv_kind": kind, "leak_warning": leak, "n_samples": cv.n_samples, "n_pos_patients": n_pos_patients, **s, "folds": cv.fold_metrics, "features": (numeric + categorical)[:60]}
-    save_model(spark, f"rn_{chosen}", final, {"features": numeric + categorical, "label": chosen, "seed": SEED}, report, out)
+    save_model(spark, f"rn_{chosen}", final, {"features": numeric + categorical, "label": chosen, "seed": SEED}, report, out, folder)
     return spark.createDataFrame(
         [(chosen, kind, leak, cv.n_samples, n_pos_patients, s["auc_mean"], s["aupr_mean"], s["brier_mean"])],
         "label string, cv_kind string, leak_warning boolean, n_samples bigint, n_pos_patients bigint, auc_mean double, aupr_mean double, brier_mean double",
@@ -363,7 +366,7 @@ def train_os_dts(
     rows = materialize(dts_rows(spark, folder, mode))
     feats, dropped = dts_features(rows, min_nonnull_frac)
     oof, k, final = _dts_fit(rows, feats, mode, n_folds)
-    base = model_dir(spark, "os_dts", out)
+    base = model_dir(spark, "os_dts", out, folder)
     oof_path = write_parquet(oof, os.path.join(base, "oof"))
     oof_back = spark.read.parquet(oof_path)
     pooled = metrics.summary_metrics(oof_back, "y", "y_pred").first()
@@ -381,14 +384,14 @@ def train_os_dts(
         "folds": k,
     }
     report = {"pooled_auc": pooled["auc"] if pooled else None, "brier": pooled["brier"] if pooled else None, "n_rows": pooled["n"] if pooled else 0}
-    save_model(spark, "os_dts", final, manifest, report, out)
+    save_model(spark, "os_dts", final, manifest, report, out, folder)
     return oof_back
 
 
 def reevaluate_os_dts(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """Refit a saved survival model's recipe over 5 grouped folds and report pooled AUC;
     the trainer's own report is left untouched."""
-    base = model_dir(spark, "os_dts", out)
+    base = model_dir(spark, "os_dts", out, folder)
     try:
         manifest = load_json(spark, os.path.join(base, "manifest"))
     except Exception:
@@ -505,7 +508,7 @@ def train_os_boosted(
         per_fold.append({"fold": r["fold"], "auc": row[2], "aupr": row[3], "brier": row[4], "best_trees": r["best_trees"]})
     s = summarize(per_fold)
     final = boosting.fit_boosted(fold_rows, numeric, final_trees)
-    base = model_dir(spark, f"os_boosted_{label}", out)
+    base = model_dir(spark, f"os_boosted_{label}", out, folder)
     final.model.write().overwrite().save(os.path.join(base, "gbt"))
     save_json(spark, {"features": numeric, "medians": final.medians, "n_trees": final_trees, "monotone": {"age": 1, "kps_pre_gk": -1}, "label": label, "seed": SEED}, os.path.join(base, "manifest"))
     report = {"label": label, "n_samples": fold_rows.count(), "n_features": len(numeric), "n_folds": k, **s, "n_trees": final_trees, "folds": per_fold}

@@ -51,16 +51,22 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     return path
 
 
-def output_dir(spark: SparkSession, given: str | None = None) -> str:
+def output_dir(spark: SparkSession, given: str | None = None, source: str | None = None) -> str:
     """Where jobs write their tables: the argument, else ``spark.cohortspark.outputDir``,
-    else a ``cohortspark`` folder in the session's warehouse."""
+    else a ``cohortspark`` folder in the session's warehouse. Without an explicit argument,
+    outputs of different source folders go to separate subfolders, so models, stream
+    checkpoints and tables built from one cohort are never mixed with another's."""
     if given:
         return given
     conf = spark.conf.get(OUTPUT_DIR_CONF, None)
-    if conf:
-        return conf
-    warehouse = spark.conf.get("spark.sql.warehouse.dir")
-    return os.path.join(warehouse, "cohortspark")
+    base = conf or os.path.join(spark.conf.get("spark.sql.warehouse.dir"), "cohortspark")
+    if source is None:
+        return base
+    import hashlib
+
+    tag = hashlib.md5(source.rstrip("/").encode("utf-8")).hexdigest()[:10]
+    name = os.path.basename(source.rstrip("/")) or "source"
+    return os.path.join(base, f"{name}-{tag}")
 
 
 def materialize(df):

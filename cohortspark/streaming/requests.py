@@ -49,7 +49,7 @@ def scored_requests(parsed: DataFrame, fixed_models: dict, curve_model, medians:
 def run_request_scoring(spark: SparkSession, folder: str, out: str | None = None, stream_folder: str | None = None) -> dict[str, str]:
     """Score everything available in the request stream once (``availableNow``) and return
     the output, quarantine and checkpoint paths. Re-running continues from the checkpoint."""
-    base = os.path.join(output_dir(spark, out), "request_stream")
+    base = os.path.join(output_dir(spark, out, folder), "request_stream")
     paths = {
         "scored": os.path.join(base, "scored"),
         "quarantine": os.path.join(base, "quarantine"),
