@@ -46,9 +46,21 @@ def scored_requests(parsed: DataFrame, fixed_models: dict, curve_model, medians:
     return fixed.unionByName(curves)
 
 
-def run_request_scoring(spark: SparkSession, folder: str, out: str | None = None, stream_folder: str | None = None) -> dict[str, str]:
+def run_request_scoring(
+    spark: SparkSession,
+    folder: str,
+    out: str | None = None,
+    stream_folder: str | None = None,
+    dedupe_window: str | None = None,
+) -> dict[str, str]:
     """Score everything available in the request stream once (``availableNow``) and return
-    the output, quarantine and checkpoint paths. Re-running continues from the checkpoint."""
+    the output, quarantine and checkpoint paths. Re-running continues from the checkpoint.
+
+    By default every request id ever scored is kept in the de-duplication state, which
+    makes the result independent of how late a retry arrives. ``dedupe_window`` (e.g.
+    ``"6 hours"``) instead bounds the state with a watermark on arrival time: retries
+    arriving within the window are still dropped, later ones would be scored again.
+    """
     base = os.path.join(output_dir(spark, out, folder), "request_stream")
     paths = {
         "scored": os.path.join(base, "scored"),
@@ -66,7 +78,11 @@ def run_request_scoring(spark: SparkSession, folder: str, out: str | None = None
     }
     parsed = requests.parse_requests(request_stream(spark, stream_folder or folder))
     wanted = list(requests.FIXED_HORIZON_ROUTES) + [requests.CURVE_ROUTE]
-    valid = parsed.where(F.col("valid") & F.col("route").isin(wanted)).dropDuplicates(["request_id"])
+    valid = parsed.where(F.col("valid") & F.col("route").isin(wanted))
+    if dedupe_window:
+        valid = valid.withWatermark("received_at", dedupe_window).dropDuplicatesWithinWatermark(["request_id"])
+    else:
+        valid = valid.dropDuplicates(["request_id"])
     scored = scored_requests(valid, fixed_models, curve_model, medians)
     q1 = (
         scored.writeStream.format("parquet")
