@@ -6,8 +6,8 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 
-from .repeats import covered, found_places, packed_texts, repeated_windows, texts_of
-from .storage import bucket_count
+from .repeats import covered, found_places, packed_texts, search_in_steps, texts_of
+from .storage import deal
 from .textbytes import BASE, BYTE_VALUES, INVERSE, joined, mixed, pieces, powers, window_hashes
 
 
@@ -25,9 +25,9 @@ def remove_repeated_bytes(docs: DataFrame, length: int = 50, trigger_every: int
 
     A rolling hash cuts each text into phrases at triggers that depend on the content alone. A
     phrase, taken with the bytes that its last strings reach into, is looked up once in the
-    dictionary of all phrases: if an earlier document has it, all its strings are repeats. Only
-    strings of phrases that are new in their document are compared one by one, and of those only
-    the ones around short pieces that other documents have too.
+    dictionary of all phrases: if an earlier document has it, all its strings are repeats. The
+    strings of dictionary phrases are compared one by one, and of those only the ones around short
+    pieces that stand in several documents' dictionary phrases.
 
     Returns ``doc_id, n_bytes, n_removed, n_spans, kept``: the removed runs are counted in
     ``n_spans``, and ``kept`` holds the remaining bytes (which may cut a character in two). A null
@@ -36,7 +36,7 @@ def remove_repeated_bytes(docs: DataFrame, length: int = 50, trigger_every: int
     """
     gram = max(1, length * 2 // 5)
     reach = length - gram + 1
-    parts = bucket_count(docs)
+    parts, buckets = deal(docs)
     packed = packed_texts(docs, parts)
 
     def phrases(hashes: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -51,33 +51,46 @@ def remove_repeated_bytes(docs: DataFrame, length: int = 50, trigger_every: int
         same = np.append(text[1:] == text[:-1], False)
         return text, cut, np.where(same, follows, last[text]) + length
 
-    def anchors(ids: np.ndarray, texts: list[bytes]) -> list[tuple]:
-        out: list[list[np.ndarray]] = [[] for _ in range(6)]
+    def parse(ids: np.ndarray, texts: list[bytes], found: None) -> list[tuple]:
+        keys, places, owners = [np.empty(0, np.uint64)], [np.empty(0, np.int64)], [np.empty(0, np.int64)]
         for a, b in pieces(texts):
             data, starts, lengths = joined(texts[a:b])
             values = BYTE_VALUES[data]
-            hashes = window_hashes(values, gram, BASE)
+            text, begin, end = phrases(window_hashes(values, gram, BASE), starts, lengths)
+            total = np.concatenate((np.zeros(1, np.uint64), np.cumsum(values * powers(BASE, len(values)))))
+            keys.append(mixed((total[end] - total[begin]) * powers(INVERSE, len(values))[begin]) ^ (end - begin).astype(np.uint64))
+            owners.append(ids[a:b][text])
+            places.append(begin - starts[text])
+        return [(np.concatenate(keys), np.concatenate(owners), np.concatenate(places), True, None)]
+
+    def new_strings(old: list[np.ndarray], hashes: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> tuple:
+        """Where strings of phrases start that are new in their document; text, start and end of the old phrases."""
+        text, begin, end = phrases(hashes, starts, lengths)
+        gone = np.isin(begin, np.concatenate([places + start for places, start in zip(old, starts)]))
+        new = covered(begin[~gone], (end - begin)[~gone] - length + 1, len(hashes))
+        return new, text[gone], begin[gone], end[gone]
+
+    def anchors(ids: np.ndarray, texts: list[bytes], found: pd.DataFrame) -> list[tuple]:
+        old = found_places(found, ids, True)
+        keys, places, owners = [np.empty(0, np.uint64)], [np.empty(0, np.int64)], [np.empty(0, np.int64)]
+        for a, b in pieces(texts):
+            data, starts, lengths = joined(texts[a:b])
+            hashes = window_hashes(BYTE_VALUES[data], gram, BASE)
             if len(hashes) < reach:
                 continue
+            new = new_strings(old[a:b], hashes, starts, lengths)[0]
             least = sliding(hashes, reach, True)
-            full = covered(starts[lengths >= length], lengths[lengths >= length] - length + 1, len(least))
-            least = np.concatenate((np.zeros(reach - 1, np.uint64), np.where(full, least, 0), np.zeros(reach - 1, np.uint64)))
+            least = np.pad(np.where(new[: len(least)], least, 0), reach - 1)
             at = np.flatnonzero((sliding(least, reach, False) == hashes) & (hashes > 0))
             text = np.searchsorted(starts, at, side="right") - 1
-            out[0].append(hashes[at] >> np.uint64(24))
-            out[1].append(ids[a:b][text])
-            out[2].append(at - starts[text])
-            text, begin, end = phrases(hashes, starts, lengths)
-            total = np.concatenate((np.zeros(1, np.uint64), np.cumsum(values * powers(BASE, len(values)))))
-            out[3].append(mixed((total[end] - total[begin]) * powers(INVERSE, len(values))[begin]) ^ (end - begin).astype(np.uint64))
-            out[4].append(ids[a:b][text])
-            out[5].append(begin - starts[text])
-        if not out[0]:
-            return []
-        found = [np.concatenate(x) for x in out]
-        return [(*found[:3], False), (*found[3:], True)]
-
-    def windows(ids: np.ndarray, texts: list[bytes], found: pd.DataFrame) -> tuple:
+            keys.append(hashes[at] >> np.uint64(24))
+            owners.append(ids[a:b][text])
+            places.append(at - starts[text])
+        known = np.repeat(ids, [len(x) for x in old]), np.concatenate([np.empty(0, np.int64), *old])
+        none = np.empty(0, np.int64)
+        return [(np.concatenate(keys), np.concatenate(owners), np.concatenate(places), False, None), (none.astype(np.uint64), none, none, True, known)]
+
+    def strings(ids: np.ndarray, texts: list[bytes], found: pd.DataFrame) -> list[tuple]:
         near, old = found_places(found, ids, False), found_places(found, ids, True)
         keys, places, owners = [np.empty(0, np.uint64)], [np.empty(0, np.int64)], [np.empty(0, np.int64)]
         known_docs, known_places = [np.empty(0, np.int64)], [np.empty(0, np.int64)]
@@ -86,26 +99,22 @@ def remove_repeated_bytes(docs: DataFrame, length: int = 50, trigger_every: int
                 continue
             data, starts, lengths = joined(texts[a:b])
             values = BYTE_VALUES[data]
-            text, begin, end = phrases(window_hashes(values, gram, BASE), starts, lengths)
-            hashes = window_hashes(values, length, BASE)
-            seen = np.concatenate([old[i] + starts[i - a] for i in range(a, b)])
-            gone = np.isin(begin, seen)
-            steps = (end - begin - 1)[gone] // length + 1
+            new, text, begin, end = new_strings(old[a:b], window_hashes(values, gram, BASE), starts, lengths)
+            steps = (end - begin - 1) // length + 1
             step = np.arange(steps.sum()) - np.repeat(np.cumsum(steps) - steps, steps)
-            known = np.minimum(np.repeat(begin[gone], steps) + step * length, np.repeat(end[gone], steps) - length)
-            whose = np.repeat(text[gone], steps)
+            known = np.minimum(np.repeat(begin, steps) + step * length, np.repeat(end, steps) - length)
+            whose = np.repeat(text, steps)
             known_docs.append(ids[a:b][whose])
             known_places.append(known - starts[whose])
-            anchor = np.concatenate([near[i] + starts[i - a] for i in range(a, b)])
-            wanted = covered(anchor, 1, len(hashes), before=reach - 1)
-            wanted &= covered(starts[lengths >= length], lengths[lengths >= length] - length + 1, len(hashes))
-            wanted &= ~covered(begin[gone], end[gone] - begin[gone] - length + 1, len(hashes))
-            at = np.flatnonzero(wanted)
+            hashes = window_hashes(values, length, BASE)
+            anchor = np.concatenate([places + start for places, start in zip(near[a:b], starts)])
+            at = np.flatnonzero(covered(anchor, 1, len(hashes), before=reach - 1) & new[: len(hashes)])
             text = np.searchsorted(starts, at, side="right") - 1
             keys.append(hashes[at])
             places.append(at - starts[text])
             owners.append(ids[a:b][text])
-        return np.concatenate(keys), np.concatenate(owners), np.concatenate(places), (np.concatenate(known_docs), np.concatenate(known_places))
+        known = np.concatenate(known_docs), np.concatenate(known_places)
+        return [(np.concatenate(keys), np.concatenate(owners), np.concatenate(places), True, known)]
 
     def keep(part: pd.DataFrame, found: pd.DataFrame) -> pd.DataFrame:
         ids, texts = texts_of(part)
@@ -119,5 +128,5 @@ def remove_repeated_bytes(docs: DataFrame, length: int = 50, trigger_every: int
             rows.append((i, n, removed, spans, text))
         return pd.DataFrame(rows, columns=["doc_id", "n_bytes", "n_removed", "n_spans", "kept"])
 
-    found = repeated_windows(packed, parts, parts, True, anchors, windows)
+    found = search_in_steps(packed, parts, buckets, True, [parse, anchors, strings])
     return packed.groupBy("part").cogroup(found.groupBy("part")).applyInPandas(keep, "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary")

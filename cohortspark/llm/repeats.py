@@ -156,28 +156,33 @@ def covered(starts: np.ndarray, width: np.ndarray | int, n: int, before: int = 0
     return np.cumsum(change[:n]) > 0
 
 
-def repeated_windows(
-    packed: DataFrame,
-    parts: int,
-    buckets: int,
-    by_doc: bool,
-    anchors: Callable[[np.ndarray, list[bytes]], list[tuple]],
-    windows: Callable[[np.ndarray, list[bytes], pd.DataFrame], tuple],
-) -> DataFrame:
-    """Starts of the windows that occur earlier, by document.
-
-    ``anchors`` gives arguments for :func:`posted` that find short common pieces; ``windows`` gets
-    the pieces found and hashes only the windows around them.
-    """
+def search_in_steps(packed: DataFrame, parts: int, buckets: int, by_doc: bool, steps: list[Callable[[np.ndarray, list[bytes], pd.DataFrame], list[tuple]]]) -> DataFrame:
+    """Look up hashes of pieces in several steps, each over what the step before has found.
 
-    def post_anchors(part: pd.DataFrame) -> pd.DataFrame:
-        rows = [row for keys, docs, places, later in anchors(*texts_of(part)) for row in posted(keys, docs, places, buckets, by_doc, later)]
+    A step gets a part's ids, texts and findings, and returns the arguments of :func:`posted` that
+    follow: keys, documents, places, ``later`` and ``known``.
+    """
+    texts, found = packed.groupBy("part"), None
+    for step in steps:
+        post = poster(step, buckets, by_doc)
+        posts = texts.cogroup(found.groupBy("part")).applyInPandas(post, POSTED) if found else texts.applyInPandas(alone(post), POSTED)
+        found = searched(posts, parts, by_doc)
+    return found
+
+
+def poster(step: Callable, buckets: int, by_doc: bool) -> Callable[[pd.DataFrame, pd.DataFrame], pd.DataFrame]:
+    def post(part: pd.DataFrame, found: pd.DataFrame) -> pd.DataFrame:
+        sets = step(*texts_of(part), found) if len(part) else []
+        rows = [row for keys, docs, places, later, known in sets for row in posted(keys, docs, places, buckets, by_doc, later, known)]
         return pd.DataFrame(rows, columns=["bucket", "later", "keys", "docs", "places", "known"])
 
-    def post_windows(part: pd.DataFrame, found: pd.DataFrame) -> pd.DataFrame:
-        rows = posted(*(got := windows(*texts_of(part), found))[:3], buckets, by_doc, True, got[3]) if len(part) else []
-        return pd.DataFrame(rows, columns=["bucket", "later", "keys", "docs", "places", "known"])
+    return post
+
+
+def alone(post: Callable) -> Callable[[pd.DataFrame], pd.DataFrame]:
+    """The first step, which has no findings to start from."""
+
+    def first(part: pd.DataFrame) -> pd.DataFrame:
+        return post(part, None)
 
-    pieces = searched(packed.groupBy("part").applyInPandas(post_anchors, POSTED), parts, by_doc)
-    posts = packed.groupBy("part").cogroup(pieces.groupBy("part")).applyInPandas(post_windows, POSTED)
-    return searched(posts, parts, by_doc)
+    return first

@@ -29,8 +29,9 @@ def written(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def bucket_count(docs: DataFrame, text: str = "text", bytes_each: int = 8 << 20) -> int:
-    """How many groups to deal ``docs`` into so that each holds about ``bytes_each`` of text at
-    most, and no fewer than four for every shuffle partition."""
+def deal(docs: DataFrame, text: str = "text") -> tuple[int, int]:
+    """How many parts to deal texts into (8 MB each at most, if no text is longer), and how many
+    buckets to deal their hashes into; no fewer than the shuffle partitions."""
     total = docs.agg(F.sum(F.octet_length(text))).first()[0] or 0
-    return max(4 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")), total // bytes_each + 1)
+    least = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return max(least, total // (8 << 20) + 1), max(least, total // (32 << 20) + 1)

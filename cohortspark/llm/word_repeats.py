@@ -6,8 +6,8 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 
-from .repeats import covered, found_places, packed_texts, repeated_windows, texts_of
-from .storage import bucket_count
+from .repeats import covered, found_places, packed_texts, search_in_steps, texts_of
+from .storage import deal
 from .textbytes import WORD_BASE, pieces, window_hashes, word_hashes
 
 #: Difference covers: for any two shifts there is a step that brings both to a member, modulo the period.
@@ -32,10 +32,10 @@ def remove_repeated_words(docs: DataFrame, window: int = 20) -> DataFrame:
     period = max(p for p in COVERS if p <= max(1, window * 2 // 3))
     member = np.isin(np.arange(period), COVERS[period])
     gram = window - period + 1
-    parts = bucket_count(docs)
+    parts, buckets = deal(docs)
     packed = packed_texts(docs, parts)
 
-    def anchors(ids: np.ndarray, texts: list[bytes]) -> list[tuple]:
+    def anchors(ids: np.ndarray, texts: list[bytes], found: None) -> list[tuple]:
         keys, places, owners = [], [], []
         for a, b in pieces(texts):
             words, counts = word_hashes(texts[a:b])
@@ -45,9 +45,9 @@ def remove_repeated_words(docs: DataFrame, window: int = 20) -> DataFrame:
             keys.append(window_hashes(words, gram, WORD_BASE)[at] & np.uint64((1 << 40) - 1))
             places.append(place[at])
             owners.append(np.repeat(ids[a:b], counts)[at])
-        return [(np.concatenate(keys), np.concatenate(owners), np.concatenate(places), False)]
+        return [(np.concatenate(keys), np.concatenate(owners), np.concatenate(places), False, None)]
 
-    def windows(ids: np.ndarray, texts: list[bytes], found: pd.DataFrame) -> tuple:
+    def windows(ids: np.ndarray, texts: list[bytes], found: pd.DataFrame) -> list[tuple]:
         near = found_places(found, ids, False)
         keys, places, owners = [np.empty(0, np.uint64)], [np.empty(0, np.int64)], [np.empty(0, np.int64)]
         for a, b in pieces(texts):
@@ -59,7 +59,7 @@ def remove_repeated_words(docs: DataFrame, window: int = 20) -> DataFrame:
                     keys.append(hashes[start + at])
                     places.append(at)
                     owners.append(np.full(len(at), ids[i]))
-        return np.concatenate(keys), np.concatenate(owners), np.concatenate(places), None
+        return [(np.concatenate(keys), np.concatenate(owners), np.concatenate(places), True, None)]
 
     def keep(part: pd.DataFrame, found: pd.DataFrame) -> pd.DataFrame:
         ids, texts = texts_of(part)
@@ -72,5 +72,5 @@ def remove_repeated_words(docs: DataFrame, window: int = 20) -> DataFrame:
             rows.append((i, n, n - len(words), b" ".join(words).decode()))
         return pd.DataFrame(rows, columns=["doc_id", "n_words", "n_removed", "kept"])
 
-    found = repeated_windows(packed, parts, parts, False, anchors, windows)
+    found = search_in_steps(packed, parts, buckets, False, [anchors, windows])
     return packed.groupBy("part").cogroup(found.groupBy("part")).applyInPandas(keep, "doc_id long, n_words long, n_removed long, kept string")
