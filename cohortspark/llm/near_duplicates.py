@@ -48,7 +48,8 @@ def linked(sets: list[np.ndarray], percent: int) -> np.ndarray:
         has[owner[first:last], column[first:last] - start] = 1
         common += has @ has.T
     link = (100 + percent) * common.astype(np.float64) >= percent * (sizes[:, None] + sizes[None, :])
-    group, left = np.full(n, -1), link.sum(axis=1) > 1
+    np.fill_diagonal(link, False)
+    group, left = np.full(n, -1), link.any(axis=1)
     for i in range(n):
         if group[i] < 0:
             group[i], edge = i, np.array([i])
