@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 LENIENT_KEEP = "[^0-9eE+.-]"
 # A plain decimal number: optional sign, digits with at most one point (digits on at
 # least one side of it), optional exponent.
-DECIMAL_PATTERN = r"^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?$"
+DECIMAL_PATTERN = r"^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?\z"
 # Flag spellings read as true and as false (compared lower-cased, exactly).
 TRUE_WORDS = ["true", "1", "yes"]
 FALSE_WORDS = ["false", "0", "no"]

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cohortspark import presets
-from cohortspark.functions.names import col_of, first_of_each_name, present, resolve_targets
+from cohortspark.functions.names import col_of, first_of_each_name, normalize_headers, present, resolve_targets
 from cohortspark.functions.numbers import lenient_field
 
 
@@ -155,9 +155,9 @@ def nearest_visit(timeseries: DataFrame, key: str = "patient_identifier") -> Dat
     rows = timeseries.select(
         key,
         "visit_id",
-        "gk_id",
+        F.col("gk_id") if "gk_id" in timeseries.columns else F.lit(None).cast("long").alias("gk_id"),
         lenient_field(timeseries, "time_from_gk_days").alias("time_from_gk_days"),
-        lenient_field(timeseries, "kps").alias("kps"),
+        (lenient_field(timeseries, "kps") if "kps" in timeseries.columns else F.lit(None).cast("double")).alias("kps"),
     ).where(F.col("time_from_gk_days").isNotNull())
     order = F.struct(F.abs("time_from_gk_days"), F.col("time_from_gk_days"), F.col("visit_id"))
     picked = rows.groupBy(key).agg(
@@ -191,6 +191,7 @@ def standard_plans(gkdetails: DataFrame, timeseries: DataFrame) -> tuple[DataFra
     plans, mapping = resolve_and_select(
         gkdetails, {**presets.PLAN_ALIASES, "gk_count": ["gk_count"]}, presets.PLAN_NUMERIC
     )
+    timeseries = normalize_headers(timeseries, "snake_collapsed")
     has_count = "gk_count" in plans.columns
     vis_cols = [(raw, dst) for raw, dst in presets.VISIT_PLAN_COLUMNS.items() if raw in timeseries.columns]
     measures = [lenient_field(timeseries, raw).alias(dst) for raw, dst in vis_cols]

@@ -106,7 +106,7 @@ def column_profile(df: DataFrame) -> DataFrame:
     )
 
 
-def prune_reasons(profile: DataFrame, types: dict[str, str], rule: str) -> DataFrame:
+def prune_reasons(profile: DataFrame, types: dict[str, str], rule: str, min_nonnull_frac: float = 0.05) -> DataFrame:
     """First hygiene reason per column under ``rule`` (``dts`` or ``extended``); kept columns
     give no row. ``types`` maps column name to its Spark simple type name."""
     nn, frac, nd = F.col("n_non_null"), F.col("non_null_frac"), F.col("n_distinct")
@@ -114,7 +114,7 @@ def prune_reasons(profile: DataFrame, types: dict[str, str], rule: str) -> DataF
     if rule == "dts":
         reason = (
             F.when(nn == 0, "all_missing")
-            .when(nn < F.lit(0.05) * F.col("n_rows"), "high_missing")
+            .when(nn < F.lit(min_nonnull_frac) * F.col("n_rows"), "high_missing")
             .when(is_double & (nd == 1), "low_variance_num")
         )
     elif rule == "extended":
@@ -132,14 +132,14 @@ def prune_reasons(profile: DataFrame, types: dict[str, str], rule: str) -> DataF
     )
 
 
-def dropped_columns(df: DataFrame, rule: str, candidates: Sequence[str] | None = None) -> dict[str, str]:
+def dropped_columns(df: DataFrame, rule: str, candidates: Sequence[str] | None = None, min_nonnull_frac: float = 0.05) -> dict[str, str]:
     """Columns ``rule`` drops from ``df`` (column -> reason), measured on all its rows."""
     cols = list(candidates) if candidates is not None else df.columns
     if not cols:
         return {}
     prof = column_profile(df.select([col_of(c) for c in cols]))
     types = {f.name: f.dataType.simpleString() for f in df.schema.fields}
-    return {r["column_name"]: r["reason"] for r in prune_reasons(prof, types, rule).collect()}
+    return {r["column_name"]: r["reason"] for r in prune_reasons(prof, types, rule, min_nonnull_frac).collect()}
 
 
 def feature_kinds(df: DataFrame, columns: Sequence[str], max_categories: int = presets.MAX_CATEGORIES) -> dict[str, str]:

@@ -9,6 +9,8 @@ counted and ranked. The bracket holds about ``4 n / accuracy`` ranks per group.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -30,6 +32,13 @@ def to_long(df: DataFrame, columns: Sequence[str], group_by: Sequence[str] = (),
     return out.where(keep)
 
 
+def join_groups(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """Join on equal keys, where null equals null; the keys of ``left`` are kept."""
+    other = right.withColumnsRenamed({k: f"_{k}" for k in keys})
+    same = reduce(and_, [left[k].eqNullSafe(other[f"_{k}"]) for k in keys])
+    return left.join(other, same, how).drop(*[f"_{k}" for k in keys])
+
+
 def exact_medians(
     df: DataFrame,
     columns: Sequence[str],
@@ -55,7 +64,7 @@ def exact_medians(
     lo, hi = F.col("br")[0], F.col("br")[1]
     side = F.when(F.col("v") < lo, 0).when(F.col("v") > hi, 2).otherwise(1)
     carry = ["mean", "var_pop"] if moments else []
-    marked = long.join(stats, keys, "inner").select(
+    marked = join_groups(long, stats, keys).select(
         *keys, "n", *carry, side.alias("side"), F.when(side == 1, F.col("v")).alias("bv")
     )
     counted = marked.groupBy(*keys, "n", *carry, "side", "bv").agg(F.count(F.lit(1)).alias("c"))

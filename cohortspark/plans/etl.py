@@ -67,18 +67,34 @@ def cohort_etl(spark: SparkSession, folder: str, out: str | None = None) -> Data
 
 
 # ---------------------------------------------------------------- wide ETL
-def wide_etl_plans(spark: SparkSession, folder: str) -> DataFrame:
+def wide_plan_rows(spark: SparkSession, folder: str) -> DataFrame:
     """Wide plan rows (lazy)."""
     gk, ts = _sheets(spark, folder, "gkdetails", "timeseries")
     return cohort.wide_plans(gk, ts)
 
 
-def wide_etl_patients(spark: SparkSession, folder: str) -> DataFrame:
+def wide_patient_rows(spark: SparkSession, folder: str) -> DataFrame:
     """Wide patient table (lazy)."""
     (ind,) = _sheets(spark, folder, "individual")
     return cohort.wide_patients(ind)
 
 
+def _written(spark: SparkSession, df: DataFrame, folder: str, name: str, out: str | None) -> DataFrame:
+    path = os.path.join(output_dir(spark, out, folder), "wide", f"{name}.parquet")
+    write_parquet(df, path)
+    return spark.read.parquet(path)
+
+
+def wide_etl_plans(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Write the wide plan table, replacing an earlier one, and return it."""
+    return _written(spark, wide_plan_rows(spark, folder), folder, "plans_enriched", out)
+
+
+def wide_etl_patients(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Write the wide patient table, replacing an earlier one, and return it."""
+    return _written(spark, wide_patient_rows(spark, folder), folder, "patients", out)
+
+
 def wide_report(plans: DataFrame, patients: DataFrame) -> DataFrame:
     """One-row run report: row counts and the first 120 column names of each table."""
     spark = plans.sparkSession
@@ -92,8 +108,8 @@ def run_wide_etl(spark: SparkSession, folder: str, out: str | None = None) -> di
     """Write the wide plan and patient tables and the JSON run report; return their paths."""
     target = os.path.join(output_dir(spark, out, folder), "wide")
     paths = {
-        "plans_enriched": write_parquet(wide_etl_plans(spark, folder), os.path.join(target, "plans_enriched.parquet")),
-        "patients": write_parquet(wide_etl_patients(spark, folder), os.path.join(target, "patients.parquet")),
+        "plans_enriched": write_parquet(wide_plan_rows(spark, folder), os.path.join(target, "plans_enriched.parquet")),
+        "patients": write_parquet(wide_patient_rows(spark, folder), os.path.join(target, "patients.parquet")),
     }
     plans = spark.read.parquet(paths["plans_enriched"])
     patients = spark.read.parquet(paths["patients"])

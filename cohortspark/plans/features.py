@@ -4,7 +4,7 @@ hygiene and leak reports, label counts, and what the imputer, scaler and encoder
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -18,7 +18,7 @@ DESIGN_BASE = ["age", "primary_histology", "extracranial_disease", "kps_pre_gk"]
 
 def plan_rollup(spark: SparkSession, folder: str) -> DataFrame:
     """Wide plan rows rolled up to one row per patient (listed sum and mean columns)."""
-    return features.rollup_listed(etl.wide_etl_plans(spark, folder))
+    return features.rollup_listed(etl.wide_plan_rows(spark, folder))
 
 
 def design_table(patients: DataFrame, rollup: DataFrame, label: str) -> DataFrame:
@@ -38,12 +38,12 @@ def os_design_table(spark: SparkSession, folder: str, label: str = "label_os_365
 
 def column_profile(spark: SparkSession, folder: str) -> DataFrame:
     """Quality profile of every wide plan column."""
-    return features.column_profile(etl.wide_etl_plans(spark, folder))
+    return features.column_profile(etl.wide_plan_rows(spark, folder))
 
 
 def prune_columns_report(spark: SparkSession, folder: str) -> DataFrame:
     """Plan columns the survival (dts) and extended hygiene rules drop, with the reason."""
-    plans = etl.wide_etl_plans(spark, folder)
+    plans = etl.wide_plan_rows(spark, folder)
     cands = [c for c in plans.columns if c not in ("patient_identifier", "gk_id")]
     prof = features.column_profile(plans.select(*cands))
     types = {f.name: f.dataType.simpleString() for f in plans.schema.fields}
@@ -61,7 +61,7 @@ def feature_type_split(spark: SparkSession, folder: str, label: str = "label_os_
 def leak_candidates(spark: SparkSession, folder: str) -> list[str]:
     """Columns of wide patients joined to wide plans (each once) plus person-period columns."""
     names: list[str] = []
-    for c in etl.wide_etl_patients(spark, folder).columns + etl.wide_etl_plans(spark, folder).columns:
+    for c in etl.wide_patient_rows(spark, folder).columns + etl.wide_plan_rows(spark, folder).columns:
         if c not in names:
             names.append(c)
     return names + ["interval_months", "horizon_m", "y"]
@@ -164,22 +164,13 @@ def standardize_features(spark: SparkSession, folder: str) -> DataFrame:
     return stats.mean_and_scale(design, cols, fills)
 
 
-MAX_ONE_HOT_LEVELS = 100_000
-
-
 def category_layout(df: DataFrame, column: str, fill: str | None) -> DataFrame:
     """One-hot layout of ``column`` after filling nulls with ``fill``: categories in code-point
-    order, numbered from 1, with row counts. The category list is encoder state, so it is
-    collected, with a bound on its size."""
-    spark = df.sparkSession
+    order, numbered from 1, with row counts. Only the table of categories is numbered."""
     filled = F.coalesce(F.col(column), F.lit(fill)) if fill is not None else F.col(column)
     counts = df.select(filled.alias("category")).where(F.col("category").isNotNull()).groupBy("category").count()
-    levels = counts.limit(MAX_ONE_HOT_LEVELS + 1).collect()
-    if len(levels) > MAX_ONE_HOT_LEVELS:
-        raise ValueError(f"{column} has more than {MAX_ONE_HOT_LEVELS} categories")
-    ordered = sorted(levels, key=lambda r: r["category"].encode("utf-8"))
-    rows = [(r["category"], i + 1, r["count"]) for i, r in enumerate(ordered)]
-    return spark.createDataFrame(rows, "category string, position int, n_rows bigint")
+    position = F.row_number().over(Window.orderBy("category"))
+    return counts.select("category", position.alias("position"), F.col("count").alias("n_rows"))
 
 
 def one_hot_histology(spark: SparkSession, folder: str) -> DataFrame:

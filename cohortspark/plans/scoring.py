@@ -27,7 +27,7 @@ def feature_rows(patients: DataFrame, plans: DataFrame) -> DataFrame:
 
 def scoring_feature_rows(spark: SparkSession, folder: str) -> DataFrame:
     """Per-patient feature rows the curve service scores."""
-    return feature_rows(etl.wide_etl_patients(spark, folder), etl.wide_etl_plans(spark, folder))
+    return feature_rows(etl.wide_patient_rows(spark, folder), etl.wide_plan_rows(spark, folder))
 
 
 def numeric_columns(df: DataFrame) -> set[str]:
@@ -108,7 +108,7 @@ def export_curves_json(spark: SparkSession, folder: str, out: str | None = None)
 def cohort_curve_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Mean and median predicted survival by histology and month over the stored cohort."""
     curves = materialize(score_curves_existing(spark, folder))
-    hist = etl.wide_etl_patients(spark, folder).select("patient_identifier", histology_group().alias("histology"))
+    hist = etl.wide_patient_rows(spark, folder).select("patient_identifier", histology_group().alias("histology"))
     joined = curves.join(hist, "patient_identifier", "inner")
     agg = joined.groupBy("histology", "months").agg(
         F.count(F.lit(1)).alias("n_patients"), F.avg("survival").alias("mean_survival")
@@ -116,7 +116,7 @@ def cohort_curve_summary(spark: SparkSession, folder: str) -> DataFrame:
     med = stats.exact_medians(joined, ["survival"], group_by=["histology", "months"]).select(
         "histology", "months", F.col("median").alias("median_survival")
     )
-    return agg.join(med, ["histology", "months"], "left")
+    return stats.join_groups(agg, med, ["histology", "months"], "left")
 
 
 def whatif_kps_curves(spark: SparkSession, folder: str, scores=(50, 60, 70, 80, 90, 100), month: int = 12) -> DataFrame:
@@ -138,7 +138,7 @@ def _ranked_ids(ids: DataFrame, limit: int) -> DataFrame:
 
 def list_patients(spark: SparkSession, folder: str, limit: int = 200) -> DataFrame:
     """First ``limit`` stored patient ids in ascending order, ranked from 1."""
-    ids = etl.wide_etl_patients(spark, folder).select("patient_identifier").distinct()
+    ids = etl.wide_patient_rows(spark, folder).select("patient_identifier").distinct()
     return _ranked_ids(ids, limit)
 
 
@@ -156,8 +156,8 @@ def service_health_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Loaded-table sizes, model feature count and how many features have a cohort median."""
     model = scoring.load_model(read_model_terms(spark, folder), CURVE_MODEL)
     rows = model_rows(scoring_feature_rows(spark, folder), model)
-    n_patients = etl.wide_etl_patients(spark, folder).count()
-    n_plans = etl.wide_etl_plans(spark, folder).count()
+    n_patients = etl.wide_patient_rows(spark, folder).count()
+    n_plans = etl.wide_plan_rows(spark, folder).count()
     meds = medians_frame(spark, rows, model_feature_terms(model))
     n_med = meds.where(F.col("median").isNotNull()).count()
     return spark.createDataFrame(
@@ -169,7 +169,7 @@ def service_health_summary(spark: SparkSession, folder: str) -> DataFrame:
 def scored_outcomes(spark: SparkSession, folder: str, month: int = 12) -> DataFrame:
     """Patients with cumulative mortality ``p`` at ``month`` and observed ``y`` dead by then."""
     curves = score_curves_existing(spark, folder).where(F.col("months") == month)
-    pat = etl.wide_etl_patients(spark, folder)
+    pat = etl.wide_patient_rows(spark, folder)
     y = pat.select("patient_identifier", dead_by(F.col("days_to_death_from_gk"), F.col("total_fu_time"), month).alias("y"))
     return curves.join(y, "patient_identifier", "inner").select(
         "patient_identifier", F.col("cum_mortality").alias("p"), "y"
@@ -190,7 +190,7 @@ def auc_by_horizon(spark: SparkSession, folder: str) -> DataFrame:
     """AUC of cumulative mortality at 6, 12 and 24 months against the wide ETL's labels."""
     pairs = [("label_os_180d", 6), ("label_os_365d", 12), ("label_os_any", 24)]
     curves = score_curves_existing(spark, folder).where(F.col("months").isin([m for _, m in pairs]))
-    pat = etl.wide_etl_patients(spark, folder)
+    pat = etl.wide_patient_rows(spark, folder)
     label_rows = pat.select(
         "patient_identifier",
         F.explode(F.array(*[F.struct(F.lit(l).alias("label"), F.lit(m).alias("months"), F.col(l).alias("y")) for l, m in pairs])).alias("x"),

@@ -13,6 +13,7 @@ import os
 from collections.abc import Sequence
 from dataclasses import dataclass
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -194,7 +195,7 @@ def _fixed_horizon(
         "n_folds": k,
         **summary,
         "folds": cv.fold_metrics,
-        "features": (numeric + categorical)[:60],
+        "features": numeric + categorical,
     }
     manifest = {"features": numeric + categorical, "numeric": numeric, "categorical": categorical, "label": label, "seed": SEED, **(extra_manifest or {})}
     save_model(spark, name, final, manifest, report, out, folder)
@@ -308,7 +309,7 @@ def train_rn(spark: SparkSession, folder: str, label: str | None = None, out: st
     leak = warn or kind == "row"
     n_pos_patients = assigned.where(F.col("label") == 1).select("patient_identifier").distinct().count()
     final = cv.final or fit_logistic(assigned, numeric, categorical)
-    report = {"label": chosen, "cv_kind": kind, "leak_warning": leak, "n_samples": cv.n_samples, "n_pos_patients": n_pos_patients, **s, "folds": cv.fold_metrics, "features": (numeric + categorical)[:60]}
+    report = {"label": chosen, "cv_kind": kind, "leak_warning": leak, "n_samples": cv.n_samples, "n_pos_patients": n_pos_patients, **s, "folds": cv.fold_metrics, "features": numeric + categorical}
     save_model(spark, f"rn_{chosen}", final, {"features": numeric + categorical, "label": chosen, "seed": SEED}, report, out, folder)
     return spark.createDataFrame(
         [(chosen, kind, leak, cv.n_samples, n_pos_patients, s["auc_mean"], s["aupr_mean"], s["brier_mean"])],
@@ -336,7 +337,7 @@ def dts_features(rows: DataFrame, min_nonnull_frac: float = 0.05) -> tuple[list[
     keys = {"patient_identifier", "gk_id", "horizon_m", "y", "interval_months"}
     cands = [c for c in numeric if c not in keys and not features.is_leaky(c, "dts")]
     cands = sorted(set(cands)) + ["interval_months"]
-    dropped = features.dropped_columns(rows, "dts", cands)
+    dropped = features.dropped_columns(rows, "dts", cands, min_nonnull_frac)
     return [c for c in cands if c not in dropped], dropped
 
 
@@ -394,7 +395,9 @@ def reevaluate_os_dts(spark: SparkSession, folder: str, out: str | None = None)
     base = model_dir(spark, "os_dts", out, folder)
     try:
         manifest = load_json(spark, os.path.join(base, "manifest"))
-    except Exception:
+    except AnalysisException as e:
+        if e.getCondition() != "PATH_NOT_FOUND":
+            raise
         train_os_dts(spark, folder, out=out)
         manifest = load_json(spark, os.path.join(base, "manifest"))
     rows = materialize(dts_rows(spark, folder, manifest.get("mode", "at_risk")))
@@ -411,7 +414,7 @@ def reevaluate_os_dts(spark: SparkSession, folder: str, out: str | None = None)
 
 def stratified_folds(spark: SparkSession, folder: str, label: str = "label_os_365d") -> DataFrame:
     """Class-balanced folds over wide-ETL patients for ``label``."""
-    pat = etl.wide_etl_patients(spark, folder).select("patient_identifier", F.col(label).cast("int").alias("label"))
+    pat = etl.wide_patient_rows(spark, folder).select("patient_identifier", F.col(label).cast("int").alias("label"))
     counts = class_counts(pat)
     k = folds.fold_count(min(counts.get(0, 0), counts.get(1, 0)), 5, True)
     return folds.stratified_folds(pat, "patient_identifier", "label", k, SEED)

@@ -2,10 +2,10 @@
 
 The log folder is read as a file stream with its declared schema. Each request is routed
 and validated as in batch; invalid rows go to a quarantine sink; valid prediction and
-curve requests are de-duplicated by request id (state kept in the checkpoint, so retries
-and re-delivered lines arriving later are dropped), scored with the deployed models and
-appended to the output table. Model terms and cohort medians are loaded once when the
-query starts. File sinks with checkpoints make restarts neither lose nor repeat rows.
+curve requests are scored with the deployed models and appended to the output table, with
+their time of arrival. Readers take the answers to the earliest arrival of each request.
+Model terms and cohort medians are loaded once when the query starts. File sinks with
+checkpoints make restarts neither lose nor repeat rows.
 """
 
 from __future__ import annotations
@@ -21,29 +21,34 @@ from cohortspark.plans import scoring as curve_jobs
 from cohortspark.session import materialize, output_dir
 from cohortspark.sources.tables import REQUEST_LOG_SCHEMA, read_model_terms
 
-SCORED_SCHEMA = "request_id bigint, output_name string, months int, value double"
+SCORED_SCHEMA = "request_id bigint, received_at timestamp, sent_at timestamp, body string, output_name string, months int, value double"
+ARRIVAL = ["received_at", "sent_at", "body"]
 
 
-def request_stream(spark: SparkSession, folder: str, file_name: str = "request_log.parquet") -> DataFrame:
-    """The request log folder as a stream of parquet files matching ``file_name``."""
-    return (
-        spark.readStream.schema(REQUEST_LOG_SCHEMA)
-        .option("pathGlobFilter", file_name)
-        .option("maxFilesPerTrigger", 1)
-        .parquet(folder)
-    )
+def request_stream(spark: SparkSession, folder: str, name: str = "request_log.parquet") -> DataFrame:
+    """All files of the request log as a stream, whether ``name`` is one file or a folder of them."""
+    # a pattern, unlike a plain path, may match a file as well as a folder
+    return spark.readStream.schema(REQUEST_LOG_SCHEMA).parquet(f"{folder}/{name[:-1]}[{name[-1]}]")
 
 
 def scored_requests(parsed: DataFrame, fixed_models: dict, curve_model, medians: dict) -> DataFrame:
     """Fixed-horizon probabilities and payload survival curves as (request_id, output_name,
-    months, value) rows."""
+    months, value) rows, each with the arrival it answers."""
+    parsed = parsed.withColumn("request_id", F.struct("request_id", *ARRIVAL))
     fixed = request_jobs.fixed_horizon_scores(
         parsed.where(F.col("route").isin(list(requests.FIXED_HORIZON_ROUTES))), fixed_models
     ).select("request_id", "output_name", F.lit(None).cast("int").alias("months"), F.col("probability").alias("value"))
     curves = request_jobs.payload_curve_rows(parsed.where(F.col("route") == requests.CURVE_ROUTE), curve_model, medians).select(
         "request_id", F.lit("survival").alias("output_name"), "months", F.col("survival").alias("value")
     )
-    return fixed.unionByName(curves)
+    return fixed.unionByName(curves).select("request_id.*", "output_name", "months", "value")
+
+
+def first_answers(scored: DataFrame) -> DataFrame:
+    """Of all scored arrivals of a request the answers to the earliest, as the batch scorers give them."""
+    kind = (F.col("output_name") == "survival").alias("is_curve")
+    first = F.min_by(F.struct("output_name", "value"), F.struct(*ARRIVAL))
+    return scored.groupBy("request_id", kind, "months").agg(first.alias("first")).select("request_id", "first.output_name", "months", "first.value")
 
 
 def run_request_scoring(
@@ -51,15 +56,12 @@ def run_request_scoring(
     folder: str,
     out: str | None = None,
     stream_folder: str | None = None,
-    dedupe_window: str | None = None,
 ) -> dict[str, str]:
     """Score everything available in the request stream once (``availableNow``) and return
     the output, quarantine and checkpoint paths. Re-running continues from the checkpoint.
 
-    By default every request id ever scored is kept in the de-duplication state, which
-    makes the result independent of how late a retry arrives. ``dedupe_window`` (e.g.
-    ``"6 hours"``) instead bounds the state with a watermark on arrival time: retries
-    arriving within the window are still dropped, later ones would be scored again.
+    Every valid arrival is scored; :func:`first_answers` then picks one for each request, so
+    the result does not depend on the order of arrival and the stream keeps no state.
     """
     base = os.path.join(output_dir(spark, out, folder), "request_stream")
     paths = {
@@ -79,10 +81,6 @@ def run_request_scoring(
     parsed = requests.parse_requests(request_stream(spark, stream_folder or folder))
     wanted = list(requests.FIXED_HORIZON_ROUTES) + [requests.CURVE_ROUTE]
     valid = parsed.where(F.col("valid") & F.col("route").isin(wanted))
-    if dedupe_window:
-        valid = valid.withWatermark("received_at", dedupe_window).dropDuplicatesWithinWatermark(["request_id"])
-    else:
-        valid = valid.dropDuplicates(["request_id"])
     scored = scored_requests(valid, fixed_models, curve_model, medians)
     q1 = (
         scored.writeStream.format("parquet")
@@ -109,4 +107,4 @@ def run_request_scoring(
 def score_request_stream(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """Run the streaming scorer over the request log and return the scored rows."""
     paths = run_request_scoring(spark, folder, out)
-    return spark.read.schema(SCORED_SCHEMA).parquet(paths["scored"])
+    return first_answers(spark.read.schema(SCORED_SCHEMA).parquet(paths["scored"]))
