@@ -13,9 +13,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from .storage import written
+
 ORDER = 6
 DISCOUNT = 0.75
 FEATURES = 3
+BROADCAST_ROWS = 5_000_000
 
 
 @dataclass
@@ -88,24 +91,25 @@ def letter_ratios(grams: pd.DataFrame) -> dict[str, float]:
     return dict(zip(grams.gram[told], ratio[told].tolist()))
 
 
-def fit_toxicity(docs: DataFrame, labels: DataFrame, most_rows: int = 20_000) -> ToxicityModel:
+def fit_toxicity(docs: DataFrame, labels: DataFrame, most_rows: int = 20_000, least_share: float = 5e-7) -> ToxicityModel:
     """Learn from the documents that ``labels`` (``doc_id, toxic``) marks 1 or 0.
 
-    At most about ``most_rows`` rows of either class are used, chosen by a hash of their id, and no
-    more ordinary than three times the toxic ones. Two thirds give the letter counts; the rest
-    fits the logistic curve from a text's features to its score. Without both classes every score is 0.
+    A third of them, at most about ``most_rows`` of either class and chosen by a hash of their id, fits
+    the logistic curve from a text's features to its score. All others give the letter counts. The
+    model keeps what makes up ``least_share`` of a class's letters or more, and so at most
+    ``2 / least_share`` entries, however many texts it counts. Without both classes every score is 0.
     """
     marked = labels.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("toxic").cast("int").alias("toxic")).where("toxic in (0, 1) and doc_id is not null").dropDuplicates(["doc_id"])
     count = {r.toxic: r["count"] for r in marked.groupBy("toxic").count().collect()}
     nothing = ToxicityModel({}, np.zeros(FEATURES), np.ones(FEATURES), np.array([-500.0] + [0.0] * FEATURES))
     if len(count) < 2:
         return nothing
-    wanted = {1: min(most_rows, count[1]), 0: min(most_rows, count[0], 3 * count[1])}
-    draw = F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) / 1_000_000
-    chosen = marked.where(draw < F.when(F.col("toxic") == 1, wanted[1] / count[1]).otherwise(wanted[0] / count[0]))
-    chosen = chosen.withColumn("curve", F.pmod(F.xxhash64(F.lit(7), "doc_id"), F.lit(3)) == 0)
-    # the choice holds two times most_rows rows or so, whatever the size of the corpus
-    rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text")).join(F.broadcast(chosen), "doc_id")
+    part = {label: min(1 / 3, most_rows / n) for label, n in count.items()}
+    draw = F.pmod(F.xxhash64(F.lit(7), "doc_id"), F.lit(1_000_000_007)) / 1_000_000_007
+    marked = marked.withColumn("curve", draw < F.when(F.col("toxic") == 1, part[1]).otherwise(part[0]))
+    # ids and marks take some 30 bytes a row; beyond the limit both sides are shuffled instead
+    marked = F.broadcast(marked) if sum(count.values()) <= BROADCAST_ROWS else marked
+    rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text")).join(marked, "doc_id")
     words = (
         rows.where("not curve")
         .select("toxic", F.explode(F.split(F.lower("text"), r"\s+")).alias("word"))
@@ -117,13 +121,15 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, most_rows: int = 20_000) ->
     pieces = F.transform(
         F.sequence(F.lit(2), F.length("spelt")), lambda end: F.col("spelt").substr(F.greatest(end - ORDER + 1, F.lit(1)), F.least(end, F.lit(ORDER)))
     )
-    grams = (
+    grams = written(
         words.select(F.explode(pieces).alias("gram"), "toxic", "ordinary")
         .groupBy("gram")
         .agg(F.sum("toxic").alias("toxic"), F.sum("ordinary").alias("ordinary"))
-        .where("toxic + ordinary > 2")
-        .toPandas()
+        .where("toxic + ordinary > 2"),
+        "letter-counts",
     )
+    letters = grams.agg(F.sum("toxic"), F.sum("ordinary")).first()
+    grams = grams.where((F.col("toxic") >= (letters[0] or 0) * least_share) & (F.col("toxic") > 0) | (F.col("ordinary") >= (letters[1] or 0) * least_share) & (F.col("ordinary") > 0)).toPandas()
     if not len(grams):
         return nothing
     ratios = letter_ratios(grams)
@@ -138,7 +144,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, most_rows: int = 20_000) ->
         return nothing
     toxic, x = found[:, 0], found[:, 1:]
     centre, scale = x.mean(axis=0), x.std(axis=0) + 1e-9
-    weight = np.where(toxic == 1, count[1] / wanted[1], count[0] / wanted[0])
+    weight = np.where(toxic == 1, 1 / part[1], 1 / part[0]) / 3
     return ToxicityModel(ratios, centre, scale, logistic(np.column_stack((np.ones(len(x)), (x - centre) / scale)), toxic, weight))
 
 
