@@ -6,63 +6,60 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from .vectors import best, search_in_blocks, usable
+from .vectors import best, products, search_in_blocks, usable
 
 
-def segments(values: np.ndarray) -> list[tuple[int, list[tuple[int, int, np.ndarray]]]]:
-    """Postings by falling impact: for each size of value, the dimensions and signed values of that
-    size with the rows that hold them."""
-    row, dim = np.nonzero(values)
-    value = values[row, dim]
-    order = np.lexsort((row, value, dim, -np.abs(value)))
-    row, dim, value = row[order], dim[order], value[order]
-    new = np.flatnonzero((np.diff(dim, prepend=-1) != 0) | (np.diff(value, prepend=0) != 0))
-    levels: dict[int, list] = {}
-    for start, end in zip(new, [*new[1:], len(row)]):
-        levels.setdefault(abs(int(value[start])), []).append((int(dim[start]), int(value[start]), row[start:end]))
-    return list(levels.items())
+#: Shares of the index's squared values that are still open when a run of segments ends.
+OPEN = (0.03, 0.003, 0.0)
 
 
-def search_index(values: np.ndarray, ids: np.ndarray, queries: np.ndarray, query_ids: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
+def segments(values: np.ndarray) -> list[tuple[np.ndarray, np.ndarray]]:
+    """The index by falling impact: runs of posting segments, each as a matrix that holds only the
+    values of those sizes, with the length of what is open of each row after it."""
+    size = np.abs(values)
+    sizes, place = np.unique(size, return_inverse=True)
+    squares = np.bincount(place.ravel()) * sizes.astype(float) ** 2
+    left = np.cumsum(squares) - squares
+    runs, above = [], np.inf
+    for share in OPEN:
+        least = sizes[np.searchsorted(left, share * squares.sum(), side="right") - 1] if share else 0
+        if least < above:
+            runs.append((np.where((size >= least) & (size < above), values, 0), np.linalg.norm(np.where(size < least, values, 0).astype(float), axis=1)))
+            above = least
+    return runs
+
+
+def search_index(values: np.ndarray, ids: np.ndarray, queries: np.ndarray, query_ids: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Each query's ``k`` rows of highest score, itself aside.
 
     Adds up whole segments, highest impact first. What is still open of a score is at most the
-    query's length times the length of the row's open part. Once that proves for all queries
-    together that few rows can be among the best, only those are scored in full.
+    query's length times the length of the row's open part. Once that proves that few rows can be
+    among a query's best, those are scored in full and the query is done.
     """
-    values, queries = values.astype(np.int64), queries.astype(np.int64)
-    bound = int(np.abs(values).max()) * int(np.abs(queries).max()) * values.shape[1]
-    sums = np.zeros((len(values), len(queries)), dtype=np.int32 if bound < 1 << 30 else np.int64)
-    by_dim = queries.T.astype(sums.dtype)
-    length = np.linalg.norm(queries.astype(float), axis=1)
-    own = ids[:, None] == query_ids[None, :]
-    open_squares = (values.astype(float) ** 2).sum(axis=1)
-    total, k_here = open_squares.sum(), min(k, len(values))
-    possible, check = None, 0.25
-    for size, parts in segments(values):
-        for dim, value, rows in parts:
-            sums[rows] += value * by_dim[dim]
-            open_squares[rows] -= float(size) ** 2
-        left = open_squares.sum() / max(total, 1)
-        if 0 < left < check:
-            check = left / 3
-            rest = np.sqrt(np.maximum(open_squares, 0))[:, None] * length[None, :]
-            low = np.where(own, -np.inf, sums - rest)
-            least = np.partition(low, len(values) - k_here, axis=0)[len(values) - k_here]
-            possible = (sums + rest >= least[None, :] - 0.5) & ~own
-            if possible.sum() <= 0.05 * possible.size + k * len(queries):
+    bound = float(np.abs(values).max()) * float(np.abs(queries).max()) * values.shape[1]
+    kind = np.float32 if bound < 1 << 24 else np.float64
+    # sums of whole numbers are exact up to the size of the mantissa
+    slack = 0.25 if bound < 1 << 52 else bound * 1e-13
+    runs = [(part.astype(kind).T, rest.astype(kind)) for part, rest in segments(values)]
+    done = [(np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0, np.int64))]
+    for first in range(0, len(queries), 512):
+        at = np.arange(first, min(first + 512, len(queries)))
+        sums = np.zeros((len(at), len(values)), dtype=kind)
+        for part, rest in runs:
+            asked = queries[at].astype(kind)
+            sums += asked @ part
+            reach = np.linalg.norm(asked, axis=1)[:, None] * (rest * kind(1.0001))[None, :] + kind(slack)
+            own = query_ids[at][:, None] == ids[None, :]
+            low = np.where(own, -np.inf, sums - reach)
+            least = np.partition(low, -k, axis=1)[:, -k] if len(values) > k else np.full(len(at), -np.inf)
+            possible = (sums + reach >= least[:, None]) & ~own
+            proven = (possible.sum(axis=1) <= 4 * k + len(values) // 50) | (part is runs[-1][0])
+            q, v = np.nonzero(possible & proven[:, None])
+            done.append(best(at[q], ids[v], products(queries, values, at[q], v), k))
+            at, sums = at[~proven], sums[~proven]
+            if not len(at):
                 break
-            possible = None
-    if possible is None:
-        scores = np.where(own, np.iinfo(np.int64).min + 1, sums.astype(np.int64)).T
-        return best(np.where(own.T, -1, ids[None, :]), scores, k)
-    found = np.full((len(queries), k), -1)
-    scores = np.zeros((len(queries), k), dtype=np.int64)
-    for q in range(len(queries)):
-        at = np.flatnonzero(possible[:, q])
-        i, s = best(ids[at][None, :], (values[at] @ queries[q])[None, :], k)
-        found[q, : i.shape[1]], scores[q, : i.shape[1]] = i, s
-    return found, scores
+    return best(*(np.concatenate(x) for x in zip(*done)), k)
 
 
 def top_by_impact(vectors: DataFrame, queries: DataFrame, k: int = 20, scale: int = 64) -> DataFrame:
@@ -73,10 +70,10 @@ def top_by_impact(vectors: DataFrame, queries: DataFrame, k: int = 20, scale: in
     or non-finite components, or integers beyond 28 bits, take no part; a query meets the vectors of its own
     dimension, except those with its ``vec_id``.
     """
-    whole = F.transform("embedding", lambda x: F.floor(x.cast("double") * scale))
+    whole = F.transform("embedding", lambda x: F.floor(x.cast("double") * scale).cast("int"))
     fit = usable("embedding") & F.forall("embedding", lambda x: F.abs(x.cast("double") * scale) < float(1 << 28))
 
-    def search(values: np.ndarray, ids: np.ndarray, asked: np.ndarray, query_ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    def search(values: np.ndarray, ids: np.ndarray, asked: np.ndarray, query_ids: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         return search_index(values, ids, asked, query_ids, k)
 
     return search_in_blocks(vectors.where(fit).withColumn("embedding", whole), queries.where(fit).withColumn("embedding", whole), k, "long", search)

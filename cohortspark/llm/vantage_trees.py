@@ -6,9 +6,9 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from .vectors import best, search_in_blocks, usable
+from .vectors import best, products, search_in_blocks, usable
 
-LEAF = 128
+LEAF = 512
 
 
 def tree(points: np.ndarray) -> tuple[np.ndarray, list[np.ndarray], list[list[tuple[int, float, float]]]]:
@@ -32,15 +32,14 @@ def tree(points: np.ndarray) -> tuple[np.ndarray, list[np.ndarray], list[list[tu
     return np.array(vantage).reshape(-1, points.shape[1]), leaves, above
 
 
-def search_tree(vectors: np.ndarray, ids: np.ndarray, queries: np.ndarray, query_ids: np.ndarray, k: int, factor: float) -> tuple[np.ndarray, np.ndarray]:
+def search_tree(vectors: np.ndarray, ids: np.ndarray, queries: np.ndarray, query_ids: np.ndarray, k: int, factor: float) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Each query's ``k`` vectors of largest inner product, itself aside.
 
     One more component gives all vectors the same length, so that the largest inner product is the
     smallest distance. A leaf is skipped if its distance, by the triangle inequality, times
-    ``factor`` is beyond the ``k``-th neighbour found so far.
+    ``factor`` is beyond the ``k``-th neighbour found so far. Fast products select the pairs that
+    can matter, and those are scored again one by one.
     """
-    order = np.argsort(ids)
-    vectors, ids = vectors[order], ids[order]
     squares = (vectors**2).sum(axis=1)
     longest = squares.max()
     points = np.column_stack((vectors, np.sqrt(np.maximum(longest - squares, 0))))
@@ -58,21 +57,29 @@ def search_tree(vectors: np.ndarray, ids: np.ndarray, queries: np.ndarray, query
     room = 1e-6 * (1 + lengths + longest)
     highest = (lengths[:, None] + longest - (nearest * factor) ** 2) / 2 + room[:, None]
     turn = np.argsort(-highest, axis=1, kind="stable")
-    found, scores = np.full((len(queries), k), -1), np.full((len(queries), k), -np.inf)
+    least = np.full(len(queries), -np.inf)
+    found = (np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0))
     for step in range(len(leaves)):
         leaf_of = turn[:, step]
-        open_queries = highest[np.arange(len(queries)), leaf_of] >= scores[:, -1]
+        open_queries = highest[np.arange(len(queries)), leaf_of] >= least
         if not open_queries.any():
             break
         for leaf in np.unique(leaf_of[open_queries]):
-            at = np.flatnonzero(open_queries & (leaf_of == leaf))
-            members = leaves[leaf]
-            # summed in the same order for every pair, so equal vectors have equal scores
-            new = np.einsum("qd,nd->qn", queries[at], vectors[members])
-            new[query_ids[at][:, None] == ids[members][None, :]] = -np.inf
-            every = np.concatenate((found[at], np.where(new > -np.inf, ids[members][None, :], -1)), axis=1)
-            found[at], scores[at] = best(every, np.concatenate((scores[at], new), axis=1), k)
-    return found, scores
+            at, members = np.flatnonzero(open_queries & (leaf_of == leaf)), leaves[leaf]
+            rough = queries[at] @ vectors[members].T
+            rough[query_ids[at][:, None] == ids[members][None, :]] = -np.inf
+            floor = least[at]
+            if step == 0 and len(members) > k:
+                floor = np.partition(rough, -k, axis=1)[:, -k]
+            q, v = np.nonzero((rough >= (floor - room[at])[:, None]) & (rough > -np.inf))
+            q, v = at[q], members[v]
+            new = best(q, ids[v], products(queries, vectors, q, v), k)
+            found = tuple(np.concatenate(x) for x in zip(found, new))
+        found = best(*found, k)
+        ends = np.searchsorted(found[0], np.arange(len(queries)), side="right")
+        full = ends - np.searchsorted(found[0], np.arange(len(queries))) == k
+        least[full] = found[2][ends[full] - 1]
+    return found
 
 
 def nearest_by_trees(vectors: DataFrame, queries: DataFrame, k: int = 20, factor: float = 1.0) -> DataFrame:
@@ -85,7 +92,7 @@ def nearest_by_trees(vectors: DataFrame, queries: DataFrame, k: int = 20, factor
     """
     fit = usable("embedding") & F.exists("embedding", lambda x: x != 0)
 
-    def search(points: np.ndarray, ids: np.ndarray, asked: np.ndarray, query_ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    def search(points: np.ndarray, ids: np.ndarray, asked: np.ndarray, query_ids: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         return search_tree(points, ids, asked, query_ids, k, factor)
 
     return search_in_blocks(vectors.where(fit), queries.where(fit), k, "double", search)
