@@ -222,6 +222,37 @@ def standard_plans(gkdetails: DataFrame, timeseries: DataFrame) -> tuple[DataFra
     return plans.select(*lead, *rest), {k: v for k, v in mapping.items() if k != "gk_count"}
 
 
+def plans_with_nearest_visit(gkdetails: DataFrame, timeseries: DataFrame) -> tuple[DataFrame, dict]:
+    """Plan rows with the measurements of the patient's visit nearest to treatment, for visit
+    sheets without session ids.
+
+    Headers of the visit sheet match after trimming, in any case, with spaces for underscores. All
+    values come from one visit, nulls included; measurements that the sheet lacks are null. Also
+    returns a report of the join key and the measurements found.
+    """
+    visits = normalize_headers(timeseries, "snake")
+    day = lenient_field(visits, "time_from_gk_days")
+    found = {raw: dst for raw, dst in presets.VISIT_PLAN_COLUMNS.items() if raw in visits.columns}
+    values = [
+        (lenient_field(visits, raw) if raw in found else F.lit(None).cast("double")).alias(dst)
+        for raw, dst in presets.VISIT_PLAN_COLUMNS.items()
+    ]
+    nearest = (
+        visits.select("patient_identifier", F.struct(F.abs(day), day, F.col("visit_id")).alias("near"), day.alias("day"), F.struct(*values).alias("v"))
+        .where("day is not null")
+        .groupBy("patient_identifier")
+        .agg(F.min_by("v", "near").alias("v"))
+    )
+    plans = gkdetails.select(
+        "patient_identifier",
+        "gk_id",
+        lenient_field(gkdetails, "margin_dose").alias("margin_dose"),
+        lenient_field(gkdetails, "beam_on_time").alias("beam_on_time_min"),
+    )
+    joined = plans.join(nearest, "patient_identifier", "left").select(*plans.columns, "v.*")
+    return joined, {"join_key": "patient_identifier", "measurements": list(found.values())}
+
+
 def attach_patient_labels(plans: DataFrame, rn_labels: DataFrame, patients: DataFrame) -> DataFrame:
     """Copy the patient's RN labels, OS labels and baseline score onto each plan row."""
     os_part = patients.select("patient_identifier", *presets.OS_LABELS, "kps_pre_gk")

@@ -8,7 +8,7 @@ that same pass.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -52,18 +52,24 @@ def sums_by_name(name: str) -> bool:
     return low.startswith("num_") or low.startswith("total_") or low.endswith("_count")
 
 
+def sums_by_part_of_name(name: str) -> bool:
+    """Wider name rule: ``num_``, ``total_`` or ``count`` anywhere in the name."""
+    return any(part in name.lower() for part in ("num_", "total_", "count"))
+
+
 def rollup_by_name(
     plans: DataFrame,
     key: str = "patient_identifier",
     skip: Sequence[str] = ("patient_identifier", "gk_id"),
+    is_sum: Callable[[str], bool] = sums_by_name,
 ) -> DataFrame:
-    """Roll up every numeric plan column, choosing sum or mean by the name rule."""
+    """Roll up every numeric plan column, choosing sum or mean by a rule for its name."""
     numeric = [
         f.name
         for f in plans.schema.fields
         if isinstance(f.dataType, T.NumericType) and f.name not in skip and f.name != key
     ]
-    sums = {c for c in numeric if sums_by_name(c)}
+    sums = {c for c in numeric if is_sum(c)}
     rows = plans.where(F.col(key).isNotNull())
     if not numeric:
         return rows.select(key).distinct()

@@ -88,23 +88,26 @@ def score_curves_existing(spark: SparkSession, folder: str) -> DataFrame:
     return scoring.explode_curves(curves_wide(spark, folder), ["patient_identifier"])
 
 
-def export_curves_json(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
-    """Write each patient's curve as one JSON record of parallel arrays; return the records."""
-    c = curves_wide(spark, folder)
-    rec = c.select(
+def write_curves(curves: DataFrame, path: str) -> DataFrame:
+    """Write one JSON record of parallel month-ordered arrays per patient and return the records."""
+    rec = curves.select(
         F.col("patient_identifier").cast("string").alias("patient_id"),
         F.array(*[F.lit(m) for m in HORIZON_MONTHS]).alias("months"),
         "hazard",
         "survival",
         F.transform("survival", lambda s: F.lit(1.0) - s).alias("cum_mortality"),
     )
-    path = os.path.join(output_dir(spark, out, folder), "curves")
     rec.write.mode("overwrite").json(path)
-    return spark.read.schema(
+    return curves.sparkSession.read.schema(
         "patient_id string, months array<int>, hazard array<double>, survival array<double>, cum_mortality array<double>"
     ).json(path)
 
 
+def export_curves_json(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Write each stored patient's curve as one JSON record; return the records."""
+    return write_curves(curves_wide(spark, folder), os.path.join(output_dir(spark, out, folder), "curves"))
+
+
 def cohort_curve_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Mean and median predicted survival by histology and month over the stored cohort."""
     curves = materialize(score_curves_existing(spark, folder))

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from cohortspark import presets
-from cohortspark.operators import features, folds, metrics
+from cohortspark.operators import features, folds, metrics, scoring
 from cohortspark.operators.logistic import LogisticModel, fit_logistic, fit_logistic_sets
 from cohortspark.plans import etl, outcomes
 from cohortspark.plans import features as feature_jobs
@@ -389,17 +389,58 @@ def train_os_dts(
     return oof_back
 
 
-def reevaluate_os_dts(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
-    """Refit a saved survival model's recipe over 5 grouped folds and report pooled AUC;
-    the trainer's own report is left untouched."""
+def os_dts_manifest(spark: SparkSession, folder: str, out: str | None = None) -> dict:
+    """Manifest of the saved survival model; trains one with default settings only if none exists."""
+    path = os.path.join(model_dir(spark, "os_dts", out, folder), "manifest")
+    try:
+        return load_json(spark, path)
+    except AnalysisException as e:
+        if e.getCondition() != "PATH_NOT_FOUND":
+            raise
+    train_os_dts(spark, folder, out=out)
+    return load_json(spark, path)
+
+
+def curves_by_saved_model(rows: DataFrame, saved: LogisticModel) -> tuple[DataFrame, list[str]]:
+    """``patient_identifier`` with month-ordered ``hazard`` and ``survival`` by a saved survival model,
+    and the model's features that ``rows`` lack. Absent, text and null values take the saved fill."""
+    terms = [scoring.Term(scoring.INTERCEPT, None, None, None, saved.intercept)]
+    terms += [
+        scoring.Term(c, saved.means.get(c), saved.scales.get(c), saved.medians.get(c) or 0.0, w) for c, w in zip(saved.numeric, saved.coefficients)
+    ]
+    missing = [c for c in saved.numeric if c not in (*rows.columns, scoring.INTERVAL_TERM)]
+    curves = scoring.curve_arrays(rows, scoring.LinearModel("os_dts", tuple(terms)), {})
+    return curves.select("patient_identifier", "hazard", "survival"), missing
+
+
+def score_saved_os_dts(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Survival curve of every stored patient by the model that :func:`train_os_dts` saved.
+
+    Patients without plan rows, or all of them if there is no plan sheet, are scored by their
+    other features. Also writes one JSON record per patient and the list of absent features.
+    """
+    os_dts_manifest(spark, folder, out)
     base = model_dir(spark, "os_dts", out, folder)
+    saved = LogisticModel(**load_json(spark, os.path.join(base, "model")))
+    rows = etl.wide_patient_rows(spark, folder)
     try:
-        manifest = load_json(spark, os.path.join(base, "manifest"))
+        plans = features.rollup_by_name(etl.wide_plan_rows(spark, folder), is_sum=features.sums_by_part_of_name)
+        rows = rows.join(plans, "patient_identifier", "left")
     except AnalysisException as e:
         if e.getCondition() != "PATH_NOT_FOUND":
             raise
-        train_os_dts(spark, folder, out=out)
-        manifest = load_json(spark, os.path.join(base, "manifest"))
+    curves, missing = curves_by_saved_model(rows, saved)
+    save_json(spark, {"missing_features": missing}, os.path.join(base, "scoring"))
+    records = curve_jobs.write_curves(curves, os.path.join(base, "curves"))
+    kind = rows.schema["patient_identifier"].dataType
+    return scoring.explode_curves(records.withColumn("patient_identifier", F.col("patient_id").cast(kind)), ["patient_identifier"])
+
+
+def reevaluate_os_dts(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Refit a saved survival model's recipe over 5 grouped folds and report pooled AUC;
+    the trainer's own report is left untouched."""
+    base = model_dir(spark, "os_dts", out, folder)
+    manifest = os_dts_manifest(spark, folder, out)
     rows = materialize(dts_rows(spark, folder, manifest.get("mode", "at_risk")))
     feats = list(manifest["features"])
     aligned = rows.select("*", *[F.lit(None).cast("double").alias(c) for c in feats if c not in rows.columns])
