@@ -2,7 +2,7 @@
 
 A model is a small table of terms (``(intercept)``, numeric features with centre, scale and
 fill, and ``column=value`` indicators). Its terms are model state, so they are collected
-once (with a size bound) and compiled into one column expression: scoring is a projection,
+once and compiled into one column expression: scoring is a projection,
 with no join or shuffle. Survival curves evaluate the monthly hazard model for all
 horizons in an array, accumulate survival with array functions, and explode at the end.
 """
@@ -20,7 +20,6 @@ from cohortspark.presets import HORIZON_MONTHS
 
 INTERCEPT = "(intercept)"
 INTERVAL_TERM = "interval_months"
-MAX_TERMS = 100_000
 
 
 @dataclass(frozen=True)
@@ -59,11 +58,8 @@ def load_model(model_terms: DataFrame, model_name: str) -> LinearModel:
         model_terms.where(F.col("model_name") == model_name)
         .select("term", "center", "scale", "fill", "weight")
         .distinct()
-        .limit(MAX_TERMS + 1)
         .collect()
     )
-    if len(rows) > MAX_TERMS:
-        raise ValueError(f"model {model_name} has more than {MAX_TERMS} terms")
     terms = tuple(sorted((Term(r["term"], r["center"], r["scale"], r["fill"], r["weight"]) for r in rows), key=lambda t: t.name))
     return LinearModel(model_name, terms)
 
