@@ -132,17 +132,15 @@ def rn_patient_labels(events: DataFrame, has_days: bool) -> DataFrame:
     the timed labels fall back to the ever label.
     """
     g, t = F.col("ctcae_cns_necrosis"), F.col("time_from_gk_days")
-    hit = (g >= 2).cast("int")
+    # unknown patients stand for no one and get no label
+    hit = F.when(F.col("patient_identifier").isNotNull(), (g >= 2).cast("int"))
     aggs = [F.max(hit).alias("label_rn_any")]
     for h in (180, 365):
         aggs.append(F.max(F.when(t.between(0, h), hit)).alias(f"label_rn_{h}d"))
-    per = events.where(g.isNotNull()).groupBy("patient_identifier").agg(*aggs)
+    per = events.groupBy("patient_identifier").agg(*aggs)
     if not has_days:
         per = per.withColumns({f"label_rn_{h}d": F.col("label_rn_any") for h in (180, 365)})
-    everyone = events.select("patient_identifier").distinct()
-    return everyone.join(per, "patient_identifier", "left").select(
-        "patient_identifier", *[F.col(c).cast("int").alias(c) for c in presets.RN_LABELS]
-    )
+    return per.select("patient_identifier", *presets.RN_LABELS)
 
 
 def any_known_day(events: DataFrame) -> bool:
@@ -254,9 +252,14 @@ def plans_with_nearest_visit(gkdetails: DataFrame, timeseries: DataFrame) -> tup
 
 
 def attach_patient_labels(plans: DataFrame, rn_labels: DataFrame, patients: DataFrame) -> DataFrame:
-    """Copy the patient's RN labels, OS labels and baseline score onto each plan row."""
+    """Copy the patient's RN labels, OS labels and baseline score onto each plan row.
+
+    The two small tables are joined first, so that plans take part in one join only, in which Spark
+    can split a patient with very many rows.
+    """
     os_part = patients.select("patient_identifier", *presets.OS_LABELS, "kps_pre_gk")
-    return plans.join(rn_labels, "patient_identifier", "left").join(os_part, "patient_identifier", "left")
+    of_patient = rn_labels.join(os_part, "patient_identifier", "full")
+    return plans.join(of_patient, "patient_identifier", "left")
 
 
 def wide_plans(gkdetails: DataFrame, timeseries: DataFrame) -> DataFrame:

@@ -79,55 +79,66 @@ def rollup_by_name(
 def column_profile(df: DataFrame) -> DataFrame:
     """Per column: row count, non-null count and fraction, distinct non-null values, constancy.
 
-    Non-null counts come from one wide aggregate; distinct counts from an unpivot to
-    ``(column, value)`` pairs, de-duplicated with map-side combine. Numbers are compared
-    by value, text exactly as stored.
+    Rows are unpivoted to ``(column, value)`` pairs and counted per pair, with map-side combine;
+    everything else follows from those counts. Numbers are compared by value, text exactly as stored.
     """
-    cols = df.columns
     types = {f.name: f.dataType for f in df.schema.fields}
-    counts = df.agg(F.count(F.lit(1)).alias("_n"), *[F.count(col_of(c)).alias(f"nn{i}") for i, c in enumerate(cols)])
-    pairs = F.array(
-        *[
+    pairs = []
+    for c in df.columns:
+        is_float = isinstance(types[c], (T.DoubleType, T.FloatType))
+        pairs.append(
             F.struct(
                 F.lit(c).alias("column_name"),
-                (col_of(c).cast("double") if isinstance(types[c], T.NumericType) else F.lit(None).cast("double")).alias("d"),
-                (F.lit(None).cast("string") if isinstance(types[c], T.NumericType) else col_of(c).cast("string")).alias("s"),
+                (col_of(c).cast("double") if is_float else F.lit(None).cast("double")).alias("d"),
+                (F.lit(None).cast("string") if is_float else col_of(c).cast("string")).alias("s"),
             )
-            for c in cols
-        ]
-    )
-    long = df.select(F.explode(pairs).alias("p")).select("p.*").where(F.col("d").isNotNull() | F.col("s").isNotNull())
-    distinct = long.distinct().groupBy("column_name").agg(F.count(F.lit(1)).alias("n_distinct"))
-    entries = F.array(
-        *[F.struct(F.lit(c).alias("column_name"), F.col(f"nn{i}").alias("n_non_null")) for i, c in enumerate(cols)]
+        )
+    values = df.select(F.inline(F.array(*pairs))).groupBy("column_name", "d", "s").agg(F.count(F.lit(1)).alias("n"))
+    known = F.col("d").isNotNull() | F.col("s").isNotNull()
+    found = values.groupBy("column_name").agg(
+        F.sum("n").alias("n_rows"), F.sum(F.when(known, F.col("n")).otherwise(0)).alias("n_non_null"), F.count_if(known).alias("n_distinct")
     )
-    nn = counts.select(F.col("_n").alias("n_rows"), F.explode(entries).alias("e")).select("e.column_name", "n_rows", "e.n_non_null")
-    return nn.join(distinct, "column_name", "left").select(
+    names = df.sparkSession.createDataFrame([(c,) for c in df.columns], "column_name string")
+    return names.join(found, "column_name", "left").na.fill(0).select(
         "column_name",
         "n_rows",
         "n_non_null",
         F.when(F.col("n_rows") > 0, F.col("n_non_null") / F.col("n_rows")).alias("non_null_frac"),
-        F.coalesce("n_distinct", F.lit(0)).cast("bigint").alias("n_distinct"),
-        (F.coalesce("n_distinct", F.lit(0)) == 1).alias("is_constant"),
+        "n_distinct",
+        (F.col("n_distinct") == 1).alias("is_constant"),
     )
 
 
+def column_fill(df: DataFrame) -> DataFrame:
+    """Per column: row count, non-null count and constancy, by one aggregate without a shuffle of values."""
+    found = [
+        F.struct(
+            F.lit(c).alias("column_name"),
+            F.count(F.lit(1)).alias("n_rows"),
+            F.count(col_of(c)).alias("n_non_null"),
+            F.coalesce(F.min(col_of(c)) == F.max(col_of(c)), F.lit(False)).alias("is_constant"),
+        )
+        for c in df.columns
+    ]
+    return df.agg(F.array(*found).alias("found")).select(F.inline("found"))
+
+
 def prune_reasons(profile: DataFrame, types: dict[str, str], rule: str, min_nonnull_frac: float = 0.05) -> DataFrame:
     """First hygiene reason per column under ``rule`` (``dts`` or ``extended``); kept columns
     give no row. ``types`` maps column name to its Spark simple type name."""
-    nn, frac, nd = F.col("n_non_null"), F.col("non_null_frac"), F.col("n_distinct")
+    nn, constant = F.col("n_non_null"), F.col("is_constant")
     is_double = F.col("column_name").isin([c for c, t in types.items() if t == "double"])
     if rule == "dts":
         reason = (
             F.when(nn == 0, "all_missing")
             .when(nn < F.lit(min_nonnull_frac) * F.col("n_rows"), "high_missing")
-            .when(is_double & (nd == 1), "low_variance_num")
+            .when(is_double & constant, "low_variance_num")
         )
     elif rule == "extended":
         reason = (
             F.when(nn == 0, "all_missing")
             .when((F.col("n_rows") - nn) >= F.lit(0.995) * F.col("n_rows"), "high_missing")
-            .when(nd < 2, "low_variance_num")
+            .when(constant, "low_variance_num")
         )
     elif rule == "all_missing":
         reason = F.when(nn == 0, "all_missing")
@@ -143,7 +154,7 @@ def dropped_columns(df: DataFrame, rule: str, candidates: Sequence[str] | None =
     cols = list(candidates) if candidates is not None else df.columns
     if not cols:
         return {}
-    prof = column_profile(df.select([col_of(c) for c in cols]))
+    prof = column_fill(df.select([col_of(c) for c in cols]))
     types = {f.name: f.dataType.simpleString() for f in df.schema.fields}
     return {r["column_name"]: r["reason"] for r in prune_reasons(prof, types, rule, min_nonnull_frac).collect()}
 

@@ -45,7 +45,7 @@ def prune_columns_report(spark: SparkSession, folder: str) -> DataFrame:
     """Plan columns the survival (dts) and extended hygiene rules drop, with the reason."""
     plans = etl.wide_plan_rows(spark, folder)
     cands = [c for c in plans.columns if c not in ("patient_identifier", "gk_id")]
-    prof = features.column_profile(plans.select(*cands))
+    prof = features.column_fill(plans.select(*cands))
     types = {f.name: f.dataType.simpleString() for f in plans.schema.fields}
     return features.prune_reasons(prof, types, "dts").unionByName(features.prune_reasons(prof, types, "extended"))
 
@@ -73,31 +73,24 @@ def leaky_column_report(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def label_class_counts(plans: DataFrame, labels=presets.RN_LABELS) -> DataFrame:
-    """Positive/negative counts per label, by row and by patient (patient label = max)."""
-    parts = []
-    per_patient = plans.where(F.col("patient_identifier").isNotNull()).groupBy("patient_identifier").agg(
-        *[F.max(c).alias(c) for c in labels]
+    """Positive/negative counts per label, by row and by patient (patient label = max); one pass."""
+    known = F.col("patient_identifier").isNotNull()
+    per_patient = plans.groupBy("patient_identifier").agg(
+        *[F.max(c).alias(c) for c in labels],
+        *[F.count_if(F.col(c) == 1).alias(f"pos_{c}") for c in labels],
+        *[F.count_if(F.col(c) == 0).alias(f"neg_{c}") for c in labels],
     )
-    pat = per_patient.groupBy(F.lit(0).alias("_k")).agg(
-        *[F.count_if(F.col(c) == 1).alias(f"pp_{c}") for c in labels],
-        *[F.count_if(F.col(c) == 0).alias(f"pn_{c}") for c in labels],
-    )
-    rows = plans.groupBy(F.lit(0).alias("_k")).agg(
-        *[F.count_if(F.col(c) == 1).alias(f"rp_{c}") for c in labels],
-        *[F.count_if(F.col(c) == 0).alias(f"rn_{c}") for c in labels],
-    )
-    both = rows.join(pat, "_k", "inner")
-    for c in labels:
-        parts.append(
-            F.struct(
-                F.lit(c).alias("label"),
-                F.col(f"rp_{c}").alias("n_pos_rows"),
-                F.col(f"rn_{c}").alias("n_neg_rows"),
-                F.col(f"pp_{c}").alias("n_pos_patients"),
-                F.col(f"pn_{c}").alias("n_neg_patients"),
-            )
+    counts = [
+        F.struct(
+            F.lit(c).alias("label"),
+            F.coalesce(F.sum(f"pos_{c}"), F.lit(0)).alias("n_pos_rows"),
+            F.coalesce(F.sum(f"neg_{c}"), F.lit(0)).alias("n_neg_rows"),
+            F.count_if(known & (F.col(c) == 1)).alias("n_pos_patients"),
+            F.count_if(known & (F.col(c) == 0)).alias("n_neg_patients"),
         )
-    return both.select(F.explode(F.array(*parts)).alias("x")).select("x.*")
+        for c in labels
+    ]
+    return per_patient.agg(F.array(*counts).alias("counts")).select(F.inline("counts"))
 
 
 def class_counts(spark: SparkSession, folder: str) -> DataFrame:

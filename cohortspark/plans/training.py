@@ -171,7 +171,7 @@ def _fixed_horizon(
     label: str,
     candidates: Sequence[str],
     floor_two: bool,
-    name: str,
+    name: str | None,
     out: str | None,
     extra_manifest: dict | None = None,
     folder: str | None = None,
@@ -198,7 +198,8 @@ def _fixed_horizon(
         "features": numeric + categorical,
     }
     manifest = {"features": numeric + categorical, "numeric": numeric, "categorical": categorical, "label": label, "seed": SEED, **(extra_manifest or {})}
-    save_model(spark, name, final, manifest, report, out, folder)
+    if name:
+        save_model(spark, name, final, manifest, report, out, folder)
     return report, cv
 
 
@@ -241,10 +242,10 @@ def train_os_extended(spark: SparkSession, folder: str, label: str = "label_os_3
     return _report_frame(spark, report)
 
 
-def cv_fold_report(spark: SparkSession, folder: str, label: str = "label_os_365d", out: str | None = None) -> DataFrame:
-    """Per-fold metrics of the extended survival classifier."""
-    design, cands, dropped = extended_rows(spark, folder, label)
-    report, _ = _fixed_horizon(spark, design, label, cands, True, f"os_extended_{label}", out, {"dropped": dropped}, folder)
+def cv_fold_report(spark: SparkSession, folder: str, label: str = "label_os_365d") -> DataFrame:
+    """Per-fold metrics of the extended survival classifier; saves no model."""
+    design, cands, _ = extended_rows(spark, folder, label)
+    report, _ = _fixed_horizon(spark, design, label, cands, True, None, None)
     rows = [(m["fold"], m["n_train"], m["n_test"], m["auc"], m["aupr"], m["brier"]) for m in report["folds"]]
     return spark.createDataFrame(rows, "fold int, n_train bigint, n_test bigint, auc double, aupr double, brier double")
 

@@ -3,8 +3,9 @@
 from pyspark.sql import functions as F
 
 from cohortspark.functions.numbers import is_strict_number
-from cohortspark.operators import cohort, stats
-from cohortspark.plans import etl, features
+from cohortspark.operators import cohort, metrics, stats
+from cohortspark.operators import features as feature_rules
+from cohortspark.plans import etl, features, outcomes
 from cohortspark.plans import requests as request_jobs
 from cohortspark.streaming import requests as stream_jobs
 
@@ -49,3 +50,28 @@ def test_stream_reads_a_log_of_many_files_in_any_order(spark, odd, tmp_path):
     want = fixed.union(request_jobs.score_payload_curves(spark, odd).select("request_id", F.lit("survival"), "months", "survival"))
     assert got.count() == want.count() > 0
     assert got.exceptAll(want).count() == 0
+
+
+def test_no_scored_rows_give_one_row_of_metrics(spark):
+    row = metrics.summary_metrics(spark.createDataFrame([], "y int, p double")).collect()
+    assert [tuple(r) for r in row] == [(0, 0, None, None, None)]
+
+
+def test_label_counts_without_plans(spark):
+    plans = spark.createDataFrame([], "patient_identifier long, label_rn_180d int, label_rn_365d int, label_rn_any int")
+    assert [tuple(r)[1:] for r in features.label_class_counts(plans).collect()] == [(0, 0, 0, 0)] * 3
+
+
+def test_ids_beyond_double_precision_stay_apart(spark):
+    df = spark.createDataFrame([(2**53, None, 1.0), (2**53 + 1, None, 1.0), (None, None, None)], "a long, b string, c double")
+    got = {r.column_name: (r.n_rows, r.n_non_null, r.n_distinct, r.is_constant) for r in feature_rules.column_profile(df).collect()}
+    assert got == {"a": (3, 2, 2, False), "b": (3, 0, 0, False), "c": (3, 2, 1, True)}
+    fill = {r.column_name: (r.n_rows, r.n_non_null, r.is_constant) for r in feature_rules.column_fill(df).collect()}
+    assert fill == {c: (n, known, same) for c, (n, known, _, same) in got.items()}
+
+
+def test_patients_without_plans_keep_their_periods(spark, odd):
+    rows = outcomes.person_period_plan_rows(spark, odd)
+    patients = etl.wide_patient_rows(spark, odd)
+    plans = etl.wide_plan_rows(spark, odd).select("patient_identifier", "gk_id")
+    assert rows.count() == 8 * patients.join(plans, "patient_identifier", "left").count()
