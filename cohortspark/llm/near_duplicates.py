@@ -6,6 +6,8 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -59,18 +61,44 @@ def linked(sets: list[np.ndarray], percent: int) -> np.ndarray:
     return group
 
 
+def kept_postings(postings: pa.Table, matches: int, percent: int) -> np.ndarray:
+    """Which postings of whole cells (``cell, side, place, n_shingles, prefix, lists``) have a partner to compare with.
+
+    Partners stand in ``matches`` common lists, and their sizes allow ``percent``. They are kept in
+    the first list that both have in their ``prefix``, and in no other. A cell of two blocks pairs
+    documents of different ``side`` only; within one block the side is -1.
+    """
+    order = np.argsort(postings["cell"].to_numpy(), kind="stable")
+    cell, side, place, size, prefix = (postings[c].to_numpy()[order] for c in ("cell", "side", "place", "n_shingles", "prefix"))
+    lists = pc.list_flatten(postings["lists"]).to_numpy().reshape(len(cell), -1)[order]
+    prefix = (prefix[:, None] >> np.arange(lists.shape[1])) & 1 == 1
+    kept = np.zeros(len(cell), dtype=bool)
+    end, a, step = np.searchsorted(cell, cell, side="right"), np.arange(len(cell)), 1
+    while len(a := a[a + step < end[a]]):
+        b = a + step
+        fits = (100 + percent) * np.minimum(size[a], size[b]) >= percent * (size[a] + size[b])
+        i = a[fits & ((side[a] < 0) | (side[a] != side[b]))]
+        common = lists[i] == lists[i + step]
+        near = common.sum(axis=1) >= matches
+        i, common = i[near], common[near]
+        i = i[(common & prefix[i] & prefix[i + step]).argmax(axis=1) == place[i]]
+        kept[order[i]] = kept[order[i + step]] = True
+        step += 1
+    return kept
+
+
 def near_duplicate_groups(docs: DataFrame, words_each: int = 5, percent: int = 75, coordinates: int = 32, matches: int = 3) -> DataFrame:
     """Connected groups of documents that share ``percent`` of their shingles or more.
 
     Texts compare by words (ASCII white space between them, A-Z as a-z), as sets of runs of
     ``words_each`` words; a shorter text is one shingle, and one without words is linked to nothing.
 
-    Documents with equal sets are one from the start. Every other set is posted under each of its
-    ``coordinates`` MinHash values. A posting list is named after its first document, and a
-    document's collisions are counted by these names: those that meet a name in ``matches`` lists
-    are compared on their full sets. Sets that share three quarters have 24 of 32 lists in common on average,
-    and fewer than 9 once in fifty million pairs. A name met by many documents is compared in
-    blocks, so no task holds a whole group and no pairs are written out.
+    Documents with equal sets are one from the start. Every other set stands in one posting list for
+    each of its ``coordinates`` MinHash values, and two sets that share ``matches`` lists are compared
+    in full. Sets that share three quarters have 24 of 32 lists in common on average, and fewer than
+    9 once in fifty million pairs. Such sets also meet if each skips its ``matches - 1`` longest lists,
+    so only the others, its prefix, are merged; collisions in skipped lists are read off the sets'
+    own values. Long lists are merged in blocks, so no task holds a whole list and no pairs are written out.
 
     Returns ``doc_id, n_shingles, component_id``, where ``component_id`` is the least ``doc_id`` of
     the group. Of rows that share a ``doc_id`` the least text counts; rows without one are left out.
@@ -83,25 +111,36 @@ def near_duplicate_groups(docs: DataFrame, words_each: int = 5, percent: int = 7
         ids, texts = texts_of(part)
         rows = []
         for i, s in zip(ids.tolist(), shingle_sets(texts, words_each)):
-            values = [mixed((s * f).min(keepdims=True) ^ f)[0].astype(np.int64) for f in factors] if len(s) else []
+            values = [int(mixed((s * f).min(keepdims=True) ^ f).astype(np.uint32).view(np.int32)[0]) for f in factors] if len(s) else []
             rows.append((i, len(s), *(int(mixed(s ^ f).sum().astype(np.int64)) for f in factors[:2]), values))
         return pd.DataFrame(rows, columns=["doc_id", "n_shingles", "x", "y", "lists"])
 
-    signed = written(packed.groupBy("part").applyInPandas(sign, "doc_id long, n_shingles long, x long, y long, lists array<long>"), "signatures")
-    first = F.min(F.struct("doc_id", "lists"))
+    signed = written(packed.groupBy("part").applyInPandas(sign, "doc_id long, n_shingles long, x long, y long, lists array<int>"), "signatures")
+    first = F.min(F.struct("doc_id", "n_shingles", "lists"))
     different = written(signed.where("n_shingles > 0").groupBy("x", "y").agg(first.alias("first")).select("x", "y", "first.*"), "different-sets")
-    posted = different.select("doc_id", F.explode("lists").alias("list"))
-    names = posted.groupBy("list").agg(F.min("doc_id").alias("name"), F.count("*").alias("length")).where("length > 1")
-    # every document that is compared under a name stands in several of its lists
-    blocks = names.groupBy("name").agg(F.floor(F.sum("length") / F.lit(matches * BLOCK) + 1).cast("int").alias("blocks"))
-    names = written(names.join(blocks, "name").select("list", "name", "blocks"), "posting-lists")
-    near = posted.join(names, "list").groupBy("doc_id", "name", "blocks").count().where(F.col("count") >= matches)
-
-    def to_part(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for b in batches:
-            yield b.assign(part=part_of(b.doc_id.to_numpy(), parts))
-
-    near = near.select("doc_id", "name", "blocks").mapInPandas(to_part, "doc_id long, name long, blocks int, part int")
+    posted = different.select("doc_id", F.posexplode("lists").alias("place", "list"))
+    lengths = written(posted.groupBy("place", "list").agg(F.count("*").alias("length")).where("length > 1"), "posting-lists")
+    shared = posted.join(lengths, ["place", "list"]).groupBy("doc_id").agg(F.sort_array(F.collect_list(F.struct("length", "place", "list"))).alias("shared"))
+    prefix = F.slice("shared", 1, F.size("shared") - (matches - 1))
+    merged = (
+        shared.where(F.size("shared") >= matches)
+        .select("doc_id", prefix.alias("met"))
+        .withColumn("prefix", F.aggregate("met", F.lit(0).cast("long"), lambda bits, m: bits.bitwiseOR(F.call_function("shiftleft", F.lit(1).cast("long"), m["place"]))))
+        .join(different.select("doc_id", "n_shingles", "lists"), "doc_id")
+        .select("doc_id", "n_shingles", "lists", "prefix", F.explode("met").alias("met"))
+        .select("*", "met.place", "met.list", F.floor(F.col("met.length") / BLOCK + 1).cast("int").alias("blocks"))
+        .withColumn("own", F.pmod(F.xxhash64("doc_id"), "blocks").cast("int"))
+        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+        .withColumn("cell", F.xxhash64("place", "list", F.least("own", "other"), F.greatest("own", "other")))
+        .withColumn("side", F.when(F.col("own") == F.col("other"), -1).otherwise(F.col("own")))
+        .select(F.pmod("cell", F.lit(parts)).alias("bucket"), "cell", "side", "place", "doc_id", "n_shingles", "prefix", "lists")
+    )
+
+    def merge(postings: pa.Table) -> pa.Table:
+        found = postings.select(["cell", "doc_id"]).filter(pa.array(kept_postings(postings, matches, percent)))
+        return found.append_column("part", pa.array(part_of(found["doc_id"].to_numpy(), parts)))
+
+    near = merged.groupBy("bucket").applyInArrow(merge, "cell long, doc_id long, part int")
 
     def deal_sets(part: pd.DataFrame, near: pd.DataFrame) -> pd.DataFrame:
         rows = []
@@ -109,10 +148,8 @@ def near_duplicate_groups(docs: DataFrame, words_each: int = 5, percent: int = 7
             ids, texts = texts_of(part)
             at = np.unique(np.searchsorted(ids, near.doc_id.to_numpy()))
             sets = dict(zip(ids[at].tolist(), shingle_sets([texts[i] for i in at], words_each)))
-            for doc, name, blocks in near[["doc_id", "name", "blocks"]].itertuples(index=False):
-                own = int(part_of(np.array([doc]) * 31 + 7, blocks)[0])
-                rows += [(name, min(own, other), max(own, other), doc, sets[doc].tobytes()) for other in range(blocks)]
-        return pd.DataFrame(rows, columns=["name", "i", "j", "doc_id", "shingles"])
+            rows = [(cell, doc, sets[doc].tobytes()) for cell, doc in zip(near.cell.tolist(), near.doc_id.tolist())]
+        return pd.DataFrame(rows, columns=["cell", "doc_id", "shingles"])
 
     def compare(group: pd.DataFrame) -> pd.DataFrame:
         ids = group.doc_id.to_numpy()
@@ -124,8 +161,8 @@ def near_duplicate_groups(docs: DataFrame, words_each: int = 5, percent: int = 7
         tied = root != np.arange(len(ids))
         return pd.DataFrame({"a": ids[tied], "b": ids[root[tied]]})
 
-    sets = packed.groupBy("part").cogroup(near.groupBy("part")).applyInPandas(deal_sets, "name long, i int, j int, doc_id long, shingles binary")
-    groups = connected_components(sets.groupBy("name", "i", "j").applyInPandas(compare, "a long, b long"))
+    sets = packed.groupBy("part").cogroup(near.groupBy("part")).applyInPandas(deal_sets, "cell long, doc_id long, shingles binary")
+    groups = connected_components(sets.groupBy("cell").applyInPandas(compare, "a long, b long"))
     named = different.select("x", "y", "doc_id").join(groups.withColumnRenamed("node", "doc_id"), "doc_id", "left")
     named = written(named.select("x", "y", F.coalesce("component", "doc_id").alias("component_id")), "groups")
     found = signed.where("n_shingles > 0").join(named, ["x", "y"]).select("doc_id", "n_shingles", "component_id")

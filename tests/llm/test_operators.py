@@ -81,6 +81,16 @@ def test_near_duplicates(spark):
     assert got == {i: (len(s), root[i]) for i, s in enumerate(sets)}
 
 
+def test_near_copies_of_widely_shared_passages(spark):
+    """Two near copies whose 200 passages each stand in an earlier document of its own."""
+    rng = random.Random(8)
+    passages = [" ".join(str(rng.randrange(10**6)) for _ in range(200)) for _ in range(200)]
+    texts = [*passages, " ".join(passages), " ".join([*passages, "end"])]
+    df = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(3)
+    got = {r.doc_id: r.component_id for r in near_duplicate_groups(df).collect()}
+    assert got == {i: min(i, 200) for i in range(202)}
+
+
 def test_mixing(spark):
     rng = random.Random(3)
     rows = [(i, "w " * rng.randint(0, 30), rng.choice(["b", "a", "c", None])) for i in range(3000)]
