@@ -17,19 +17,24 @@ from .storage import written
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 
+#: Stands for one id of its own, the next after the ranks.
+END_OF_TEXT = "<|endoftext|>"
+
+
 def encoder(path: str) -> Callable[[list[str]], list[list[int]]]:
-    """Text to ids with a vocabulary file: ranks (``.tiktoken``) or a whole tokenizer (``.json``)."""
+    """Text to ids with a vocabulary file: ranks (``.tiktoken``) or a whole tokenizer (``.json``).
+    Where a text holds ``END_OF_TEXT``, both give its one id."""
     if path.endswith(".tiktoken"):
         import tiktoken
 
         with open(path, "rb") as f:
             ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, f)}
-        one = tiktoken.Encoding("ranks", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={}).encode_ordinary
-        return lambda texts: [one(t) for t in texts]
+        own = {} if END_OF_TEXT.encode() in ranks else {END_OF_TEXT: max(ranks.values()) + 1}
+        whole = tiktoken.Encoding("ranks", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens=own)
+        return lambda texts: [whole.encode(t, allowed_special="all") for t in texts]
     from tokenizers import Tokenizer
 
     whole = Tokenizer.from_file(path)
-    whole.encode_special_tokens = True
     return lambda texts: [e.ids for e in whole.encode_batch(texts, add_special_tokens=False)]
 
 

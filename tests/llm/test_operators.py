@@ -6,6 +6,7 @@ import random
 
 import numpy as np
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from cohortspark.llm.components import connected_components
 from cohortspark.llm.impact_index import top_by_impact
@@ -102,11 +103,13 @@ def test_mixing(spark):
 
 
 def test_packing_round_trip(spark):
-    texts = ["Hello, world! " * 40, None, "", "naïve Ünïcode 漢字 \n\n  x", "<|endoftext|>", "a" * 3000]
+    texts = ["Hello, world! " * 40, None, "", "naïve Ünïcode 漢字 \n\n  x", "<|endoftext|>", "One.  <|endoftext|> two<|endoftext|>", "a" * 3000]
     folder = os.environ["TOKENIZER_DIR"]
     ranks, whole = (encoder(os.path.join(folder, f"byte_bpe_50k.{kind}")) for kind in ("tiktoken", "json"))
     ids = ranks([t or "" for t in texts])
-    assert ids == whole([t or "" for t in texts])
+    assert ids == whole([t or "" for t in texts]) and ids[4] == [50256]
+    tokenizer = Tokenizer.from_file(os.path.join(folder, "byte_bpe_50k.json"))
+    assert ids == [tokenizer.encode(t or "", add_special_tokens=False).ids for t in texts]
     df = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(3)
     rows = pack_documents(df, os.path.join(folder, "byte_bpe_50k.tiktoken"), 64).collect()
     for i, want in enumerate(ids):
