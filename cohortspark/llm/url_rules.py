@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import html as markup
 from collections.abc import Sequence
+from urllib.parse import urljoin
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -20,6 +22,19 @@ def host_and_path(url: Column) -> tuple[Column, Column]:
     return F.translate(F.regexp_extract(url, pattern, 1), UPPER, LOWER), F.regexp_extract(url, pattern, 2)
 
 
+def address(url: Column) -> Column:
+    """Host, path and query of a url in one, without its fragment."""
+    return F.concat(host_and_path(url)[0], F.regexp_extract(F.coalesce(url, F.lit("")), r"(?s)^.*?://[^/?#]*([^#]*)", 1))
+
+
+def resolved(url: str, target: str) -> str:
+    """Where a link of the page ``url`` leads; empty if it can't be read."""
+    try:
+        return urljoin(url, markup.unescape(target))
+    except ValueError:
+        return ""
+
+
 def rule_for(host: Column, path: Column, rules: Sequence[tuple[str, str]]) -> Column:
     """``rule`` and ``verdict`` of the longest rule that fits, or null.
 
@@ -35,28 +50,23 @@ def rule_for(host: Column, path: Column, rules: Sequence[tuple[str, str]]) -> Co
 
 
 def alias_links(pages: DataFrame) -> DataFrame:
-    """``a, b``: addresses (host and path) of pages and of the targets that they name as their
+    """``a, b``: addresses (host, path and query) of pages and of the targets that they name as their
     canonical address or send their readers on to."""
-    host, path = host_and_path(F.col("url"))
     html = F.col("html").cast("string")
     canonical = F.regexp_extract(html, r"""(?is)<link\b(?=[^>]*\brel\s*=\s*["']?canonical\b)[^>]*?\bhref\s*=\s*["']?([^"'\s>]+)""", 1)
     onward = F.regexp_extract(html, r"""(?is)<meta\b(?=[^>]*\bhttp-equiv\s*=\s*["']?refresh\b)[^>]*?\burl\s*=\s*["']?([^"'\s>]+)""", 1)
     told = F.lower(html)
     links = pages.select(
-        host.alias("host"),
-        F.concat(host, path).alias("a"),
+        "url",
         F.explode(
             F.array(
                 F.when(told.contains("canonical"), canonical).otherwise(F.lit("")),
                 F.when(told.contains("http-equiv"), onward).otherwise(F.lit("")),
             )
         ).alias("target"),
-    ).where("target != '' and host != ''")
-    whole = F.when(F.col("target").startswith("//"), F.concat(F.lit("http:"), "target")).when(
-        F.col("target").startswith("/"), F.concat(F.lit("http://"), "host", "target")
-    )
-    to_host, to_path = host_and_path(F.coalesce(whole, F.col("target")))
-    return links.select("a", F.concat(to_host, to_path).alias("b"), to_host.alias("to")).where("to != ''").select("a", "b")
+    ).where("target != ''")
+    links = links.where(host_and_path(F.col("url"))[0] != "").withColumn("target", F.udf(resolved, "string")("url", "target"))
+    return links.where(host_and_path(F.col("target"))[0] != "").select(address(F.col("url")).alias("a"), address(F.col("target")).alias("b"))
 
 
 def judge_urls(pages: DataFrame, rules: Sequence[tuple[str, str]]) -> DataFrame:
@@ -64,12 +74,12 @@ def judge_urls(pages: DataFrame, rules: Sequence[tuple[str, str]]) -> DataFrame:
 
     The longest fitting rule decides. Addresses that redirects and canonical links connect are one
     page under several names: where no rule fits, a page is blocked if a rule blocks one of its
-    names and none allows another, and allowed otherwise. Scheme, query and fragment are not part
-    of an address. Null urls and urls without ``://`` have no host, and no rule fits them. Rows
+    names and none allows another, and allowed otherwise. Scheme and fragment are not part of an
+    address, and rules don't look at its query. Null urls and urls without ``://`` have no host, and no rule fits them. Rows
     count one by one, also if a ``page_id`` or url is null or repeated.
     """
     groups = connected_components(alias_links(pages))
-    name, way = F.regexp_extract("node", r"(?s)^([^/]*)(.*)$", 1), F.regexp_extract("node", r"(?s)^([^/]*)(.*)$", 2)
+    name, way = (F.regexp_extract("node", r"(?s)^([^/?]*)([^?]*)", i) for i in (1, 2))
     judged = groups.withColumn("verdict", rule_for(name, way, rules)["verdict"])
     blocked = (
         judged.groupBy("component")
@@ -79,7 +89,7 @@ def judge_urls(pages: DataFrame, rules: Sequence[tuple[str, str]]) -> DataFrame:
     names = written(groups.join(blocked, "component").select(F.col("node").alias("address"), F.lit(True).alias("is_blocked")), "blocked-names")
     host, path = host_and_path(F.col("url"))
     own = pages.select(F.col("page_id").cast("long").alias("page_id"), "url", host.alias("host"), path.alias("path"))
-    own = own.withColumn("found", rule_for(F.col("host"), F.col("path"), rules)).withColumn("address", F.concat("host", "path"))
+    own = own.withColumn("found", rule_for(F.col("host"), F.col("path"), rules)).withColumn("address", address(F.col("url")))
     by_name = F.when(F.col("is_blocked"), F.lit("block")).otherwise(F.lit("allow"))
     return own.join(names, "address", "left").select(
         "page_id", "url", "host", "path", F.col("found.rule").alias("rule"), F.coalesce("found.verdict", by_name).alias("verdict")

@@ -149,6 +149,22 @@ def test_blocks_reach_aliases(spark):
     assert verdicts[4][:3] == ("x.bad.net", "/es/1", "net/es/") and verdicts[5][:3] == ("", "", None)
 
 
+def test_queries_and_relative_links_name_pages(spark):
+    link = '<link rel="canonical" href="%s">'
+    rows = [
+        (1, "http://a.org/view?id=1&p=2", link % "http://bad.net/es/1"),
+        (2, "http://a.org/view?id=2", None),
+        (3, "http://a.org/view?id=3#top", link % "?id=1&amp;p=2"),
+        (4, "http://b.org/c/d", link % "e?x"),
+        (5, "http://b.org/c/e?x", link % "http://bad.net/es/2?y"),
+        (6, "http://b.org/c/e", None),
+        (7, "http://b.org/f/g", link % "../c/d"),
+        (8, "http://b.org/h", link % "http://[bad"),
+    ]
+    got = judge_urls(spark.createDataFrame(rows, "page_id long, url string, html string"), [("net/es/", "block")])
+    assert {r.page_id for r in got.collect() if r.verdict == "block"} == {1, 3, 4, 5, 7}
+
+
 def test_page_text(spark):
     """Invented pages: one with an article, two that share their notices."""
     page = "<html><head><title>T</title></head><body><nav>Menu</nav><div class='ad'>Buy</div><article><h1>A &amp; B</h1><p>One<b> two\n</b><br>three<p>Four<div class=comments>No</div></article><footer>F</footer>"
