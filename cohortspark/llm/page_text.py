@@ -7,7 +7,7 @@ import os
 import re
 from bisect import bisect_left
 from collections.abc import Iterator
-from itertools import chain
+from itertools import chain, groupby
 
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -111,9 +111,9 @@ def main_text(lines: list[tuple[str, bool]], other: list[tuple[str, bool]]) -> s
 def extract_pages(pages: DataFrame) -> DataFrame:
     """``page_id, url, text`` of every page: its main text, blocks joined by line feeds.
 
-    Pages are sorted by host and path over all partitions. Each is compared with the one before or
-    after it on its host, whichever url has more in common with its own (the first and last of a
-    partition have one side only). A longest common subsequence aligns their lines, and shared
+    Pages are sorted by host and path over all partitions. Each is compared with the nearest one before
+    or after it on its host that is not a copy of it, whichever url has more in common with its own (the
+    first and last of a partition have one side only). A longest common subsequence aligns their lines, and shared
     lines go. Null pages have an empty text. Rows count one by one, also if a url is null or repeated.
     """
     host, path = host_and_path(F.col("url"))
@@ -126,17 +126,26 @@ def extract_pages(pages: DataFrame) -> DataFrame:
             for page, url, host, path, text in b[["page_id", "url", "host", "path", "html"]].itertuples(index=False):
                 yield page, url, host, path, lines_of(text)
 
+    def runs(batches: Iterator[pd.DataFrame]) -> Iterator[tuple]:
+        """Neighbouring copies in one: their host, their lines, and each one's id, url and path."""
+        for (host, lines), copies in groupby(parsed(batches), key=lambda page: (page[2], page[4])):
+            yield host, lines, [(page, url, path) for page, url, _, path, _ in copies]
+
     def extract(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        before, page, out = None, None, []
-        for after in chain(parsed(batches), [None]):
-            if page:
-                near = [x for x in (before, after) if x and x[2] == page[2]]
-                other = max(near, key=lambda x: len(os.path.commonprefix([x[3], page[3]])), default=None)
-                out.append((page[0], page[1], main_text(page[4], other[4] if other else [])))
-            before, page = page, after
-            if len(out) == 500:
-                yield pd.DataFrame(out, columns=["page_id", "url", "text"])
-                out = []
+        before, run, out = None, None, []
+        for after in chain(runs(batches), [None]):
+            if run:
+                near = [(x[1], x[2][end][2]) for x, end in ((before, -1), (after, 0)) if x and x[0] == run[0]]
+                texts: dict[int | None, str] = {}
+                for page, url, path in run[2]:
+                    side = max(range(len(near)), key=lambda i: len(os.path.commonprefix([near[i][1], path])), default=None)
+                    if side not in texts:
+                        texts[side] = main_text(run[1], near[side][0] if near else [])
+                    out.append((page, url, texts[side]))
+                    if len(out) == 500:
+                        yield pd.DataFrame(out, columns=["page_id", "url", "text"])
+                        out = []
+            before, run = run, after
         yield pd.DataFrame(out, columns=["page_id", "url", "text"])
 
     return rows.mapInPandas(extract, "page_id long, url string, text string")

@@ -176,3 +176,6 @@ def test_page_text(spark):
     got = {r.page_id: r.text for r in extract_pages(df).collect()}
     assert got[3] == "" and got[4] == "A & B\nOne two three\nFour" and set(got) == {1, 2, 3, 4}
     assert extract_pages(df.where(F.lit(False))).count() == 0
+    # the same path keeps copies in one partition
+    copies = spark.createDataFrame([(1, "http://c/", plain[0]), (1, "http://c/", plain[0])], df.schema)
+    assert {r.text for r in extract_pages(copies).collect()} == {"Same\nOwn 0\nLast"}
