@@ -12,11 +12,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .byte_repeats import remove_repeated_bytes
+from .collocations import mine_collocations
+from .hard_negatives import mine_hard_negatives
 from .impact_index import top_by_impact
 from .mixing import mix_sources
 from .near_duplicates import near_duplicate_groups
 from .packing import pack_documents
 from .page_text import extract_pages
+from .quality_rules import judge_quality
 from .toxicity import fit_toxicity, score_toxicity
 from .url_rules import judge_urls
 from .vantage_trees import nearest_by_trees
@@ -93,3 +96,20 @@ def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
 def page_texts(spark: SparkSession, folder: str) -> DataFrame:
     """The main text of each page and its length."""
     return extract_pages(table(spark, folder, "pages")).withColumn("n_chars", F.length("text").cast("long"))
+
+
+def hard_negatives(spark: SparkSession, folder: str) -> DataFrame:
+    """Hard negatives for every fiftieth embedding; every seventh embedding takes the label after its own."""
+    vectors = table(spark, folder, "embeddings")
+    moved = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
+    return mine_hard_negatives(vectors.withColumn("label", moved), vectors.where("vec_id % 50 = 0"))
+
+
+def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Which documents are well written, by rules and by a comparison with those that are labelled so."""
+    return judge_quality(table(spark, folder, "documents"), table(spark, folder, "labels"))
+
+
+def collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """The 2000 phrases of each language whose words stand together most."""
+    return mine_collocations(table(spark, folder, "documents"))
