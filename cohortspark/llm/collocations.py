@@ -24,7 +24,7 @@ from .textbytes import WORD_BASE, mixed, word_hashes
 
 #: Lower-cases A to Z, and turns tabs into spaces and everything that ends a piece into line feeds.
 PLAIN = bytes.maketrans((string.ascii_uppercase + "\t.,;:!?\x0b\x0c\r").encode(), (string.ascii_lowercase + " " + "\n" * 9).encode())
-CHUNK = 4 << 20
+CHUNK = 16 << 20
 #: Bits of the largest filter of frequent pairs (32 MB). What it lets through by mistake is counted and found rare.
 MOST_BITS = 1 << 28
 
@@ -119,11 +119,14 @@ def grown(runs: DataFrame, size: int, by: str, parents: DataFrame, least: int) -
     shorter) is among ``parents``, if they occur ``least`` times: ``lang, phrase, size, n, prefix, suffix``."""
     starts = F.explode(F.sequence(F.lit(1), F.size("words") - (size - 1)))
     cut = {"phrase": (0, size), "prefix": (0, size - 1), "suffix": (1, size - 1)}
-    rows = runs.where(F.size("words") >= size).select("lang", "words", starts.alias("at"))
-    rows = rows.select("lang", *[joined_words(F.col("words"), F.col("at") + a, F.lit(n)).alias(name) for name, (a, n) in cut.items()])
-    rows = rows.join(parents.select("lang", F.col("phrase").alias(by)), ["lang", by], "left_semi")
-    counts = rows.groupBy("lang", "phrase").agg(F.count(F.lit(1)).alias("n"), F.first("prefix").alias("prefix"), F.first("suffix").alias("suffix"))
-    return counts.where(F.col("n") >= least).select("lang", "phrase", F.lit(size).alias("size"), "n", "prefix", "suffix")
+    part = {name: joined_words(F.col("words"), F.col("at") + a, F.lit(n)).alias(name) for name, (a, n) in cut.items()}
+    # written, a small table of parents is known to be small, and Spark sends it to the runs
+    parents = written(parents.select("lang", F.col("phrase").alias(by)), "parents")
+    rows = runs.where(F.size("words") >= size).select("lang", "words", starts.alias("at")).select("lang", "words", "at", part[by])
+    rows = rows.join(parents, ["lang", by], "left_semi").select("lang", part["phrase"])
+    counts = rows.groupBy("lang", "phrase").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") >= least)
+    ends = [F.substring_index("phrase", " ", n).alias(name) for name, n in (("prefix", size - 1), ("suffix", 1 - size))]
+    return counts.select("lang", "phrase", F.lit(size).alias("size"), "n", *ends)
 
 
 def ratio(a: Column, total: Column) -> Column:
@@ -212,7 +215,7 @@ def mine_collocations(docs: DataFrame, most: int = 2000, least: int = 30, longes
         for size in range(2, longest + 1):
             found = within(nodes[size], "score")
             if size < longest:
-                after = nodes[size + 1].select("lang", F.regexp_replace("phrase", " [^ ]+$", "").alias("phrase"), F.col("n").alias("around"))
+                after = nodes[size + 1].select("lang", F.substring_index("phrase", " ", size).alias("phrase"), F.col("n").alias("around"))
                 before = grown(runs, size + 1, "suffix", found, least).select("lang", F.col("suffix").alias("phrase"), F.col("n").alias("around"))
                 around = after.unionByName(before).groupBy("lang", "phrase").agg(F.max("around").alias("around"))
                 found = found.join(around, ["lang", "phrase"], "left")
