@@ -20,6 +20,9 @@ PRIOR = 10.0
 UNIT = 1000
 #: The most buckets (a constant of about 20 MB in the plan). Beyond it, only more words share one.
 MOST_BUCKETS = 1 << 22
+#: About how many documents the distribution of trusted text is drawn from, if more are labelled. Their ids
+#: are sent to every task, so that no text is shuffled.
+MOST_TRUSTED = 1_000_000
 SPACE = " \t\n\x0b\f\r"
 
 
@@ -36,13 +39,16 @@ def bucket(buckets: int, *words: Column) -> Column:
 def bucket_ratios(docs: DataFrame, labels: DataFrame) -> list[int]:
     """For each bucket the log of its share in trusted text over its share in all text.
 
-    All documents count; ``labels`` (``doc_id, quality``) mark trusted ones 1. Each word counts alone and
-    with its follower. Distinct words grow about as the square root of the text (Heaps' law), and so
+    All documents count; ``labels`` (``doc_id, quality``, ids once each) mark trusted ones 1. Each word counts
+    alone and with its follower. Distinct words grow about as the square root of the text (Heaps' law), and so
     does the number of buckets.
     """
     total = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 1
     buckets = min(1 << round(4 * total**0.5).bit_length(), MOST_BUCKETS)
-    words = docs.join(labels, "doc_id", "left").select((F.coalesce("quality", F.lit(0)) == 1).alias("trusted"), words_of(F.col("text")).alias("words"))
+    good = labels.where("quality = 1")
+    steps = max(1, -(-good.count() // MOST_TRUSTED))
+    good = good.where(F.pmod(F.xxhash64("doc_id"), F.lit(steps)) == 0).select("doc_id", F.lit(True).alias("trusted"))
+    words = docs.join(F.broadcast(good), "doc_id", "left").select(F.coalesce("trusted", F.lit(False)).alias("trusted"), words_of(F.col("text")).alias("words"))
     words = words.select("trusted", "words", F.posexplode_outer("words").alias("i", "word")).where("word is not null")
     both = F.array(bucket(buckets, F.col("word")), bucket(buckets, F.col("word"), F.get("words", F.col("i") + 1)))
     counts = words.select("trusted", F.explode(both).alias("bucket")).groupBy("bucket").agg(F.count(F.lit(1)).alias("raw"), F.count_if("trusted").alias("trusted"))
