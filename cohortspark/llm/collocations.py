@@ -24,32 +24,41 @@ from .textbytes import WORD_BASE, mixed, word_hashes
 
 #: Lower-cases A to Z, and turns tabs into spaces and everything that ends a piece into line feeds.
 PLAIN = bytes.maketrans((string.ascii_uppercase + "\t.,;:!?\x0b\x0c\r").encode(), (string.ascii_lowercase + " " + "\n" * 9).encode())
-CHUNK = 16 << 20
+CHUNK = 2 << 20
 #: Bits of the largest filter of frequent pairs (32 MB). What it lets through by mistake is counted and found rare.
 MOST_BITS = 1 << 28
 
 
-def chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, np.ndarray, pa.Array, np.ndarray]]:
-    """Texts of one language, cut between pieces: the language, each word's place in a list of
-    distinct words, that list, and each word's piece."""
+def cut_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, bytes]]:
+    """Texts of one language in :data:`PLAIN` letters, as many together as fit a chunk. A longer text is
+    cut between two of its pieces."""
     for batch in batches:
         for lang in batch.column("lang").unique():
-            texts = batch.column("text").filter(pc.equal(batch.column("lang"), lang))
-            data = b"\n".join(t.as_buffer().to_pybytes() for t in texts.cast(pa.large_binary())).translate(PLAIN) + b"\n"
-            start = 0
-            while start < len(data):
-                end = data.rfind(b"\n", start, start + CHUNK) + 1 or data.find(b"\n", start + CHUNK) + 1
-                letters = np.frombuffer(data, dtype=np.uint8, count=end - start, offset=start)
-                start = end
-                gap = (letters == 32) | (letters == 10)
-                edge = np.flatnonzero(np.diff(np.concatenate(([True], gap)).view(np.int8)))
-                begin, stop = edge[::2], edge[1::2]
-                if len(begin):
-                    offsets = np.concatenate(([0], np.cumsum(stop - begin)))
-                    words = pa.Array.from_buffers(pa.large_string(), len(begin), [None, pa.py_buffer(offsets), pa.py_buffer(letters[~gap])])
-                    words = words.dictionary_encode()
-                    piece = np.cumsum(letters == 10)[begin]
-                    yield lang.as_py(), words.indices.to_numpy().astype(np.int64), words.dictionary.cast(pa.string()), piece
+            texts = batch.column("text").filter(pc.equal(batch.column("lang"), lang)).cast(pa.large_binary())
+            part = np.cumsum(pc.binary_length(texts).to_numpy()) // CHUNK
+            starts = np.flatnonzero(np.diff(part, prepend=-1))
+            for start, stop in zip(starts, [*starts[1:], len(texts)]):
+                data = b"\n".join(texts[start:stop].to_pylist()).translate(PLAIN) + b"\n"
+                done = 0
+                while done < len(data):
+                    end = data.rfind(b"\n", done, done + 2 * CHUNK) + 1 or data.find(b"\n", done + 2 * CHUNK) + 1
+                    yield lang.as_py(), data[done:end]
+                    done = end
+
+
+def chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, np.ndarray, pa.Array, np.ndarray]]:
+    """Words of one language: each word's place in a list of distinct words, that list, and its piece."""
+    for lang, data in cut_texts(batches):
+        letters = np.frombuffer(data, dtype=np.uint8)
+        gap = (letters == 32) | (letters == 10)
+        edge = np.flatnonzero(np.diff(np.concatenate(([True], gap)).view(np.int8)))
+        begin, stop = edge[::2], edge[1::2]
+        if len(begin):
+            piece = np.cumsum(letters == 10, dtype=np.int32)[begin]
+            offsets = np.concatenate(([0], np.cumsum(stop - begin)))
+            words = pa.Array.from_buffers(pa.large_string(), len(begin), [None, pa.py_buffer(offsets), pa.py_buffer(letters[~gap])])
+            words = words.dictionary_encode()
+            yield lang, words.indices.to_numpy().astype(np.int64), words.dictionary.cast(pa.string()), piece
 
 
 def count_words_and_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
