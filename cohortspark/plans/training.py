@@ -19,7 +19,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from cohortspark import presets
-from cohortspark.operators import features, folds, metrics, scoring
+from cohortspark.operators import boosting, features, folds, metrics, scoring
+from cohortspark.operators.boosting import BoostedModel
 from cohortspark.operators.logistic import LogisticModel, fit_logistic, fit_logistic_sets
 from cohortspark.plans import etl, outcomes
 from cohortspark.plans import features as feature_jobs
@@ -473,92 +474,74 @@ def grouped_folds(spark: SparkSession, folder: str, n_folds: int = 5) -> DataFra
 
 
 # ---------------------------------------------------------------- boosted trees
-AGE_GRID = [30.0, 40.0, 50.0, 60.0, 70.0, 80.0, 90.0]
-KPS_GRID = [40.0, 50.0, 60.0, 70.0, 80.0, 90.0, 100.0]
-
-
-def boosted_envelope_scores(rows: DataFrame, model, keys=("patient_identifier",)) -> DataFrame:
-    """Score every row over the age x performance-score grid and take its monotone envelope."""
-    from cohortspark.operators import boosting
-
-    age_fill = model.medians.get("age") or 0.0
-    kps_fill = model.medians.get("kps_pre_gk") or 0.0
-    own_age = F.least(F.greatest(F.coalesce("age", F.lit(age_fill)), F.lit(AGE_GRID[0])), F.lit(AGE_GRID[-1]))
-    own_kps = F.least(F.greatest(F.coalesce("kps_pre_gk", F.lit(kps_fill)), F.lit(KPS_GRID[0])), F.lit(KPS_GRID[-1]))
-    grid = F.array(*[F.struct(F.lit(a).alias("ga"), F.lit(k).alias("gk")) for a in AGE_GRID for k in KPS_GRID])
-    base = rows.withColumn("_rid", F.monotonically_increasing_id())
-    base = materialize(base)
-    expanded = base.select(
-        "*", own_age.alias("own_age"), own_kps.alias("own_kps"), F.explode(grid).alias("_g")
-    ).select("*", F.col("_g.ga").alias("grid_age"), F.col("_g.gk").alias("grid_kps")).drop("_g")
-    scored = model.score(expanded, "risk", overrides={"age": F.col("grid_age"), "kps_pre_gk": F.col("grid_kps")})
-    env = boosting.monotone_envelope(scored, ["_rid"], "own_age", "own_kps", "grid_age", "grid_kps")
-    raw = model.score(base, "raw_risk")
-    return raw.join(env, "_rid", "inner").select(*keys, "age", "kps_pre_gk", "raw_risk", "lower", "upper", "monotone_risk")
+MONOTONE = {"age": 1, "kps_pre_gk": -1}
 
 
-def monotone_risk_envelope(spark: SparkSession, folder: str, label: str = "label_os_365d", n_trees: int = 200) -> DataFrame:
-    """Boosted-tree 365-day risk of every design-table row made monotone in age (rising)
-    and performance score (falling) by the grid envelope."""
-    from cohortspark.operators import boosting
-
+def boosted_rows(spark: SparkSession, folder: str, label: str) -> tuple[DataFrame, list[str], int]:
+    """The extended trainer's rows with its folds, its numeric features, and the number of folds."""
     design, cands, _ = extended_rows(spark, folder, label)
     numeric, _ = split_kinds(design, cands)
-    model = boosting.fit_boosted(design, numeric, n_trees)
-    return boosted_envelope_scores(design, model)
+    counts = class_counts(design)
+    k = folds.fold_count(min(counts.get(0, 0), counts.get(1, 0)), 5, True)
+    keyed = design.withColumn("_row", F.xxhash64(*[F.col(c) for c in design.columns]))
+    return materialize(folds.stratified_folds(keyed, "_row", "label", k, SEED)), numeric, k
 
 
-def train_os_boosted(
-    spark: SparkSession,
-    folder: str,
-    label: str = "label_os_365d",
-    tree_grid: Sequence[int] | None = None,
-    out: str | None = None,
-) -> DataFrame:
-    """Cross-validated boosted-tree survival classifier with per-fold tree-count choice.
+def boosted_folds(rows: DataFrame, features: Sequence[str], k: int, tree_grid: Sequence[int]) -> tuple[BoostedModel, DataFrame]:
+    """The model of all rows, and each held-out fold's metrics by tree count (``fold, n_trees, auc, ...``).
+    All counts are prefixes of one fit. Folds whose training side has one class are skipped."""
+    sides = {(r["fold"], r["label"]) for r in rows.select("fold", "label").distinct().collect()}
+    usable = [i for i in range(k) if {y for f, y in sides if f != i} == {0, 1}]
+    models = boosting.fit_boosted_sets(rows, features, max(tree_grid), usable, MONOTONE)
+    held_out = boosting.score_sets(rows.where(F.col("fold").isin(usable)), models, F.col("fold"), tree_grid, "risks")
+    n_trees = F.get(F.array(*[F.lit(n) for n in tree_grid]), "at")
+    long = held_out.select("fold", "label", F.posexplode("risks").alias("at", "risk")).withColumn("n_trees", n_trees)
+    return models[boosting.ALL_ROWS], materialize(metrics.summary_metrics(long, "label", "risk", ["fold", "n_trees"]))
 
-    Per fold, a model is fitted for each count in ``tree_grid`` on the other folds and the
-    count with the best held-out AUC is kept (smaller on ties); the final count is
-    ``max(200, int(median))`` and the refit on all rows uses it. Scores are reported from
-    the monotone envelope over age and performance score. Each tree is one MLlib
-    boosting iteration, so the default grid (200 to 1600 trees) is a long job.
-    """
-    from cohortspark.operators import boosting
 
-    grid = list(tree_grid or boosting.TREE_GRID)
-    design, cands, dropped = extended_rows(spark, folder, label)
-    numeric, _ = split_kinds(design, cands)
-    counts = class_counts(design)
-    k = folds.fold_count(min(counts.get(0, 0), counts.get(1, 0)), 5, True)
-    keyed = design.withColumn("_row", F.xxhash64(*[F.col(c) for c in design.columns]))
-    fold_rows = materialize(folds.stratified_folds(keyed, "_row", "label", k, SEED))
-    table = []
-    best_preds = {}
-    for i in range(k):
-        train = fold_rows.where(F.col("fold") != i)
-        test = fold_rows.where(F.col("fold") == i)
-        for n_trees in grid:
-            model = boosting.fit_boosted(train, numeric, n_trees)
-            scored = boosted_envelope_scores(test, model, keys=("patient_identifier", "_row", "label"))
-            scored = materialize(scored.select("_row", "label", F.col("monotone_risk").alias("y_pred")))
-            m = metrics.summary_metrics(scored, "label", "y_pred").first()
-            table.append((i, n_trees, m["auc"] if m else None, m["average_precision"] if m else None, m["brier"] if m else None))
-            best_preds[(i, n_trees)] = scored
-    fold_table = spark.createDataFrame(table, "fold int, n_trees int, auc double, aupr double, brier double")
-    chosen = boosting.select_rounds(fold_table).collect()
-    final_trees = chosen[0]["final_trees"] if chosen else boosting.MIN_TREES
-    per_fold = []
-    for r in chosen:
-        row = [t for t in table if t[0] == r["fold"] and t[1] == r["best_trees"]][0]
-        per_fold.append({"fold": r["fold"], "auc": row[2], "aupr": row[3], "brier": row[4], "best_trees": r["best_trees"]})
-    s = summarize(per_fold)
-    final = boosting.fit_boosted(fold_rows, numeric, final_trees)
+def train_os_boosted(
+    spark: SparkSession, folder: str, label: str = "label_os_365d", tree_grid: Sequence[int] = tuple(boosting.TREE_GRID), out: str | None = None
+) -> DataFrame:
+    """Cross-validated boosted trees whose risk never falls with age and never rises with the performance
+    score. Each fold's tree count is the one of best held-out AUC; the saved model takes their median."""
+    rows, numeric, k = boosted_rows(spark, folder, label)
+    model, by_count = boosted_folds(rows, numeric, k, tree_grid)
+    chosen = boosting.select_rounds(by_count)
+    best = chosen.join(by_count, (chosen["fold"] == by_count["fold"]) & (chosen["best_trees"] == by_count["n_trees"]))
+    per_fold = [r.asDict() for r in best.select(chosen["fold"], "best_trees", "final_trees", "auc", F.col("average_precision").alias("aupr"), "brier").orderBy("fold").collect()]
+    n_trees = per_fold[0]["final_trees"] if per_fold else boosting.MIN_TREES
+    model.trees = model.trees[:n_trees]
+    report = {"label": label, "n_samples": rows.count(), "n_features": len(numeric), "n_folds": k, **summarize(per_fold), "n_trees": n_trees, "folds": per_fold}
     base = model_dir(spark, f"os_boosted_{label}", out, folder)
-    final.model.write().overwrite().save(os.path.join(base, "gbt"))
-    save_json(spark, {"features": numeric, "medians": final.medians, "n_trees": final_trees, "monotone": {"age": 1, "kps_pre_gk": -1}, "label": label, "seed": SEED}, os.path.join(base, "manifest"))
-    report = {"label": label, "n_samples": fold_rows.count(), "n_features": len(numeric), "n_folds": k, **s, "n_trees": final_trees, "folds": per_fold}
+    save_json(spark, model.to_dict(), os.path.join(base, "model"))
+    save_json(spark, {"features": numeric, "monotone": MONOTONE, "label": label, "n_trees": n_trees, "seed": SEED}, os.path.join(base, "manifest"))
     save_json(spark, report, os.path.join(base, "report"))
-    return spark.createDataFrame(
-        [(label, report["n_samples"], len(numeric), k, s["auc_mean"], s["auc_std"], s["aupr_mean"], s["brier_mean"], final_trees)],
-        REPORT_SCHEMA + ", n_trees int",
-    )
+    columns = ["label", "n_samples", "n_features", "n_folds", "auc_mean", "auc_std", "aupr_mean", "brier_mean", "n_trees"]
+    return spark.createDataFrame([tuple(report[c] for c in columns)], REPORT_SCHEMA + ", n_trees int")
+
+
+def select_boosting_rounds(spark: SparkSession, folder: str, label: str = "label_os_365d", tree_grid: Sequence[int] = tuple(boosting.TREE_GRID)) -> DataFrame:
+    """The tree count of best held-out AUC in each fold, and the final count that follows from them."""
+    rows, numeric, k = boosted_rows(spark, folder, label)
+    return boosting.select_rounds(boosted_folds(rows, numeric, k, tree_grid)[1])
+
+
+def envelope_scores(rows: DataFrame, model: BoostedModel, steps: int = 6, keys: Sequence[str] = ("patient_identifier",)) -> DataFrame:
+    """Score every row at quantiles of age and performance score, lowest and highest included, and
+    take the monotone envelope of a model without directions. Missing values take the model's median."""
+    shares = [i / steps for i in range(steps + 1)]
+    own = {c: F.coalesce(F.col(c).cast("double"), F.lit(model.medians.get(c) or 0.0)) for c in MONOTONE}
+    ends = rows.agg(*[F.percentile(x, F.array(*map(F.lit, shares))).alias(c) for c, x in own.items()]).first()
+    grid = F.array(*[F.struct(F.lit(a).alias("grid_age"), F.lit(k).alias("grid_kps")) for a in sorted(set(ends["age"])) for k in sorted(set(ends["kps_pre_gk"]))])
+    base = materialize(model.score(rows, "raw_risk").withColumn("_rid", F.monotonically_increasing_id()))
+    expanded = base.select("*", own["age"].alias("own_age"), own["kps_pre_gk"].alias("own_kps"), F.inline(grid))
+    scored = model.score(expanded, "risk", overrides={"age": F.col("grid_age"), "kps_pre_gk": F.col("grid_kps")})
+    env = boosting.monotone_envelope(scored, ["_rid"], "own_age", "own_kps", "grid_age", "grid_kps")
+    return base.join(env, "_rid").select(*keys, "age", "kps_pre_gk", "raw_risk", "lower", "upper", "monotone_risk")
+
+
+def monotone_risk_envelope(spark: SparkSession, folder: str, label: str = "label_os_365d", n_trees: int = boosting.MIN_TREES) -> DataFrame:
+    """365-day risk of every design-table row by trees without directions, made monotone in age (rising)
+    and performance score (falling) by an envelope over a grid of both."""
+    rows, numeric, _ = boosted_rows(spark, folder, label)
+    return envelope_scores(rows, boosting.fit_boosted_sets(rows, numeric, n_trees)[boosting.ALL_ROWS])

@@ -1,4 +1,4 @@
-import pytest
+import numpy as np
 from pyspark.sql import functions as F
 
 from cohortspark.operators import boosting
@@ -16,22 +16,106 @@ def test_select_rounds_rule(spark):
     assert {r["final_trees"] for r in few.collect()} == {200}
 
 
-def test_envelope_is_monotone(spark, sf001):
-    design, cands, _ = training.extended_rows(spark, sf001, "label_os_365d")
-    numeric, _ = training.split_kinds(design, cands)
-    model = boosting.fit_boosted(design, numeric, 10)
-    one = design.limit(1)
-    ages = [25.0, 35.0, 47.5, 60.0, 72.0, 88.0, 95.0]
-    kps = [30.0, 45.0, 60.0, 75.0, 90.0, 100.0]
-    probe = one.select(
-        *[c for c in design.columns if c not in ("age", "kps_pre_gk", "patient_identifier")],
-        F.explode(F.array(*[F.struct(F.lit(a).alias("age"), F.lit(k).alias("kps_pre_gk")) for a in ages for k in kps])).alias("g"),
-    ).select("*", "g.age", "g.kps_pre_gk").drop("g").withColumn("patient_identifier", F.monotonically_increasing_id())
-    env = training.boosted_envelope_scores(probe, model).toPandas()
-    risk = {(r.age, r.kps_pre_gk): r.monotone_risk for r in env.itertuples()}
-    for k in kps:
-        seq = [risk[(a, k)] for a in ages]
-        assert all(b >= a - 1e-12 for a, b in zip(seq, seq[1:]))
-    for a in ages:
-        seq = [risk[(a, k)] for k in kps]
-        assert all(b <= x + 1e-12 for x, b in zip(seq, seq[1:]))
+def made_up_rows(spark, n=400):
+    """Invented rows: risk rises with ``a``, falls with ``b``, and depends on both sides of ``c``."""
+    rng = np.random.default_rng(1)
+    x = rng.normal(0, 1, (n, 3)).round(2)
+    y = (x[:, 0] - x[:, 1] + np.abs(x[:, 2]) + rng.normal(0, 1, n) > 0.5).astype(int)
+    rows = [(i, int(y[i]), i % 3, *[None if rng.random() < 0.05 else float(v) for v in x[i]]) for i in range(n)]
+    return spark.createDataFrame(rows, "_row long, label int, fold int, a double, b double, c double").repartition(3)
+
+
+def plain_margins(model, rows, n_trees):
+    """The same trees by recursion over the rows of each node, one candidate at a time."""
+    p, bins, label = model.params, model.bins(rows), rows["label"].to_numpy()
+    keys = rows["key"].to_numpy()
+    margin = np.full(len(rows), model.intercept)
+
+    def leaf(rows_in, g, h, low, high):
+        return min(max(-g[rows_in].sum() / (h[rows_in].sum() + p.l2), low), high)
+
+    def gain(rows_in, g, h, w):
+        return -(g[rows_in].sum() * w + (h[rows_in].sum() + p.l2) * w * w / 2)
+
+    for number in range(n_trees):
+        drawn = boosting.shuffled(keys, p.seed + number) < p.row_share
+        features = np.flatnonzero(boosting.drawn_features(bins.shape[1], number, p))
+        chance = 1 / (1 + np.exp(-margin))
+        g, h = ((np.rint(v * 2**20) / 2**20) * drawn for v in (chance - label, chance * (1 - chance)))
+        value = np.zeros(len(rows))
+
+        def split(inside, depth, low, high):
+            w = leaf(inside, g, h, low, high)
+            best = (1e-9, None)
+            for f in features if depth < p.depth else []:
+                way = model.directions.get(model.features[f], 0)
+                for cut in range(p.bins - 1):
+                    left, right = inside & (bins[:, f] <= cut), inside & (bins[:, f] > cut)
+                    if min(h[left].sum(), h[right].sum()) >= p.min_child_weight:
+                        wl, wr = leaf(left, g, h, low, high), leaf(right, g, h, low, high)
+                        better = gain(left, g, h, wl) + gain(right, g, h, wr) - gain(inside, g, h, w)
+                        if (wr - wl) * way >= 0 and better > best[0]:
+                            best = (better, (left, right, way, (wl + wr) / 2))
+            if best[1] is None:
+                value[inside] = w
+                return
+            left, right, way, middle = best[1]
+            split(left, depth + 1, middle if way < 0 else low, middle if way > 0 else high)
+            split(right, depth + 1, middle if way > 0 else low, middle if way < 0 else high)
+
+        split(np.ones(len(rows), bool), 0, -np.inf, np.inf)
+        margin += p.rate * value
+    return margin
+
+
+def test_trees_equal_a_plain_version(spark, monkeypatch):
+    rows = made_up_rows(spark)
+    params = boosting.BoostParams(rate=0.3, bins=8)
+    fit = lambda **kw: boosting.fit_boosted_sets(rows, ["a", "b", "c"], 5, [0, 2], {"a": 1, "b": -1}, params, **kw)
+    models = fit()
+    for s in (boosting.ALL_ROWS, 0):
+        inside = rows.where(F.col("fold") != s).select("label", F.xxhash64("_row").alias("key"), *[F.col(c).alias(f"_f{i}") for i, c in enumerate("abc")]).toPandas()
+        margin = np.full(len(inside), models[s].intercept)
+        for tree in models[s].trees:
+            margin += params.rate * tree.value[tree.nodes(models[s].bins(inside))]
+        assert np.allclose(margin, plain_margins(models[s], inside, 5), atol=1e-9)
+    # a table too large for one task grows the same trees, one job a level
+    monkeypatch.setattr(boosting, "TREES_PER_WRITE", 2)
+    for s, other in fit(one_task=0).items():
+        assert other.to_dict() == models[s].to_dict()
+    assert boosting.BoostedModel.from_dict(models[0].to_dict()).to_dict() == models[0].to_dict()
+
+
+def test_risk_is_monotone_and_learns(spark):
+    rows = made_up_rows(spark, 1500)
+    models = boosting.fit_boosted_sets(rows, ["a", "b", "c"], 60, [0, 1, 2], {"a": 1, "b": -1})
+    steps = [x / 4 for x in range(-12, 13)]
+    probe = spark.createDataFrame([(a, b, c) for a in steps for b in steps for c in (-2.0, 0.1)], "a double, b double, c double")
+    risk = {(r.a, r.b, r.c): r.risk for r in models[-1].score(probe).collect()}
+    for (a, b, c), value in risk.items():
+        assert value <= risk.get((a + 0.25, b, c), 1) and value >= risk.get((a, b + 0.25, c), 0)
+    scored = boosting.score_sets(rows, models, F.col("fold"), [60, 5], "risks").select("label", "risks").toPandas()
+    late, early = (np.array([r[i] for r in scored["risks"]]) for i in (0, 1))
+    auc = lambda s: np.mean(s[scored["label"] == 1][:, None] > s[scored["label"] == 0])
+    assert auc(late) > 0.8 and late.std() > early.std()
+
+
+def test_boosted_trainer(spark, sf001):
+    grid = (20, 40)
+    report = training.train_os_boosted(spark, sf001, tree_grid=grid).first()
+    assert report.n_trees == 200 and report.n_folds == 5 and report.auc_mean > 0.5
+    chosen = training.select_boosting_rounds(spark, sf001, tree_grid=grid).collect()
+    assert len(chosen) == 5 and {r.best_trees for r in chosen} <= set(grid)
+    assert np.isclose(np.mean([r.best_auc for r in chosen]), report.auc_mean)
+
+
+def test_envelope_is_monotone(spark):
+    """Of the envelope of a model that knows no directions."""
+    rows = made_up_rows(spark).select("*", F.col("a").alias("age"), F.col("b").alias("kps_pre_gk"), F.col("_row").alias("patient_identifier"))
+    model = boosting.fit_boosted_sets(rows, ["age", "kps_pre_gk", "c"], 10)[boosting.ALL_ROWS]
+    probe = rows.where("c is not null").limit(1).select("c", F.inline(F.array(*[F.struct(F.lit(a / 2).alias("age"), F.lit(k / 2).alias("kps_pre_gk")) for a in range(-4, 5) for k in range(-4, 5)])))
+    env = training.envelope_scores(probe, model, keys=["c"]).collect()
+    risk = {(r.age, r.kps_pre_gk): r.monotone_risk for r in env}
+    assert len(risk) == 81
+    for (a, k), value in risk.items():
+        assert value <= risk.get((a + 0.5, k), 1) + 1e-12 and value >= risk.get((a, k + 0.5), 0) - 1e-12
