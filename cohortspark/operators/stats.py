@@ -3,7 +3,7 @@ medians, modes, means and population standard deviations.
 
 Exact medians scale without holding a column in one task: an approximate quantile
 sketch brackets the middle ranks, then only the distinct values inside the bracket are
-counted and ranked. The bracket holds about ``4 n / accuracy`` ranks per group.
+counted. The bracket holds about ``6 n / accuracy`` ranks per group.
 """
 
 from __future__ import annotations
@@ -16,8 +16,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cohortspark.functions.names import col_of
+from cohortspark.session import materialize
 
 SKETCH_ACCURACY = 100_000
+# Groups whose brackets are sent to every task.
+FEW_GROUPS = 10_000
 
 
 def to_long(df: DataFrame, columns: Sequence[str], group_by: Sequence[str] = (), value_type: str = "double") -> DataFrame:
@@ -50,36 +53,33 @@ def exact_medians(
     values for an even count; groups without a value are absent.
 
     Returns ``(group..., column_name, n, median)``, plus ``mean`` and ``var_pop`` of the
-    non-null values when ``moments`` (computed in the same pass as the sketch).
+    non-null values when ``moments`` (computed in the same pass as the sketch). All columns
+    are aggregated side by side in two passes, and only counts are shuffled.
     """
-    keys = [*group_by, "column_name"]
-    long = to_long(df, columns, group_by)
+    names = [f"_v{i}" for i in range(len(columns))]
+    number = [col_of(c).cast("double") for c in columns]
+    wide = df.select(*group_by, *[F.when(~F.isnan(x), x).alias(name) for x, name in zip(number, names)])
     margin = 3.0 / accuracy
-    extra = [F.avg("v").alias("mean"), F.var_pop("v").alias("var_pop")] if moments else []
-    stats = long.groupBy(*keys).agg(
-        F.count("v").alias("n"),
-        F.percentile_approx("v", F.array(F.lit(max(0.0, 0.5 - margin)), F.lit(min(1.0, 0.5 + margin))), accuracy).alias("br"),
-        *extra,
-    )
-    lo, hi = F.col("br")[0], F.col("br")[1]
-    side = F.when(F.col("v") < lo, 0).when(F.col("v") > hi, 2).otherwise(1)
-    carry = ["mean", "var_pop"] if moments else []
-    marked = join_groups(long, stats, keys).select(
-        *keys, "n", *carry, side.alias("side"), F.when(side == 1, F.col("v")).alias("bv")
-    )
-    counted = marked.groupBy(*keys, "n", *carry, "side", "bv").agg(F.count(F.lit(1)).alias("c"))
-    w = Window.partitionBy(*keys).orderBy("side", "bv").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    ranked = counted.withColumn("upto", F.sum("c").over(w)).withColumn("start", F.col("upto") - F.col("c"))
-    k1 = F.floor((F.col("n") - 1) / 2)
-    k2 = F.ceil((F.col("n") - 1) / 2)
-    inside = F.col("side") == 1
-    hit1 = inside & (F.col("start") <= k1) & (k1 < F.col("upto"))
-    hit2 = inside & (F.col("start") <= k2) & (k2 < F.col("upto"))
-    return ranked.groupBy(*keys).agg(
-        F.first("n").alias("n"),
-        ((F.max(F.when(hit1, F.col("bv"))) + F.max(F.when(hit2, F.col("bv")))) / 2).alias("median"),
-        *[F.first(c).alias(c) for c in carry],
-    )
+    shares = F.array(F.lit(max(0.0, 0.5 - margin)), F.lit(min(1.0, 0.5 + margin)))
+    extra = (lambda v: [F.avg(v).alias("mean"), F.var_pop(v).alias("var_pop")]) if moments else (lambda v: [])
+    sketch = [F.struct(F.count(v).alias("n"), F.percentile_approx(v, shares, accuracy).alias("ends"), *extra(v)).alias(f"{v}_about") for v in names]
+    about = wide.groupBy(*group_by).agg(*sketch)
+    if group_by:
+        about = materialize(about)
+        few = about.limit(FEW_GROUPS + 1).count() <= FEW_GROUPS
+        wide = join_groups(wide, F.broadcast(about) if few else about, group_by)
+        of = {v: F.col(f"{v}_about") for v in names}
+    else:
+        known = about.first()
+        kind = {f.name: f.dataType for f in about.schema.fields}
+        constant = lambda row: F.struct(*[F.lit(x).alias(name) for name, x in row.asDict().items()])
+        of = {v: constant(known[f"{v}_about"]).cast(kind[f"{v}_about"]) for v in names}
+    # values moved to the ends of the bracket keep the middle ranks, and leave few distinct values to count
+    inside = {v: F.when(F.col(v).isNotNull(), F.least(F.greatest(F.col(v), of[v]["ends"][0]), of[v]["ends"][1])) for v in names}
+    found = [F.struct(F.lit(c).alias("column_name"), F.first(of[v]).alias("about"), F.median(inside[v]).alias("median")) for c, v in zip(columns, names)]
+    rows = wide.groupBy(*group_by).agg(F.array(*found).alias("found")).select(*group_by, F.inline("found"))
+    carried = [F.col(f"about.{c}").alias(c) for c in (["mean", "var_pop"] if moments else [])]
+    return rows.where("about.n > 0").select(*group_by, "column_name", F.col("about.n").alias("n"), "median", *carried)
 
 
 def fill_median_and_scale(df: DataFrame, columns: Sequence[str]) -> dict[str, dict]:

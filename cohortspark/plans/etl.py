@@ -11,6 +11,7 @@ import json
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from cohortspark.operators import cohort
 from cohortspark.session import output_dir
@@ -56,6 +57,16 @@ def plans_enriched(spark: SparkSession, folder: str) -> DataFrame:
     return standard_tables(spark, folder)["plans_enriched"]
 
 
+def plans_per_patient(spark: SparkSession, folder: str) -> DataFrame:
+    """One row for each patient of the standard plan rows: its labels and the number of its plans."""
+    ind, ts, gk = _sheets(spark, folder, "individual", "timeseries", "gkdetails")
+    events = cohort.build_events(ts)
+    rn = cohort.rn_patient_labels(events, cohort.any_known_day(events))
+    plans, _ = cohort.standard_plans(gk, ts)
+    sizes = plans.groupBy("patient_identifier").agg(F.count(F.lit(1)).alias("n_plans"))
+    return cohort.attach_patient_labels(sizes, rn, cohort.build_patients(ind, ts))
+
+
 def cohort_etl(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """Run the standard ETL: write events, patients and plans_enriched (overwriting), and
     return the written plan rows."""

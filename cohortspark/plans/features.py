@@ -73,12 +73,15 @@ def leaky_column_report(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def label_class_counts(plans: DataFrame, labels=presets.RN_LABELS) -> DataFrame:
-    """Positive/negative counts per label, by row and by patient (patient label = max); one pass."""
+    """Positive/negative counts per label, by row and by patient (patient label = max); one pass.
+
+    ``plans`` has a row for each plan, or one for each patient with the number of its plans as ``n_plans``.
+    """
     known = F.col("patient_identifier").isNotNull()
+    size = F.col("n_plans") if "n_plans" in plans.columns else F.lit(1)
     per_patient = plans.groupBy("patient_identifier").agg(
         *[F.max(c).alias(c) for c in labels],
-        *[F.count_if(F.col(c) == 1).alias(f"pos_{c}") for c in labels],
-        *[F.count_if(F.col(c) == 0).alias(f"neg_{c}") for c in labels],
+        *[F.sum(F.when(F.col(c) == value, size)).alias(f"{name}_{c}") for c in labels for name, value in (("pos", 1), ("neg", 0))],
     )
     counts = [
         F.struct(
@@ -94,8 +97,11 @@ def label_class_counts(plans: DataFrame, labels=presets.RN_LABELS) -> DataFrame:
 
 
 def class_counts(spark: SparkSession, folder: str) -> DataFrame:
-    """Radionecrosis label class counts over the standard plan rows."""
-    return label_class_counts(etl.plans_enriched(spark, folder))
+    """Radionecrosis label class counts over the standard plan rows.
+
+    Labels belong to patients, so plans are counted per patient first, and no patient with very many
+    plans takes part in the join."""
+    return label_class_counts(etl.plans_per_patient(spark, folder))
 
 
 def choose_label(counts: list, forced: str | None = None) -> tuple[str, bool] | None:

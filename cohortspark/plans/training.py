@@ -281,7 +281,7 @@ def rn_folds(rows: DataFrame) -> tuple[DataFrame, str, int]:
         )
         return rows.join(pf, "patient_identifier", "inner"), "grouped", k
     rc = class_counts(rows)
-    k = max(2, min(5, min(rc.get(0, 0), rc.get(1, 0))))
+    k = min(5, rc.get(0, 0), rc.get(1, 0))
     keyed = rows.withColumn("_row", F.xxhash64(*[F.col(c) for c in rows.columns]))
     per_label = per.select("patient_identifier", F.col("label").alias("patient_label"))
     return folds.stratified_folds(keyed, "_row", "label", k, SEED).join(per_label, "patient_identifier", "left"), "row", k

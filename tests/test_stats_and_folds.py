@@ -1,3 +1,4 @@
+import math
 import random
 import statistics
 
@@ -59,3 +60,14 @@ def test_grouped_folds_spread_bounded(spark):
         totals[r["fold"]] = totals.get(r["fold"], 0) + r["n_rows"]
     assert len(totals) == 5
     assert max(totals.values()) - min(totals.values()) <= max(r["n_rows"] for r in g)
+
+
+def test_medians_of_many_ties_and_odd_values(spark):
+    rng = random.Random(3)
+    rows = [(rng.choice(["a", "b", None]), rng.choice([1.0, 2.0, 2.0, None, math.nan, rng.gauss(2, 5)]), rng.choice([math.inf, -math.inf, 0.5]), None) for _ in range(2000)]
+    df = spark.createDataFrame(rows, "g string, x double, y double, z double").repartition(5)
+    known = lambda values: [v for v in values if v is not None and not math.isnan(v)]
+    want = {("x", None): statistics.median(known(r[1] for r in rows)), ("y", None): statistics.median(r[2] for r in rows)}
+    assert {(r.column_name, None): r.median for r in stats.exact_medians(df, ["x", "y", "z"], accuracy=100).collect()} == want
+    by_group = {(g, c): statistics.median(known(r[i] for r in rows if r[0] == g)) for g in ("a", "b", None) for c, i in (("x", 1), ("y", 2))}
+    assert {(r.g, r.column_name): r.median for r in stats.exact_medians(df, ["x", "y", "z"], ["g"], accuracy=100).collect()} == by_group
