@@ -9,6 +9,7 @@ statistics, coefficients and per-fold metrics reach the driver.
 from __future__ import annotations
 
 import json
+import math
 import os
 from collections.abc import Sequence
 from dataclasses import dataclass
@@ -22,6 +23,7 @@ from cohortspark import presets
 from cohortspark.operators import boosting, features, folds, metrics, scoring
 from cohortspark.operators.boosting import BoostedModel
 from cohortspark.operators.logistic import LogisticModel, fit_logistic, fit_logistic_sets
+from cohortspark.operators.newton import ALL_ROWS
 from cohortspark.plans import etl, outcomes
 from cohortspark.plans import features as feature_jobs
 from cohortspark.plans import scoring as curve_jobs
@@ -64,9 +66,6 @@ def class_counts(df: DataFrame, label: str = "label") -> dict[int, int]:
     return {int(r[0]): int(r[1]) for r in df.groupBy(F.col(label).cast("int")).count().collect() if r[0] is not None}
 
 
-ALL_ROWS = -1
-
-
 def cross_validate(
     rows: DataFrame,
     numeric: Sequence[str],
@@ -78,26 +77,21 @@ def cross_validate(
 ) -> CVResult:
     """Fit on the other folds and score each held-out fold; also fit on all rows.
 
-    Every row is expanded to the training sets it belongs to (each other fold's set and
-    the all-rows set), and all k + 1 models are fitted in shared passes. Folds whose
-    training side has a single class are skipped when ``skip_single_class``.
+    All k + 1 models are fitted in shared passes, in which every row is read once. A training side with a
+    single class has nothing to fit: its fold is skipped, or scored with that class's smoothed share
+    unless ``skip_single_class``.
     """
     spark = rows.sparkSession
-    sizes = {int(r["fold"]): int(r["count"]) for r in rows.groupBy("fold").count().collect()}
-    n = sum(sizes.values())
-    member = F.array(F.lit(ALL_ROWS), *[F.when(F.col("fold") != i, F.lit(i)) for i in range(k)])
-    expanded = rows.select("*", F.explode(F.array_compact(member)).alias("_set"))
-    counts: dict[int, dict[int, int]] = {}
-    for r in expanded.groupBy("_set", F.col("label").cast("int").alias("y")).count().collect():
-        counts.setdefault(int(r["_set"]), {})[r["y"]] = r["count"]
-    usable = [
-        s_ for s_ in sorted(counts)
-        if not skip_single_class or (counts[s_].get(0, 0) > 0 and counts[s_].get(1, 0) > 0)
-    ]
-    if not usable:
-        empty = spark.createDataFrame([], T.StructType([rows.schema[c] for c in keys]).add("label", "int").add("fold", "int").add("y_pred", "double"))
-        return CVResult(empty, [], n, k, None)
-    models = fit_logistic_sets(expanded.where(F.col("_set").isin(usable)), "_set", numeric, categorical, weighting=weighting)
+    counts = {(int(r["fold"]), r["y"]): int(r["count"]) for r in rows.groupBy("fold", F.col("label").cast("int").alias("y")).count().collect()}
+    sizes = {i: sum(n for (f, _), n in counts.items() if f == i) for i in range(k)}
+    n = sum(counts.values())
+    sides = {s: [sum(n for (f, y), n in counts.items() if f != s and y == c) for c in (0, 1)] for s in [ALL_ROWS, *range(k)]}
+    usable = [s for s, side in sides.items() if min(side) > 0]
+    models = fit_logistic_sets(rows, usable, numeric, categorical, weighting=weighting) if usable else {}
+    if not skip_single_class:
+        for s, (neg, pos) in sides.items():
+            if s not in models:
+                models[s] = LogisticModel([], [], {}, {}, {}, {}, {}, intercept=math.log((pos + 0.5) / (neg + 0.5)))
     folds_fitted = [i for i in range(k) if i in models]
     if not folds_fitted:
         empty = spark.createDataFrame([], T.StructType([rows.schema[c] for c in keys]).add("label", "int").add("fold", "int").add("y_pred", "double"))
@@ -352,7 +346,7 @@ def _dts_fit(rows: DataFrame, feats: list[str], mode: str, folds_wanted: int) ->
     groups = folds.grouped_folds(labelled, "patient_identifier", k, SEED).select("patient_identifier", "fold")
     assigned = materialize(labelled.join(groups, "patient_identifier", "inner"))
     weighting = "balanced" if mode == "cumulative" else "none"
-    cv = cross_validate(assigned, feats, [], k, ["patient_identifier", "horizon_m"], weighting, skip_single_class=True)
+    cv = cross_validate(assigned, feats, [], k, ["patient_identifier", "horizon_m"], weighting, skip_single_class=False)
     return cv.oof.select("patient_identifier", "horizon_m", F.col("label").alias("y"), "y_pred"), k, cv.final
 
 
@@ -361,14 +355,14 @@ def train_os_dts(
     folder: str,
     mode: str = "at_risk",
     min_nonnull_frac: float = 0.05,
-    n_folds: int = 5,
+    folds: int = 5,
     out: str | None = None,
 ) -> DataFrame:
     """Discrete-time survival model with patient-grouped folds; writes the out-of-fold
     table, model bundle, feature manifest and metrics, and returns the out-of-fold rows."""
     rows = materialize(dts_rows(spark, folder, mode))
     feats, dropped = dts_features(rows, min_nonnull_frac)
-    oof, k, final = _dts_fit(rows, feats, mode, n_folds)
+    oof, k, final = _dts_fit(rows, feats, mode, folds)
     base = model_dir(spark, "os_dts", out, folder)
     oof_path = write_parquet(oof, os.path.join(base, "oof"))
     oof_back = spark.read.parquet(oof_path)

@@ -115,3 +115,11 @@ def test_dts_oof_laws(spark, sf001, tmp_path):
     re = training.reevaluate_os_dts(spark, sf001, out=str(tmp_path)).first()
     assert re["n_rows"] == len(oof) and re["n_patients"] == oof["patient_identifier"].nunique()
     assert 0 <= re["pooled_auc"] <= 1
+
+
+def test_fold_with_one_class_to_learn_from_is_scored(spark):
+    """All events lie in fold 0, so its model learns from rows without any."""
+    rows = spark.createDataFrame([(i, float(i), i % 2, int(i % 4 == 0)) for i in range(40)], "id long, x double, fold int, label int")
+    result = training.cross_validate(rows, ["x"], [], 2, ["id"], skip_single_class=False)
+    assert result.oof.count() == 40 and result.oof.where("fold = 0 and y_pred < 0.05").count() == 20
+    assert training.cross_validate(rows, ["x"], [], 2, ["id"]).oof.count() == 20
