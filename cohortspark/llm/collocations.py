@@ -25,6 +25,8 @@ from .textbytes import WORD_BASE, mixed, word_hashes
 #: Lower-cases A to Z, and turns tabs into spaces and everything that ends a piece into line feeds.
 PLAIN = bytes.maketrans((string.ascii_uppercase + "\t.,;:!?\x0b\x0c\r").encode(), (string.ascii_lowercase + " " + "\n" * 9).encode())
 CHUNK = 2 << 20
+#: Parents of growing phrases that are sent to every task; more are joined with counted phrases.
+MOST_SENT = 1_000_000
 #: Bits of the largest filter of frequent pairs (32 MB). What it lets through by mistake is counted and found rare.
 MOST_BITS = 1 << 28
 
@@ -126,16 +128,20 @@ def joined_words(words: Column, start: Column, size: Column) -> Column:
 def grown(runs: DataFrame, size: int, by: str, parents: DataFrame, least: int) -> DataFrame:
     """Phrases of ``size`` words whose ``by`` (``phrase`` itself, its ``prefix`` or its ``suffix``, a word
     shorter) is among ``parents``, if they occur ``least`` times: ``lang, phrase, size, n, prefix, suffix``."""
-    starts = F.explode(F.sequence(F.lit(1), F.size("words") - (size - 1)))
-    cut = {"phrase": (0, size), "prefix": (0, size - 1), "suffix": (1, size - 1)}
-    part = {name: joined_words(F.col("words"), F.col("at") + a, F.lit(n)).alias(name) for name, (a, n) in cut.items()}
-    # written, a small table of parents is known to be small, and Spark sends it to the runs
     parents = written(parents.select("lang", F.col("phrase").alias(by)), "parents")
-    rows = runs.where(F.size("words") >= size).select("lang", "words", starts.alias("at")).select("lang", "words", "at", part[by])
-    rows = rows.join(parents, ["lang", by], "left_semi").select("lang", part["phrase"])
+    few = parents.count() <= MOST_SENT
+    starts = F.explode(F.sequence(F.lit(1), F.size("words") - (size - 1)))
+    rows = runs.where(F.size("words") >= size).select("lang", "words", starts.alias("at"))
+    rows = rows.select("lang", joined_words(F.col("words"), F.col("at"), F.lit(size)).alias("phrase"))
+    cut = {"phrase": size, "prefix": size - 1, "suffix": 1 - size}
+    ends = {name: F.substring_index("phrase", " ", n) for name, n in cut.items()}
+    if few:
+        rows = rows.withColumn(by, ends[by]).join(F.broadcast(parents), ["lang", by], "left_semi")
     counts = rows.groupBy("lang", "phrase").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") >= least)
-    ends = [F.substring_index("phrase", " ", n).alias(name) for name, n in (("prefix", size - 1), ("suffix", 1 - size))]
-    return counts.select("lang", "phrase", F.lit(size).alias("size"), "n", *ends)
+    if not few:
+        # counted first, a parent before very many words is no hot key
+        counts = counts.withColumn(by, ends[by]).join(parents, ["lang", by], "left_semi")
+    return counts.select("lang", "phrase", F.lit(size).alias("size"), "n", ends["prefix"].alias("prefix"), ends["suffix"].alias("suffix"))
 
 
 def ratio(a: Column, total: Column) -> Column:

@@ -40,7 +40,7 @@ def collocations(rows, most, least):
     return sorted(out)
 
 
-def test_collocations(spark):
+def test_collocations(spark, monkeypatch):
     rng = random.Random(5)
     vocabulary = ["the", "of", "New", "york", "city", "hall", "a", "état", "x-ray", "Ünder"]
     phrases = ["new York city hall", "state of the art", "a a a a", "x-ray of", "city\thall  a", "of the état"]
@@ -50,9 +50,11 @@ def test_collocations(spark):
         rows.append((rng.choice(["en", "en", "fr", None]), " ".join(parts)))
     rows += [("en", None), ("de", ""), ("es", "once only"), ("en", "red tape " * 400), ("en", " \t" * 5000)] + rows[:40]
     df = spark.createDataFrame([(*r, 1) for r in rows], "lang string, text string, n int").repartition(5)
-    for most, least in ((2000, 5), (8, 5), (3, 30)):
+    for most, least in ((2000, 5), (3, 30)):
         assert sorted(tuple(r) for r in mine_collocations(df, most, least).collect()) == collocations(rows, most, least)
     assert mine_collocations(df.limit(0)).count() == 0
+    monkeypatch.setattr("cohortspark.llm.collocations.MOST_SENT", 1)
+    assert sorted(tuple(r) for r in mine_collocations(df, 8, 5).collect()) == collocations(rows, 8, 5)
 
 
 def hard_negatives(rows, scale=256):
