@@ -24,7 +24,7 @@ from .textbytes import WORD_BASE, mixed, word_hashes
 
 #: Lower-cases A to Z, and turns tabs into spaces and everything that ends a piece into line feeds.
 PLAIN = bytes.maketrans((string.ascii_uppercase + "\t.,;:!?\x0b\x0c\r").encode(), (string.ascii_lowercase + " " + "\n" * 9).encode())
-CHUNK = 2 << 20
+CHUNK, ROWS = 1 << 20, 1024
 #: Parents of growing phrases that are sent to every task; more are joined with counted phrases.
 MOST_SENT = 1_000_000
 #: Bits of the largest filter of frequent pairs (32 MB). What it lets through by mistake is counted and found rare.
@@ -34,7 +34,7 @@ MOST_BITS = 1 << 28
 def cut_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, bytes]]:
     """Texts of one language in :data:`PLAIN` letters, as many together as fit a chunk. A longer text is
     cut between two of its pieces."""
-    for batch in batches:
+    for batch in (part.slice(n, ROWS) for part in batches for n in range(0, part.num_rows, ROWS)):
         for lang in batch.column("lang").unique():
             texts = batch.column("text").filter(pc.equal(batch.column("lang"), lang)).cast(pa.large_binary())
             part = np.cumsum(pc.binary_length(texts).to_numpy()) // CHUNK
