@@ -21,11 +21,11 @@ def plan_rollup(spark: SparkSession, folder: str) -> DataFrame:
     return features.rollup_listed(etl.wide_plan_rows(spark, folder))
 
 
-def design_table(patients: DataFrame, rollup: DataFrame, label: str) -> DataFrame:
-    """Patients with a known ``label`` and their covariates, left-joined to the roll-up."""
+def design_table(patients: DataFrame, rollup: DataFrame, label: str, unlabelled: bool = False) -> DataFrame:
+    """Patients with a known ``label`` (or all, if ``unlabelled``) and their covariates, left-joined to the roll-up."""
     if label not in presets.OS_LABELS:
         raise ValueError(f"label must be one of {presets.OS_LABELS}")
-    base = patients.where(F.col(label).isNotNull()).select(
+    base = patients.where(F.col(label).isNotNull() | F.lit(unlabelled)).select(
         "patient_identifier", F.col(label).cast("int").alias("label"), *DESIGN_BASE
     )
     return base.join(rollup, "patient_identifier", "left")

@@ -15,7 +15,7 @@ from cohortspark.operators.labels import dead_by, histology_group
 from cohortspark.plans import etl
 from cohortspark.presets import HORIZON_MONTHS
 from cohortspark.session import materialize, output_dir
-from cohortspark.sources.tables import read_model_terms
+from cohortspark.sources.tables import read_model_terms, write_json
 
 CURVE_MODEL = "os_dts"
 
@@ -88,6 +88,23 @@ def score_curves_existing(spark: SparkSession, folder: str) -> DataFrame:
     return scoring.explode_curves(curves_wide(spark, folder), ["patient_identifier"])
 
 
+def score_curves_without_plans(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Survival curve of every stored patient by the deployed model, where no plan or visit sheet exists.
+
+    Terms made from plans take their fill. A model with a term that lacks its centre or scale gives
+    null curves. Also writes the terms that no patient has a value for, as ``terms_without_values``.
+    """
+    model = scoring.load_model(read_model_terms(spark, folder), CURVE_MODEL)
+    rows = materialize(model_rows(etl.wide_patient_rows(spark, folder), model))
+    medians = materialize(medians_frame(spark, rows, model_feature_terms(model)))
+    write_json(medians.where("median is null").select("term"), os.path.join(output_dir(spark, out, folder), "terms_without_values"))
+    curves = scoring.curve_arrays(rows, model, {r["term"]: r["median"] for r in medians.collect()})
+    if any(t.center is None or t.scale is None for t in model.features):
+        nothing = F.transform("hazard", lambda _: F.lit(None).cast("double"))
+        curves = curves.withColumns({"hazard": nothing, "survival": nothing})
+    return scoring.explode_curves(curves, ["patient_identifier"])
+
+
 def write_curves(curves: DataFrame, path: str) -> DataFrame:
     """Write one JSON record of parallel month-ordered arrays per patient and return the records."""
     rec = curves.select(

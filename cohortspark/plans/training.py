@@ -409,6 +409,18 @@ def curves_by_saved_model(rows: DataFrame, saved: LogisticModel) -> tuple[DataFr
     return curves.select("patient_identifier", "hazard", "survival"), missing
 
 
+def saved_model_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """A row for each stored patient, with the roll-up of its plan rows if there is a plan sheet."""
+    rows = etl.wide_patient_rows(spark, folder)
+    try:
+        plans = features.rollup_by_name(etl.wide_plan_rows(spark, folder), is_sum=features.sums_by_part_of_name)
+        return rows.join(plans, "patient_identifier", "left")
+    except AnalysisException as e:
+        if e.getCondition() != "PATH_NOT_FOUND":
+            raise
+    return rows
+
+
 def score_saved_os_dts(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """Survival curve of every stored patient by the model that :func:`train_os_dts` saved.
 
@@ -418,13 +430,7 @@ def score_saved_os_dts(spark: SparkSession, folder: str, out: str | None = None)
     os_dts_manifest(spark, folder, out)
     base = model_dir(spark, "os_dts", out, folder)
     saved = LogisticModel(**load_json(spark, os.path.join(base, "model")))
-    rows = etl.wide_patient_rows(spark, folder)
-    try:
-        plans = features.rollup_by_name(etl.wide_plan_rows(spark, folder), is_sum=features.sums_by_part_of_name)
-        rows = rows.join(plans, "patient_identifier", "left")
-    except AnalysisException as e:
-        if e.getCondition() != "PATH_NOT_FOUND":
-            raise
+    rows = saved_model_rows(spark, folder)
     curves, missing = curves_by_saved_model(rows, saved)
     save_json(spark, {"missing_features": missing}, os.path.join(base, "scoring"))
     records = curve_jobs.write_curves(curves, os.path.join(base, "curves"))
@@ -471,14 +477,20 @@ def grouped_folds(spark: SparkSession, folder: str, n_folds: int = 5) -> DataFra
 MONOTONE = {"age": 1, "kps_pre_gk": -1}
 
 
+def with_row_folds(design: DataFrame) -> tuple[DataFrame, int]:
+    """The extended trainer's folds over its rows, and their number."""
+    counts = class_counts(design)
+    k = folds.fold_count(min(counts.get(0, 0), counts.get(1, 0)), 5, True)
+    keyed = design.withColumn("_row", F.xxhash64(*[F.col(c) for c in design.columns]))
+    return materialize(folds.stratified_folds(keyed, "_row", "label", k, SEED)), k
+
+
 def boosted_rows(spark: SparkSession, folder: str, label: str) -> tuple[DataFrame, list[str], int]:
     """The extended trainer's rows with its folds, its numeric features, and the number of folds."""
     design, cands, _ = extended_rows(spark, folder, label)
     numeric, _ = split_kinds(design, cands)
-    counts = class_counts(design)
-    k = folds.fold_count(min(counts.get(0, 0), counts.get(1, 0)), 5, True)
-    keyed = design.withColumn("_row", F.xxhash64(*[F.col(c) for c in design.columns]))
-    return materialize(folds.stratified_folds(keyed, "_row", "label", k, SEED)), numeric, k
+    rows, k = with_row_folds(design)
+    return rows, numeric, k
 
 
 def boosted_folds(rows: DataFrame, features: Sequence[str], k: int, tree_grid: Sequence[int]) -> tuple[BoostedModel, DataFrame]:
