@@ -23,7 +23,8 @@ END_OF_TEXT = "<|endoftext|>"
 
 def encoder(path: str) -> Callable[[list[str]], list[list[int]]]:
     """Text to ids with a vocabulary file: ranks (``.tiktoken``) or a whole tokenizer (``.json``).
-    Where a text holds ``END_OF_TEXT``, both give its one id."""
+    Where a text holds ``END_OF_TEXT``, both give its one id. Runs of about a million white spaces are
+    too long for the ranks' pattern; such texts take the tokenizer file of the same name beside it."""
     if path.endswith(".tiktoken"):
         import tiktoken
 
@@ -31,7 +32,17 @@ def encoder(path: str) -> Callable[[list[str]], list[list[int]]]:
             ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, f)}
         own = {} if END_OF_TEXT.encode() in ranks else {END_OF_TEXT: max(ranks.values()) + 1}
         whole = tiktoken.Encoding("ranks", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens=own)
-        return lambda texts: [whole.encode(t, allowed_special="all") for t in texts]
+        others: list[Callable] = []
+
+        def to_ids(text: str) -> list[int]:
+            try:
+                return whole.encode(text, allowed_special="all")
+            except ValueError:
+                if not others:
+                    others.append(encoder(path.removesuffix("tiktoken") + "json"))
+                return others[0]([text])[0]
+
+        return lambda texts: [to_ids(t) for t in texts]
     from tokenizers import Tokenizer
 
     whole = Tokenizer.from_file(path)

@@ -38,6 +38,18 @@ def test_vector_search(spark):
     assert nearest_by_trees(df.limit(0), asked.limit(0)).count() == 0
 
 
+def test_large_components_take_part(spark):
+    rows = [(0, [1.0, 2.0]), (1, [5e6, 1.0]), (2, [2.0, 0.5]), (3, [1e15, 0.0]), (4, [3e30, 1.0]), (5, [2e30, 1.0]), (6, [-1e9, 3.0])]
+    df = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    got = {}
+    for r in top_by_impact(df, df).orderBy("query_id", "rank").collect():
+        got.setdefault(r.query_id, []).append((r.vec_id, r.score))
+    most = 2**63 - 1
+    for q, x in rows:
+        scores = [(i, sum(int(64 * a) * int(64 * b) for a, b in zip(x, y))) for i, y in rows if i != q]
+        assert got[q] == sorted(((i, max(-most, min(most, s))) for i, s in scores), key=lambda r: (-r[1], r[0]))
+
+
 def test_components(spark):
     rng = random.Random(4)
     edges = [(i, i + 1) for i in range(100, 140)] + [(7, i) for i in range(8, 40)] + [(rng.randrange(200, 300), rng.randrange(200, 300)) for _ in range(60)] + [(5, 5), (None, 3)]
@@ -119,6 +131,15 @@ def test_packing_round_trip(spark):
     assert places == list(range(len(places)))
 
 
+def test_packing_of_endless_white_space(spark):
+    folder = os.environ["TOKENIZER_DIR"]
+    text = "a" + " " * 1_000_000 + "\n" * 500_000 + "b"
+    want = Tokenizer.from_file(os.path.join(folder, "byte_bpe_50k.json")).encode(text, add_special_tokens=False).ids
+    df = spark.createDataFrame([(1, text)], "doc_id long, text string")
+    pieces = pack_documents(df, os.path.join(folder, "byte_bpe_50k.tiktoken")).orderBy("start").collect()
+    assert np.frombuffer(b"".join(bytes(r.ids) for r in pieces), "<u4").tolist() == [*want, 0]
+
+
 def test_toxicity_on_held_out_rows(spark):
     """Made-up prose; every second text has an invented insult with varying endings."""
     rng = random.Random(6)
