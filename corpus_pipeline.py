@@ -4,6 +4,9 @@
 before it kept and ``folder`` holds the corpus tables, and returns rows with the columns of
 ``documents``; the last returns pieces of sequences. :func:`run` writes each result and reads it
 back, so that a failure costs one stage at most.
+
+Every stage keeps further columns, whatever their names. Null and empty texts pass the first three
+stages, and each row counts by itself, also if its id is null or repeated.
 """
 
 from __future__ import annotations
@@ -21,33 +24,51 @@ from cohortspark.llm.toxicity import fit_toxicity, score_toxicity
 from cohortspark.llm.word_repeats import remove_repeated_words
 
 
+def with_own_ids(docs: DataFrame) -> DataFrame:
+    """``doc_id, text, source`` of every row, and the whole of it as ``row``.
+
+    Where ids are null or repeat, the rows are numbered in the order of their ids and texts instead, so
+    that each counts by itself.
+    """
+    rows = docs.select("doc_id", "text", "source", F.struct(*[docs[c] for c in docs.columns]).alias("row"))
+    if docs.groupBy("doc_id").count().where("count > 1 or doc_id is null").isEmpty():
+        return rows
+    parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    ordered = rows.repartitionByRange(parts, "doc_id", F.xxhash64("text")).sortWithinPartitions("doc_id", "text")
+    return written(ordered.withColumn("doc_id", F.monotonically_increasing_id()), "numbered-documents")
+
+
 def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents that score under 0.7, by a model of the labelled ones."""
     model = fit_toxicity(docs, spark.read.parquet(f"{folder}/labels.parquet"))
-    return score_toxicity(docs, model, docs.columns).where("score < 0.7").drop("score")
+    rows = docs.select("text", F.struct(*[docs[c] for c in docs.columns]).alias("row"))
+    return score_toxicity(rows, model, ["row"]).where("score < 0.7").select("row.*")
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """One document of each group of near-duplicates: the one with the least id."""
-    groups = near_duplicate_groups(docs)
-    dropped = written(groups.where("doc_id != component_id").select("doc_id"), "dropped-documents")
-    return docs.join(dropped, "doc_id", "left_anti").select(docs.columns)
+    rows = with_own_ids(docs)
+    dropped = written(near_duplicate_groups(rows).where("doc_id != component_id").select("doc_id"), "dropped-documents")
+    return rows.join(dropped, "doc_id", "left_anti").select("row.*")
 
 
 def drop_repeated_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents without the runs of 20 words that stand earlier; texts without any stay as they are."""
-    changed = remove_repeated_words(docs).where("n_removed > 0").select("doc_id", "kept")
+    rows = with_own_ids(docs)
+    changed = remove_repeated_words(rows).where("n_removed > 0").select("doc_id", "kept")
     text = F.coalesce("kept", "text")
-    return docs.join(changed, "doc_id", "left").withColumns({"text": text, "n_chars": F.length(text).cast("long")}).select(docs.columns)
+    row = F.col("row").withField("text", text).withField("n_chars", F.length(text).cast("long"))
+    return rows.join(changed, "doc_id", "left").select(row.alias("row")).select("row.*").select(docs.columns)
 
 
 def mix(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents as often as the mix takes them, in its order; those without words are not taken."""
-    taken = mix_sources(docs).where("taken > 0").withColumn("turn", F.explode(F.sequence(F.lit(0), (F.col("taken") / F.col("size")).cast("int") - 1)))
-    times = taken.select(F.col("doc_id").alias("taken_id"), (F.col("finish") + F.col("turn") * F.col("source_size") / F.col("target")).alias("finish"))
+    rows = with_own_ids(docs)
+    taken = mix_sources(rows).where("taken > 0").withColumn("turn", F.explode(F.sequence(F.lit(0), (F.col("taken") / F.col("size")).cast("int") - 1)))
+    times = taken.select("doc_id", (F.col("finish") + F.col("turn") * F.col("source_size") / F.col("target")).alias("finish"))
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    mixed = docs.join(times.distinct(), F.col("doc_id").eqNullSafe(F.col("taken_id")))
-    return mixed.repartitionByRange(parts, "finish", "doc_id").sortWithinPartitions("finish", "doc_id").select(docs.columns)
+    mixed = rows.select("doc_id", "row").join(times, "doc_id").repartitionByRange(parts, "finish", "doc_id")
+    return mixed.sortWithinPartitions("finish", "doc_id").select("row.*")
 
 
 def pack(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
