@@ -2,106 +2,194 @@
 
 from __future__ import annotations
 
-import math
+from collections import Counter
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+import xxhash
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from .storage import written
+from .storage import deal, written
 
 ORDER = 6
 DISCOUNT = 0.75
-FEATURES = 3
+FEATURES = ("mean", "top", "second")
+#: Share of a letter that no text has.
+UNKNOWN = 0.001
 BROADCAST_ROWS = 5_000_000
 
 
 @dataclass
 class ToxicityModel:
-    """``ratios``: log of toxic over ordinary probability of a letter after those before it.
-    ``centre``, ``scale`` and ``weights`` turn a text's features into a score."""
+    """``letters`` holds a row for each ``context`` of up to five letters: the log of toxic over ordinary
+    probability of the letters ``seen`` after it, and of any ``other`` one. ``centre``, ``scale`` and
+    ``weights`` turn a text's features into a score; without ``letters`` every score is 0."""
 
-    ratios: dict[str, float]
+    letters: DataFrame | None
     centre: np.ndarray
     scale: np.ndarray
     weights: np.ndarray
 
-    def scores(self, features: np.ndarray) -> np.ndarray:
-        z = np.column_stack((np.ones(len(features)), (features - self.centre) / self.scale)) @ self.weights
-        return 1 / (1 + np.exp(-np.clip(z, -500, 500)))
-
-
-def features_of(ratios: dict[str, float], texts: Iterator[str | None], seen: dict[str, float]) -> np.ndarray:
-    """For each text: its log-likelihood ratio by length, and those of its two most toxic words."""
-    rows = []
-    for text in texts:
-        values = []
-        for word in (text or "").lower().split():
-            value = seen.get(word)
-            if value is None:
-                spelt = "^" + word
-                value = sum(ratios.get(spelt[max(0, i - ORDER) : i], 0.0) for i in range(2, len(spelt) + 1)) / math.sqrt(len(word))
-                if len(seen) > 500_000:
-                    seen.clear()
-                seen[word] = value
-            values.append(value)
-        top = max(values, default=0.0)
-        second = 0.0
-        if top > 0:
-            values.remove(top)
-            second = max(values, default=0.0)
-            values.append(top)
-        rows.append((sum(values) / max(1, len(values)), top, second))
-    return np.array(rows, dtype=float).reshape(-1, FEATURES)
-
-
-def letter_ratios(grams: pd.DataFrame) -> dict[str, float]:
-    """Log ratios from counts of ``gram`` in ``toxic`` and ``ordinary`` words.
-
-    A gram is a letter with up to five before it, of the same word. Each class discounts its own
-    counts and gives what it saves to a lower order that both classes share, whose counts are
-    the numbers of different letters that a shorter gram continues.
+
+def words_of(text: str | None) -> list[bytes]:
+    """Lower-case words between ASCII white space."""
+    return (text or "").lower().encode().split()
+
+
+def key_of(word: bytes) -> bytes:
+    """The word itself, or a 128-bit digest of a long one."""
+    return word if len(word) < 40 else xxhash.xxh3_128_digest(word)
+
+
+def spelling(word: bytes) -> Iterator[tuple[str, str]]:
+    """Each letter of a word with up to five before it; ``^`` stands before the first."""
+    spelt = "^" + word.decode()
+    for i in range(1, len(spelt)):
+        yield spelt[max(0, i - ORDER + 1) : i], spelt[i]
+
+
+def letter_ratios(counts: DataFrame) -> DataFrame:
+    """``context, seen, other`` (see :class:`ToxicityModel`) from counts ``context, letter, toxic, ordinary``.
+
+    Each class discounts its own counts and gives what it saves to lower orders that both classes
+    share. These count by how many different letters a run of letters follows, as Kneser and Ney do.
+    """
+    counts = counts.withColumn("gram", F.concat("context", "letter"))
+    ends = lambda least, most: F.transform(F.sequence(F.lit(least), most), lambda n: F.right("gram", n))
+    runs = counts.select(F.explode(ends(2, F.length("gram"))).alias("run")).distinct()
+    inside = runs.groupBy(F.expr("substr(run, 2)").alias("run")).agg(F.count("*").alias("n")).withColumn("before", F.expr("left(run, length(run) - 1)"))
+    totals = inside.groupBy("before").agg(F.sum("n").alias("total"), F.count("*").alias("kinds"))
+    shared = inside.join(totals, "before").select(
+        "run", (F.greatest(F.col("n") - DISCOUNT, F.lit(0)) / F.col("total")).alias("own"), (DISCOUNT * F.col("kinds") / F.col("total")).alias("saved")
+    )
+    orders = counts.select("gram", F.explode(ends(1, F.length("gram") - 1)).alias("run")).join(shared, "run").groupBy("gram")
+    orders = orders.agg(F.array_sort(F.collect_list(F.struct(F.length("run").alias("size"), "own", "saved"))).alias("orders"))
+    base = F.aggregate("orders", F.lit(UNKNOWN), lambda below, o: o["own"] + o["saved"] * below)
+    letters = counts.join(orders.select("gram", base.alias("base")), "gram").groupBy("context")
+    classes = ("toxic", "ordinary")
+    letters = letters.agg(
+        F.collect_list(F.struct("letter", "base", *classes)).alias("letters"),
+        *[F.sum(c).alias(c) for c in classes],
+        *[F.count_if(F.col(c) > 0).alias(f"{c}_kinds") for c in classes],
+    )
+
+    def log_share(name: str, count: Column, below: Column) -> Column:
+        own = (F.greatest(count - DISCOUNT, F.lit(0)) + DISCOUNT * F.col(f"{name}_kinds") * below) / F.col(name)
+        return F.log(F.when(F.col(name) > 0, own).otherwise(below))
+
+    ratio = lambda x: log_share("toxic", x["toxic"], x["base"]) - log_share("ordinary", x["ordinary"], x["base"])
+    seen = F.map_from_entries(F.transform("letters", lambda x: F.struct(x["letter"], ratio(x))))
+    other = log_share("toxic", F.lit(0), F.lit(1.0)) - log_share("ordinary", F.lit(0), F.lit(1.0))
+    return letters.select("context", seen.alias("seen"), other.alias("other"))
+
+
+def letter_counts(rows: DataFrame) -> DataFrame:
+    """``context, letter`` and their counts in the texts of ``toxic`` and other rows: in all of them, and
+    in those that don't fit the ``curve``."""
+    names = ["toxic", "ordinary", "toxic_rest", "ordinary_rest"]
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for b in batches:
+            words: dict[tuple[int, bool], Counter] = {}
+            for text, toxic, curve in zip(*(c.to_pylist() for c in b.columns)):
+                words.setdefault((toxic, curve), Counter()).update(words_of(text))
+            found: dict[tuple[str, str], list[int]] = {}
+            for (toxic, curve), counted in words.items():
+                for word, n in counted.items():
+                    for gram in spelling(word):
+                        sums = found.setdefault(gram, [0, 0, 0, 0])
+                        sums[1 - toxic] += n
+                        sums[3 - toxic] += 0 if curve else n
+            columns = [*zip(*((*gram, *sums) for gram, sums in found.items()))] or [[]] * 6
+            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, [pa.string()] * 2 + [pa.int64()] * 4)], names=["context", "letter", *names])
+
+    schema = "context string, letter string, " + ", ".join(f"{n} long" for n in names)
+    found = rows.select("text", "toxic", "curve").mapInArrow(count, schema)
+    return written(found.groupBy("context", "letter").agg(*[F.sum(n).alias(n) for n in names]), "letter-counts")
+
+
+def word_values(words: DataFrame, letters: DataFrame) -> DataFrame:
+    """``key, value`` of different words (``key``, and ``word`` where the key is a digest): the sum of
+    their letters' log ratios over the root of their length."""
+
+    def spell(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for b in batches:
+            keys, contexts, found = [], [], []
+            for key, word in zip(*(c.to_pylist() for c in b.columns)):
+                for context, letter in spelling(word or key):
+                    keys.append(key)
+                    contexts.append(context)
+                    found.append(letter)
+                if len(keys) > 100_000:
+                    yield pa.RecordBatch.from_arrays([pa.array(keys, pa.binary()), pa.array(contexts), pa.array(found)], names=["key", "context", "letter"])
+                    keys, contexts, found = [], [], []
+            yield pa.RecordBatch.from_arrays([pa.array(keys, pa.binary()), pa.array(contexts, pa.string()), pa.array(found, pa.string())], names=["key", "context", "letter"])
+
+    spelt = words.select("key", "word").mapInArrow(spell, "key binary, context string, letter string")
+    ratio = F.coalesce(F.try_element_at("seen", "letter"), "other", F.lit(0.0))
+    return spelt.join(letters, "context", "left").groupBy("key").agg((F.sum(ratio) / F.sqrt(F.count("*"))).alias("value"))
+
+
+def text_features(docs: DataFrame, letters: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """``columns`` of every row and its text's features: the mean value of its words, and the two highest.
+
+    Texts are dealt into parts. Each part asks for the values of its different words once, so neither
+    the words of all texts nor the letter table has to fit into one task.
     """
-    levels = [pd.Series(1.0, index=pd.Index(grams.gram, dtype=object))]
-    for _ in range(ORDER - 1):
-        longer = levels[-1]
-        shorter = longer.index.str[1:]
-        levels.append(pd.Series(1.0, index=shorter[shorter != ""]).groupby(level=0).sum())
-    shared = pd.Series(dtype=float)
-    for counts in reversed(levels[1:]):
-        context = counts.index.str[:-1]
-        total = counts.groupby(context).transform("sum").to_numpy()
-        kinds = counts.groupby(context).transform("size").to_numpy()
-        below = shared.reindex(counts.index.str[1:]).fillna(0.001).to_numpy() if len(shared) else np.full(len(counts), 0.001)
-        shared = pd.Series((np.maximum(counts.to_numpy() - DISCOUNT, 0) + DISCOUNT * kinds * below) / total, index=counts.index)
-    base = shared.reindex(grams.gram.str[1:]).fillna(0.001).to_numpy()
-    context, logs = grams.gram.str[:-1], []
-    for name in ("toxic", "ordinary"):
-        total = grams[name].groupby(context).transform("sum").to_numpy()
-        kinds = (grams[name] > 0).groupby(context).transform("sum").to_numpy()
-        own = (np.maximum(grams[name].to_numpy() - DISCOUNT, 0) + DISCOUNT * kinds * base) / np.maximum(total, 1)
-        logs.append(np.log(np.where(total > 0, own, base)))
-    ratio = logs[0] - logs[1]
-    told = np.abs(ratio) > 0.05
-    return dict(zip(grams.gram[told], ratio[told].tolist()))
-
-
-def fit_toxicity(docs: DataFrame, labels: DataFrame, most_rows: int = 20_000, least_share: float = 5e-7) -> ToxicityModel:
-    """Learn from the documents that ``labels`` (``doc_id, toxic``) marks 1 or 0.
-
-    A third of them, at most about ``most_rows`` of either class and chosen by a hash of their id, fits
-    the logistic curve from a text's features to its score. All others give the letter counts. The
-    model keeps what makes up ``least_share`` of a class's letters or more, and so at most
-    ``2 / least_share`` entries, however many texts it counts. Without both classes every score is 0.
+    parts = deal(docs)[1]
+    part = F.pmod(F.xxhash64("doc_id", "text"), F.lit(parts)).cast("int").alias("part")
+    rows = docs.select(*columns, F.col("text").cast("string").alias("scored text"), part)
+
+    def different(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for b in batches:
+            found: dict[int, set[bytes]] = {}
+            for text, number in zip(*(c.to_pylist() for c in b.columns)):
+                found.setdefault(number, set()).update(words_of(text))
+            for number, words in found.items():
+                keys = [key_of(w) for w in words]
+                long = [w if len(w) >= 40 else None for w in words]
+                yield pa.RecordBatch.from_arrays([pa.array([number] * len(keys), pa.int32()), pa.array(keys, pa.binary()), pa.array(long, pa.binary())], names=["part", "key", "word"])
+
+    asked = rows.select("scored text", "part").mapInArrow(different, "part int, key binary, word binary")
+    asked = written(asked.groupBy("part", "key").agg(F.max("word").alias("word")), "words-of-parts")
+    values = word_values(asked.groupBy("key").agg(F.max("word").alias("word")), letters)
+    told = asked.select("part", "key").join(values, "key").select("part", "key", "value")
+
+    def measure(texts: pa.Table, told: pa.Table) -> pa.Table:
+        value = dict(zip(told["key"].to_pylist(), told["value"].to_pylist()))
+        out = np.zeros((len(texts), 3))
+        for i, text in enumerate(texts["scored text"]):
+            found = [value[key_of(w)] for w in words_of(text.as_py())]
+            if found:
+                top = max(found)
+                out[i] = sum(found) / len(found), max(top, 0.0), 0.0
+                if top > 0 and len(found) > 1:
+                    found.remove(top)
+                    out[i, 2] = max(0.0, max(found))
+        kept = texts.select(list(range(len(columns))))
+        for name, column in zip(FEATURES, out.T):
+            kept = kept.append_column(f"text {name}", pa.array(column))
+        return kept
+
+    schema = T.StructType([*rows.schema.fields[: len(columns)], *[T.StructField(f"text {name}", T.DoubleType()) for name in FEATURES]])
+    return rows.groupBy("part").cogroup(told.groupBy("part")).applyInArrow(measure, schema)
+
+
+def fit_toxicity(docs: DataFrame, labels: DataFrame, most_rows: int = 20_000) -> ToxicityModel:
+    """Learn from the documents that ``labels`` (``doc_id, toxic``) marks 1 or 0; an id marked both ways is toxic.
+
+    All of them give the letter counts. A third of them, at most about ``most_rows`` of either class and
+    chosen by a hash of their id, also fits the logistic curve from a text's features to its score,
+    with features by the letter counts of the others. Without both classes every score is 0.
     """
-    marked = labels.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("toxic").cast("int").alias("toxic")).where("toxic in (0, 1) and doc_id is not null").dropDuplicates(["doc_id"])
+    marked = labels.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("toxic").cast("int").alias("toxic")).where("toxic in (0, 1) and doc_id is not null")
+    marked = marked.groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
     count = {r.toxic: r["count"] for r in marked.groupBy("toxic").count().collect()}
-    nothing = ToxicityModel({}, np.zeros(FEATURES), np.ones(FEATURES), np.array([-500.0] + [0.0] * FEATURES))
+    nothing = ToxicityModel(None, np.zeros(3), np.ones(3), np.zeros(4))
     if len(count) < 2:
         return nothing
     part = {label: min(1 / 3, most_rows / n) for label, n in count.items()}
@@ -110,42 +198,15 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, most_rows: int = 20_000, le
     # ids and marks take some 30 bytes a row; beyond the limit both sides are shuffled instead
     marked = F.broadcast(marked) if sum(count.values()) <= BROADCAST_ROWS else marked
     rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text")).join(marked, "doc_id")
-    words = (
-        rows.where("not curve")
-        .select("toxic", F.explode(F.split(F.lower("text"), r"\s+")).alias("word"))
-        .where("word != ''")
-        .groupBy("word")
-        .agg(F.sum("toxic").alias("toxic"), F.sum(1 - F.col("toxic")).alias("ordinary"))
-        .withColumn("spelt", F.concat(F.lit("^"), "word"))
-    )
-    pieces = F.transform(
-        F.sequence(F.lit(2), F.length("spelt")), lambda end: F.col("spelt").substr(F.greatest(end - ORDER + 1, F.lit(1)), F.least(end, F.lit(ORDER)))
-    )
-    grams = written(
-        words.select(F.explode(pieces).alias("gram"), "toxic", "ordinary")
-        .groupBy("gram")
-        .agg(F.sum("toxic").alias("toxic"), F.sum("ordinary").alias("ordinary"))
-        .where("toxic + ordinary > 2"),
-        "letter-counts",
-    )
-    letters = grams.agg(F.sum("toxic"), F.sum("ordinary")).first()
-    grams = grams.where((F.col("toxic") >= (letters[0] or 0) * least_share) & (F.col("toxic") > 0) | (F.col("ordinary") >= (letters[1] or 0) * least_share) & (F.col("ordinary") > 0)).toPandas()
-    if not len(grams):
-        return nothing
-    ratios = letter_ratios(grams)
-
-    def measure(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        seen: dict[str, float] = {}
-        for b in batches:
-            yield pd.DataFrame(np.column_stack((b.toxic, features_of(ratios, b.text, seen))), columns=["toxic", "a", "b", "c"])
-
-    found = rows.where("curve").select("toxic", "text").mapInPandas(measure, "toxic double, a double, b double, c double").toPandas().to_numpy()
+    counts = letter_counts(rows)
+    rest = counts.select("context", "letter", F.col("toxic_rest").alias("toxic"), F.col("ordinary_rest").alias("ordinary")).where("toxic + ordinary > 0")
+    found = text_features(written(rows.where("curve"), "curve-texts"), written(letter_ratios(rest), "letters-of-the-rest"), ["toxic"]).toPandas().to_numpy(float)
     if len(np.unique(found[:, 0])) < 2:
         return nothing
     toxic, x = found[:, 0], found[:, 1:]
     centre, scale = x.mean(axis=0), x.std(axis=0) + 1e-9
     weight = np.where(toxic == 1, 1 / part[1], 1 / part[0]) / 3
-    return ToxicityModel(ratios, centre, scale, logistic(np.column_stack((np.ones(len(x)), (x - centre) / scale)), toxic, weight))
+    return ToxicityModel(written(letter_ratios(counts), "letters"), centre, scale, logistic(np.column_stack((np.ones(len(x)), (x - centre) / scale)), toxic, weight))
 
 
 def logistic(x: np.ndarray, y: np.ndarray, weight: np.ndarray, penalty: float = 0.01) -> np.ndarray:
@@ -164,15 +225,9 @@ def logistic(x: np.ndarray, y: np.ndarray, weight: np.ndarray, penalty: float =
 def score_toxicity(docs: DataFrame, model: ToxicityModel, columns: Sequence[str] = ("doc_id",)) -> DataFrame:
     """``columns`` and ``score`` of every row: 0 to 1, higher where toxic is likelier. Null texts
     score as empty ones; rows count one by one, also if their ``doc_id`` is null or repeated."""
-    shared = docs.sparkSession.sparkContext.broadcast(model)
     columns = [c for c in columns if c != "score"]
-    rows = docs.select(*columns, F.col("text").cast("string").alias("scored text"))
-
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        seen: dict[str, float] = {}
-        for b in batches:
-            texts = b.column(len(columns)).to_pylist()
-            scores = shared.value.scores(features_of(shared.value.ratios, texts, seen))
-            yield pa.RecordBatch.from_arrays([*b.columns[:-1], pa.array(scores)], names=[*columns, "score"])
-
-    return rows.mapInArrow(score, T.StructType([*rows.schema.fields[:-1], T.StructField("score", T.DoubleType())]))
+    if model.letters is None:
+        return docs.select(*columns, F.lit(0.0).alias("score"))
+    terms = zip(FEATURES, model.centre.tolist(), model.scale.tolist(), model.weights[1:].tolist())
+    z = sum(((F.col(f"text {name}") - centre) / scale * weight for name, centre, scale, weight in terms), F.lit(float(model.weights[0])))
+    return text_features(docs, model.letters, columns).select(*columns, (1 / (1 + F.exp(-z))).alias("score"))

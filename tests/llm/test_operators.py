@@ -14,7 +14,7 @@ from cohortspark.llm.mixing import mix_sources
 from cohortspark.llm.near_duplicates import near_duplicate_groups
 from cohortspark.llm.packing import encoder, pack_documents
 from cohortspark.llm.page_text import extract_pages, lines_of, main_text
-from cohortspark.llm.toxicity import fit_toxicity, score_toxicity
+from cohortspark.llm.toxicity import fit_toxicity, letter_counts, letter_ratios, score_toxicity
 from cohortspark.llm.url_rules import judge_urls
 from cohortspark.llm.vantage_trees import nearest_by_trees
 
@@ -148,10 +148,44 @@ def test_toxicity_on_held_out_rows(spark):
     df = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
     scored = score_toxicity(df.where("doc_id >= 300"), fit_toxicity(df, df.where("doc_id < 300")), ["doc_id", "toxic"]).collect()
     assert sum((r.score >= 0.7) == (r.toxic == 1) for r in scored) >= 0.98 * len(scored)
-    odd = spark.createDataFrame([(1, None), (None, "")], "doc_id long, text string")
+    odd = spark.createDataFrame([(1, None), (None, ""), (1, "x" * 300_000), (1, "\u00a0")], "doc_id long, text string")
+    assert score_toxicity(odd, fit_toxicity(df, df)).count() == 4
     assert all(r.score < 1e-9 for r in score_toxicity(odd, fit_toxicity(odd, df.limit(0))).collect())
 
 
+def test_letter_ratios_equal_a_plain_kneser_ney_model(spark):
+    rng = random.Random(7)
+    texts = [(" ".join("".join(rng.choice("abc") for _ in range(rng.randint(1, 9))) for _ in range(6)), i % 2, False) for i in range(12)]
+    counts, followed = ({}, {}), {}
+    for text, toxic, _ in texts:
+        for word in text.split():
+            for i in range(1, len(word) + 1):
+                context, letter = ("^" + word)[max(0, i - 5) : i], word[i - 1]
+                after = counts[toxic].setdefault(context, {})
+                after[letter] = after.get(letter, 0) + 1
+                for start in range(len(context)):
+                    followed.setdefault(context[start + 1 :] + letter, set()).add(context[start])
+
+    def discounted(after, letter, below):
+        total = sum(after.values())
+        return (max(after.get(letter, 0) - 0.75, 0) + 0.75 * len(after) * below) / total if total else below
+
+    def shared(run):
+        after = {r[-1]: len(before) for r, before in followed.items() if r[:-1] == run[:-1]}
+        return discounted(after, run[-1], shared(run[1:]) if len(run) > 1 else 0.001)
+
+    rows = spark.createDataFrame(texts, "text string, toxic int, curve boolean")
+    got = {r.context: r for r in letter_ratios(letter_counts(rows).select("context", "letter", "toxic", "ordinary")).collect()}
+    assert set(got) == set(counts[0]) | set(counts[1])
+    for context, row in got.items():
+        ordinary, toxic = (c.get(context, {}) for c in counts)
+        assert set(row.seen) == set(ordinary) | set(toxic)
+        for letter, ratio in row.seen.items():
+            below = shared((context + letter)[1:])
+            assert math.isclose(ratio, math.log(discounted(toxic, letter, below) / discounted(ordinary, letter, below)), abs_tol=1e-9)
+        assert math.isclose(row.other, math.log(discounted(toxic, "?", 1) / discounted(ordinary, "?", 1)), abs_tol=1e-9)
+
+
 def test_blocks_reach_aliases(spark):
     link = '<link rel="canonical" href="%s">'
     rows = [
