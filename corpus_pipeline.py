@@ -41,7 +41,7 @@ def with_own_ids(docs: DataFrame) -> DataFrame:
 def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents that score under 0.7, by a model of the labelled ones."""
     model = fit_toxicity(docs, spark.read.parquet(f"{folder}/labels.parquet"))
-    rows = docs.select("text", F.struct(*[docs[c] for c in docs.columns]).alias("row"))
+    rows = docs.select("doc_id", "text", F.struct(*[docs[c] for c in docs.columns]).alias("row"))
     return score_toxicity(rows, model, ["row"]).where("score < 0.7").select("row.*")
 
 
