@@ -21,6 +21,8 @@ FEATURES = ("mean", "top", "second")
 #: Share of a letter that no text has.
 UNKNOWN = 0.001
 BROADCAST_ROWS = 5_000_000
+#: Letter ratios of 12 bytes each that every task may hold; larger tables are joined instead.
+MOST_RATIOS = 8_000_000
 
 
 @dataclass
@@ -52,12 +54,9 @@ def spelling(word: bytes) -> Iterator[tuple[str, str]]:
         yield spelt[max(0, i - ORDER + 1) : i], spelt[i]
 
 
-def letter_ratios(counts: DataFrame) -> DataFrame:
-    """``context, seen, other`` (see :class:`ToxicityModel`) from counts ``context, letter, toxic, ordinary``.
-
-    Each class discounts its own counts and gives what it saves to lower orders that both classes
-    share. These count by how many different letters a run of letters follows, as Kneser and Ney do.
-    """
+def with_shared_orders(counts: DataFrame) -> DataFrame:
+    """Add ``base`` to rows of ``context`` and ``letter``: the letter's probability by lower orders that both
+    classes share. These count by how many different letters a run of letters follows, as Kneser and Ney do."""
     counts = counts.withColumn("gram", F.concat("context", "letter"))
     ends = lambda least, most: F.transform(F.sequence(F.lit(least), most), lambda n: F.right("gram", n))
     runs = counts.select(F.explode(ends(2, F.length("gram"))).alias("run")).distinct()
@@ -69,9 +68,16 @@ def letter_ratios(counts: DataFrame) -> DataFrame:
     orders = counts.select("gram", F.explode(ends(1, F.length("gram") - 1)).alias("run")).join(shared, "run").groupBy("gram")
     orders = orders.agg(F.array_sort(F.collect_list(F.struct(F.length("run").alias("size"), "own", "saved"))).alias("orders"))
     base = F.aggregate("orders", F.lit(UNKNOWN), lambda below, o: o["own"] + o["saved"] * below)
-    letters = counts.join(orders.select("gram", base.alias("base")), "gram").groupBy("context")
+    return counts.join(orders.select("gram", base.alias("base")), "gram").drop("gram")
+
+
+def letter_ratios(counts: DataFrame) -> DataFrame:
+    """``context, seen, other`` (see :class:`ToxicityModel`) from ``context, letter, base, toxic, ordinary``.
+
+    Each class discounts its own counts and gives what it saves to the shared lower orders.
+    """
     classes = ("toxic", "ordinary")
-    letters = letters.agg(
+    letters = counts.groupBy("context").agg(
         F.collect_list(F.struct("letter", "base", *classes)).alias("letters"),
         *[F.sum(c).alias(c) for c in classes],
         *[F.count_if(F.col(c) > 0).alias(f"{c}_kinds") for c in classes],
@@ -88,8 +94,8 @@ def letter_ratios(counts: DataFrame) -> DataFrame:
 
 
 def letter_counts(rows: DataFrame) -> DataFrame:
-    """``context, letter`` and their counts in the texts of ``toxic`` and other rows: in all of them, and
-    in those that don't fit the ``curve``."""
+    """``context, letter, base`` and their counts in the texts of ``toxic`` and other rows: in all of them,
+    and in those that don't fit the ``curve``."""
     names = ["toxic", "ordinary", "toxic_rest", "ordinary_rest"]
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -109,7 +115,8 @@ def letter_counts(rows: DataFrame) -> DataFrame:
 
     schema = "context string, letter string, " + ", ".join(f"{n} long" for n in names)
     found = rows.select("text", "toxic", "curve").mapInArrow(count, schema)
-    return written(found.groupBy("context", "letter").agg(*[F.sum(n).alias(n) for n in names]), "letter-counts")
+    counts = written(found.groupBy("context", "letter").agg(*[F.sum(n).alias(n) for n in names]), "letter-counts")
+    return written(with_shared_orders(counts), "letters-with-orders")
 
 
 def word_values(words: DataFrame, letters: DataFrame) -> DataFrame:
@@ -134,15 +141,88 @@ def word_values(words: DataFrame, letters: DataFrame) -> DataFrame:
     return spelt.join(letters, "context", "left").groupBy("key").agg((F.sum(ratio) / F.sqrt(F.count("*"))).alias("value"))
 
 
-def text_features(docs: DataFrame, letters: DataFrame, columns: Sequence[str]) -> DataFrame:
+def hashed(run: str) -> int:
+    """As Spark's ``xxhash64``, unsigned."""
+    return xxhash.xxh64_intdigest(run.encode(), seed=42)
+
+
+def small_table(letters: DataFrame, most: int) -> tuple[np.ndarray, np.ndarray] | None:
+    """Hashes of ``context`` and letter, or of ``context`` and a space for any other letter, in order, and
+    their log ratios; None if they are more than ``most``."""
+    if (letters.agg(F.sum(F.size("seen") + 1)).first()[0] or 0) > most:
+        return None
+    each = F.map_concat("seen", F.create_map(F.lit(" "), F.col("other")))
+    rows = letters.select("context", F.explode(each).alias("letter", "ratio"))
+    rows = rows.select(F.xxhash64(F.concat("context", "letter")).alias("run"), F.col("ratio").cast("float").alias("ratio")).toArrow()
+    runs = rows["run"].to_numpy().view(np.uint64)
+    order = np.argsort(runs)
+    return runs[order], rows["ratio"].to_numpy()[order]
+
+
+def values_in(table: tuple[np.ndarray, np.ndarray], words: list[bytes]) -> np.ndarray:
+    """Values of words as in :func:`word_values`, by a small table."""
+    runs, ratios = table
+
+    def look_up(asked: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        keys = np.fromiter(map(hashed, asked), dtype=np.uint64, count=len(asked))
+        at = np.minimum(np.searchsorted(runs, keys), len(runs) - 1)
+        known = runs[at] == keys
+        return np.where(known, ratios[at], 0.0), known
+
+    spelt = [list(spelling(w)) for w in words]
+    letters = [gram for word in spelt for gram in word]
+    found, known = look_up([context + letter for context, letter in letters])
+    unseen = np.flatnonzero(~known)
+    found[unseen] = look_up([letters[i][0] + " " for i in unseen])[0]
+    sizes = np.fromiter(map(len, spelt), dtype=np.int64, count=len(spelt))
+    return np.add.reduceat(found, np.cumsum(sizes) - sizes) / np.sqrt(sizes) if len(words) else np.empty(0)
+
+
+def features_of(values: list[float]) -> tuple[float, float, float]:
+    """A text's features from the values of its words."""
+    if not values:
+        return 0.0, 0.0, 0.0
+    mean, top = sum(values) / len(values), max(values)
+    values.remove(top)
+    return mean, max(top, 0.0), max(0.0, max(values, default=0.0))
+
+
+def with_features(texts: pa.Table | pa.RecordBatch, kept: int, rows: list[tuple[float, float, float]]) -> dict[str, pa.Array]:
+    """The first ``kept`` columns and the features, by name."""
+    found = np.array(rows, dtype=float).reshape(-1, 3).T
+    return {texts.schema.names[i]: texts.column(i) for i in range(kept)} | {f"text {n}": pa.array(x) for n, x in zip(FEATURES, found)}
+
+
+def text_features(docs: DataFrame, letters: DataFrame, columns: Sequence[str], most: int = MOST_RATIOS) -> DataFrame:
     """``columns`` of every row and its text's features: the mean value of its words, and the two highest.
 
-    Texts are dealt into parts. Each part asks for the values of its different words once, so neither
-    the words of all texts nor the letter table has to fit into one task.
+    Every task holds the letter table if it has no more than ``most`` ratios. Otherwise texts are dealt into
+    parts, and each part asks for the values of its different words once, so neither the words of all
+    texts nor the letter table has to fit into one task. Both ways give the same features.
     """
+    table = small_table(letters, most)
+    text = F.col("text").cast("string").alias("scored text")
+    features = [T.StructField(f"text {name}", T.DoubleType()) for name in FEATURES]
+    if table:
+        shared = docs.sparkSession.sparkContext.broadcast(table)
+        rows = docs.select(*columns, text)
+
+        def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            seen: dict[bytes, float] = {}
+            for b in batches:
+                for start in range(0, len(b), 500):
+                    some = b.slice(start, 500)
+                    texts = [words_of(t) for t in some.column(len(columns)).to_pylist()]
+                    if len(seen) > 500_000:
+                        seen.clear()
+                    new = list({w for words in texts for w in words if w not in seen})
+                    seen.update(zip(new, values_in(shared.value, new).tolist()))
+                    yield pa.RecordBatch.from_pydict(with_features(some, len(columns), [features_of([seen[w] for w in words]) for words in texts]))
+
+        return rows.mapInArrow(score, T.StructType([*rows.schema.fields[:-1], *features]))
     parts = deal(docs)[1]
     part = F.pmod(F.xxhash64("doc_id", "text"), F.lit(parts)).cast("int").alias("part")
-    rows = docs.select(*columns, F.col("text").cast("string").alias("scored text"), part)
+    rows = docs.select(*columns, text, part)
 
     def different(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in batches:
@@ -161,21 +241,10 @@ def text_features(docs: DataFrame, letters: DataFrame, columns: Sequence[str]) -
 
     def measure(texts: pa.Table, told: pa.Table) -> pa.Table:
         value = dict(zip(told["key"].to_pylist(), told["value"].to_pylist()))
-        out = np.zeros((len(texts), 3))
-        for i, text in enumerate(texts["scored text"]):
-            found = [value[key_of(w)] for w in words_of(text.as_py())]
-            if found:
-                top = max(found)
-                out[i] = sum(found) / len(found), max(top, 0.0), 0.0
-                if top > 0 and len(found) > 1:
-                    found.remove(top)
-                    out[i, 2] = max(0.0, max(found))
-        kept = texts.select(list(range(len(columns))))
-        for name, column in zip(FEATURES, out.T):
-            kept = kept.append_column(f"text {name}", pa.array(column))
-        return kept
-
-    schema = T.StructType([*rows.schema.fields[: len(columns)], *[T.StructField(f"text {name}", T.DoubleType()) for name in FEATURES]])
+        found = [features_of([value[key_of(w)] for w in words_of(text.as_py())]) for text in texts["scored text"]]
+        return pa.table(with_features(texts, len(columns), found))
+
+    schema = T.StructType([*rows.schema.fields[: len(columns)], *features])
     return rows.groupBy("part").cogroup(told.groupBy("part")).applyInArrow(measure, schema)
 
 
@@ -199,7 +268,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, most_rows: int = 20_000) ->
     marked = F.broadcast(marked) if sum(count.values()) <= BROADCAST_ROWS else marked
     rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text")).join(marked, "doc_id")
     counts = letter_counts(rows)
-    rest = counts.select("context", "letter", F.col("toxic_rest").alias("toxic"), F.col("ordinary_rest").alias("ordinary")).where("toxic + ordinary > 0")
+    rest = counts.select("context", "letter", "base", F.col("toxic_rest").alias("toxic"), F.col("ordinary_rest").alias("ordinary")).where("toxic + ordinary > 0")
     found = text_features(written(rows.where("curve"), "curve-texts"), written(letter_ratios(rest), "letters-of-the-rest"), ["toxic"]).toPandas().to_numpy(float)
     if len(np.unique(found[:, 0])) < 2:
         return nothing

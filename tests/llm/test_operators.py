@@ -14,7 +14,7 @@ from cohortspark.llm.mixing import mix_sources
 from cohortspark.llm.near_duplicates import near_duplicate_groups
 from cohortspark.llm.packing import encoder, pack_documents
 from cohortspark.llm.page_text import extract_pages, lines_of, main_text
-from cohortspark.llm.toxicity import fit_toxicity, letter_counts, letter_ratios, score_toxicity
+from cohortspark.llm.toxicity import fit_toxicity, letter_counts, letter_ratios, score_toxicity, text_features
 from cohortspark.llm.url_rules import judge_urls
 from cohortspark.llm.vantage_trees import nearest_by_trees
 
@@ -148,8 +148,11 @@ def test_toxicity_on_held_out_rows(spark):
     df = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
     scored = score_toxicity(df.where("doc_id >= 300"), fit_toxicity(df, df.where("doc_id < 300")), ["doc_id", "toxic"]).collect()
     assert sum((r.score >= 0.7) == (r.toxic == 1) for r in scored) >= 0.98 * len(scored)
-    odd = spark.createDataFrame([(1, None), (None, ""), (1, "x" * 300_000), (1, "\u00a0")], "doc_id long, text string")
-    assert score_toxicity(odd, fit_toxicity(df, df)).count() == 4
+    odd = spark.createDataFrame([(1, None), (None, ""), (1, "x" * 300_000 + " zorga"), (1, "\u00a0 é")], "doc_id long, text string")
+    # a table too large for every task gives the same features
+    model, rows = fit_toxicity(df, df), odd.union(df.select("doc_id", "text"))
+    whole, dealt = (sorted(map(str, text_features(rows, model.letters, ["doc_id"], most).select("doc_id", *[F.round(f"text {n}", 3) + 0.0 for n in ("mean", "top", "second")]).collect())) for most in (10**6, 1))
+    assert whole == dealt and len(whole) == 604
     assert all(r.score < 1e-9 for r in score_toxicity(odd, fit_toxicity(odd, df.limit(0))).collect())
 
 
@@ -175,7 +178,7 @@ def test_letter_ratios_equal_a_plain_kneser_ney_model(spark):
         return discounted(after, run[-1], shared(run[1:]) if len(run) > 1 else 0.001)
 
     rows = spark.createDataFrame(texts, "text string, toxic int, curve boolean")
-    got = {r.context: r for r in letter_ratios(letter_counts(rows).select("context", "letter", "toxic", "ordinary")).collect()}
+    got = {r.context: r for r in letter_ratios(letter_counts(rows)).collect()}
     assert set(got) == set(counts[0]) | set(counts[1])
     for context, row in got.items():
         ordinary, toxic = (c.get(context, {}) for c in counts)
