@@ -56,19 +56,22 @@ def spelling(word: bytes) -> Iterator[tuple[str, str]]:
 
 def with_shared_orders(counts: DataFrame) -> DataFrame:
     """Add ``base`` to rows of ``context`` and ``letter``: the letter's probability by lower orders that both
-    classes share. These count by how many different letters a run of letters follows, as Kneser and Ney do."""
+    classes share. These count by how many different letters a run of letters follows, as Kneser and Ney do.
+
+    All tables here grow with the vocabulary. Packed they may look small enough to broadcast, which would
+    unpack them in the driver, so the joins ask for a merge."""
     counts = counts.withColumn("gram", F.concat("context", "letter"))
     ends = lambda least, most: F.transform(F.sequence(F.lit(least), most), lambda n: F.right("gram", n))
     runs = counts.select(F.explode(ends(2, F.length("gram"))).alias("run")).distinct()
     inside = runs.groupBy(F.expr("substr(run, 2)").alias("run")).agg(F.count("*").alias("n")).withColumn("before", F.expr("left(run, length(run) - 1)"))
     totals = inside.groupBy("before").agg(F.sum("n").alias("total"), F.count("*").alias("kinds"))
-    shared = inside.join(totals, "before").select(
+    shared = inside.join(totals.hint("merge"), "before").select(
         "run", (F.greatest(F.col("n") - DISCOUNT, F.lit(0)) / F.col("total")).alias("own"), (DISCOUNT * F.col("kinds") / F.col("total")).alias("saved")
     )
-    orders = counts.select("gram", F.explode(ends(1, F.length("gram") - 1)).alias("run")).join(shared, "run").groupBy("gram")
+    orders = counts.select("gram", F.explode(ends(1, F.length("gram") - 1)).alias("run")).join(shared.hint("merge"), "run").groupBy("gram")
     orders = orders.agg(F.array_sort(F.collect_list(F.struct(F.length("run").alias("size"), "own", "saved"))).alias("orders"))
     base = F.aggregate("orders", F.lit(UNKNOWN), lambda below, o: o["own"] + o["saved"] * below)
-    return counts.join(orders.select("gram", base.alias("base")), "gram").drop("gram")
+    return counts.join(orders.select("gram", base.alias("base")).hint("merge"), "gram").drop("gram")
 
 
 def letter_ratios(counts: DataFrame) -> DataFrame:
@@ -138,7 +141,7 @@ def word_values(words: DataFrame, letters: DataFrame) -> DataFrame:
 
     spelt = words.select("key", "word").mapInArrow(spell, "key binary, context string, letter string")
     ratio = F.coalesce(F.try_element_at("seen", "letter"), "other", F.lit(0.0))
-    return spelt.join(letters, "context", "left").groupBy("key").agg((F.sum(ratio) / F.sqrt(F.count("*"))).alias("value"))
+    return spelt.join(letters.hint("merge"), "context", "left").groupBy("key").agg((F.sum(ratio) / F.sqrt(F.count("*"))).alias("value"))
 
 
 def hashed(run: str) -> int:
@@ -237,7 +240,7 @@ def text_features(docs: DataFrame, letters: DataFrame, columns: Sequence[str], m
     asked = rows.select("scored text", "part").mapInArrow(different, "part int, key binary, word binary")
     asked = written(asked.groupBy("part", "key").agg(F.max("word").alias("word")), "words-of-parts")
     values = word_values(asked.groupBy("key").agg(F.max("word").alias("word")), letters)
-    told = asked.select("part", "key").join(values, "key").select("part", "key", "value")
+    told = asked.select("part", "key").join(values.hint("merge"), "key").select("part", "key", "value")
 
     def measure(texts: pa.Table, told: pa.Table) -> pa.Table:
         value = dict(zip(told["key"].to_pylist(), told["value"].to_pylist()))

@@ -14,7 +14,7 @@ from cohortspark.llm.mixing import mix_sources
 from cohortspark.llm.near_duplicates import near_duplicate_groups
 from cohortspark.llm.packing import encoder, pack_documents
 from cohortspark.llm.page_text import extract_pages, lines_of, main_text
-from cohortspark.llm.toxicity import fit_toxicity, letter_counts, letter_ratios, score_toxicity, text_features
+from cohortspark.llm.toxicity import fit_toxicity, letter_counts, letter_ratios, score_toxicity, text_features, with_shared_orders
 from cohortspark.llm.url_rules import judge_urls
 from cohortspark.llm.vantage_trees import nearest_by_trees
 
@@ -237,3 +237,10 @@ def test_page_text(spark):
     # the same path keeps copies in one partition
     copies = spark.createDataFrame([(1, "http://c/", plain[0]), (1, "http://c/", plain[0])], df.schema)
     assert {r.text for r in extract_pages(copies).collect()} == {"Same\nOwn 0\nLast"}
+
+
+def test_spelling_tables_are_not_broadcast(spark, capsys):
+    counts = spark.createDataFrame([("^", "a", 1), ("^a", "b", 1), ("^", "b", 2)], "context string, letter string, n long")
+    with_shared_orders(counts).explain()
+    plan = capsys.readouterr().out
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
