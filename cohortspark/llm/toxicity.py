@@ -7,6 +7,7 @@ from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import xxhash
 from pyspark.sql import Column, DataFrame
@@ -149,6 +150,32 @@ def hashed(run: str) -> int:
     return xxhash.xxh64_intdigest(run.encode(), seed=42)
 
 
+def collected(rows: DataFrame) -> list[np.ndarray]:
+    """Two columns of numbers in the order of the first, which Spark sorts, so that the driver holds one copy."""
+    found = rows.orderBy(rows.columns[0]).toArrow()
+    return [found[name].to_numpy() for name in rows.columns]
+
+
+def with_marks(docs: DataFrame, marked: DataFrame, n_marked: int) -> DataFrame:
+    """``doc_id, text, toxic, curve`` of the documents that ``marked`` (``doc_id, toxic, curve``) holds.
+
+    Every task looks ids up in two sorted arrays of 9 bytes an id; a table that Spark broadcasts takes
+    several times that in the driver. Beyond :data:`BROADCAST_ROWS` ids both sides are shuffled instead.
+    """
+    rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text")).where("doc_id is not null")
+    if n_marked > BROADCAST_ROWS:
+        return rows.join(marked, "doc_id")
+    shared = docs.sparkSession.sparkContext.broadcast(collected(marked.select("doc_id", F.expr("cast(2 * toxic + int(curve) as byte)").alias("mark"))))
+
+    def look_up(asked: pd.Series) -> pd.Series:
+        ids, marks = shared.value
+        at = np.minimum(np.searchsorted(ids, asked), len(ids) - 1)
+        return pd.Series(np.where(ids[at] == asked, marks[at], -1))
+
+    found = rows.withColumn("mark", F.pandas_udf(look_up, "byte")("doc_id")).where("mark >= 0")
+    return found.select("doc_id", "text", F.expr("int(mark div 2)").alias("toxic"), F.expr("mark % 2 = 1").alias("curve"))
+
+
 def small_table(letters: DataFrame, most: int) -> tuple[np.ndarray, np.ndarray] | None:
     """Hashes of ``context`` and letter, or of ``context`` and a space for any other letter, in order, and
     their log ratios; None if they are more than ``most``."""
@@ -156,10 +183,8 @@ def small_table(letters: DataFrame, most: int) -> tuple[np.ndarray, np.ndarray]
         return None
     each = F.map_concat("seen", F.create_map(F.lit(" "), F.col("other")))
     rows = letters.select("context", F.explode(each).alias("letter", "ratio"))
-    rows = rows.select(F.xxhash64(F.concat("context", "letter")).alias("run"), F.col("ratio").cast("float").alias("ratio")).toArrow()
-    runs = rows["run"].to_numpy().view(np.uint64)
-    order = np.argsort(runs)
-    return runs[order], rows["ratio"].to_numpy()[order]
+    runs, ratios = collected(rows.select(F.xxhash64(F.concat("context", "letter")).alias("run"), F.col("ratio").cast("float").alias("ratio")))
+    return runs, ratios
 
 
 def values_in(table: tuple[np.ndarray, np.ndarray], words: list[bytes]) -> np.ndarray:
@@ -167,7 +192,7 @@ def values_in(table: tuple[np.ndarray, np.ndarray], words: list[bytes]) -> np.nd
     runs, ratios = table
 
     def look_up(asked: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        keys = np.fromiter(map(hashed, asked), dtype=np.uint64, count=len(asked))
+        keys = np.fromiter(map(hashed, asked), dtype=np.uint64, count=len(asked)).view(np.int64)
         at = np.minimum(np.searchsorted(runs, keys), len(runs) - 1)
         known = runs[at] == keys
         return np.where(known, ratios[at], 0.0), known
@@ -267,9 +292,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, most_rows: int = 20_000) ->
     part = {label: min(1 / 3, most_rows / n) for label, n in count.items()}
     draw = F.pmod(F.xxhash64(F.lit(7), "doc_id"), F.lit(1_000_000_007)) / 1_000_000_007
     marked = marked.withColumn("curve", draw < F.when(F.col("toxic") == 1, part[1]).otherwise(part[0]))
-    # ids and marks take some 30 bytes a row; beyond the limit both sides are shuffled instead
-    marked = F.broadcast(marked) if sum(count.values()) <= BROADCAST_ROWS else marked
-    rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text")).join(marked, "doc_id")
+    rows = with_marks(docs, marked, sum(count.values()))
     counts = letter_counts(rows)
     rest = counts.select("context", "letter", "base", F.col("toxic_rest").alias("toxic"), F.col("ordinary_rest").alias("ordinary")).where("toxic + ordinary > 0")
     found = text_features(written(rows.where("curve"), "curve-texts"), written(letter_ratios(rest), "letters-of-the-rest"), ["toxic"]).toPandas().to_numpy(float)

@@ -8,6 +8,7 @@ import numpy as np
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from cohortspark.llm import toxicity
 from cohortspark.llm.components import connected_components
 from cohortspark.llm.impact_index import top_by_impact
 from cohortspark.llm.mixing import mix_sources
@@ -244,3 +245,12 @@ def test_spelling_tables_are_not_broadcast(spark, capsys):
     with_shared_orders(counts).explain()
     plan = capsys.readouterr().out
     assert "SortMergeJoin" in plan and "Broadcast" not in plan
+
+
+def test_marks_reach_their_documents(spark, monkeypatch):
+    docs = spark.createDataFrame([(5, "a"), (None, "b"), (-3, "c"), (5, "d"), (8, None), (9, "e")], "doc_id long, text string")
+    marked = spark.createDataFrame([(8, 0, True), (5, 1, False), (-3, 1, True), (70, 0, False)], "doc_id long, toxic int, curve boolean")
+    want = {(5, "a", 1, False), (5, "d", 1, False), (-3, "c", 1, True), (8, None, 0, True)}
+    for most in (4, 3):
+        monkeypatch.setattr(toxicity, "BROADCAST_ROWS", most)
+        assert {tuple(r) for r in toxicity.with_marks(docs, marked, 4).collect()} == want
