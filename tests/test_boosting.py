@@ -1,3 +1,5 @@
+import tracemalloc
+
 import numpy as np
 from pyspark.sql import functions as F
 
@@ -119,3 +121,15 @@ def test_envelope_is_monotone(spark):
     assert len(risk) == 81
     for (a, k), value in risk.items():
         assert value <= risk.get((a + 0.5, k), 1) + 1e-12 and value >= risk.get((a, k + 0.5), 0) - 1e-12
+
+
+def test_sums_copy_no_table():
+    rng = np.random.default_rng(5)
+    bins, label = rng.integers(0, 32, (20_000, 40)), rng.integers(0, 2, 20_000).astype(float)
+    drawn = boosting.Derivatives(bins, label, np.zeros(len(bins)), np.arange(len(bins)), 0, boosting.BoostParams(row_share=1.0))
+    tracemalloc.start()
+    sums = drawn.sums(boosting.Tree.root())
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < bins.nbytes / 2
+    assert np.array_equal(sums[0, 7, :, 0], [0.5 * (1 - 2 * label[bins[:, 7] == b]).sum() for b in range(32)])
