@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections import Counter
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from itertools import chain
 
 import numpy as np
 import pandas as pd
@@ -15,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from .storage import deal, written
+from .textbytes import pieces
 
 ORDER = 6
 DISCOUNT = 0.75
@@ -24,6 +26,8 @@ UNKNOWN = 0.001
 BROADCAST_ROWS = 5_000_000
 #: Letter ratios of 12 bytes each that every task may hold; larger tables are joined instead.
 MOST_RATIOS = 8_000_000
+#: Different runs of letters that a task counts, and different words whose values it keeps, before it starts anew.
+MOST_HELD = 100_000
 
 
 @dataclass
@@ -102,11 +106,16 @@ def letter_counts(rows: DataFrame) -> DataFrame:
     and in those that don't fit the ``curve``."""
     names = ["toxic", "ordinary", "toxic_rest", "ordinary_rest"]
 
+    def packed(found: dict[tuple[str, str], list[int]]) -> pa.RecordBatch:
+        grams = [pa.array([gram[i] for gram in found], pa.string()) for i in range(2)]
+        sums = [pa.array([n[i] for n in found.values()], pa.int64()) for i in range(4)]
+        return pa.RecordBatch.from_arrays([*grams, *sums], names=["context", "letter", *names])
+
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in batches:
             words: dict[tuple[int, bool], Counter] = {}
-            for text, toxic, curve in zip(*(c.to_pylist() for c in b.columns)):
-                words.setdefault((toxic, curve), Counter()).update(words_of(text))
+            for text, toxic, curve in zip(*b.columns):
+                words.setdefault((toxic.as_py(), curve.as_py()), Counter()).update(words_of(text.as_py()))
             found: dict[tuple[str, str], list[int]] = {}
             for (toxic, curve), counted in words.items():
                 for word, n in counted.items():
@@ -114,8 +123,10 @@ def letter_counts(rows: DataFrame) -> DataFrame:
                         sums = found.setdefault(gram, [0, 0, 0, 0])
                         sums[1 - toxic] += n
                         sums[3 - toxic] += 0 if curve else n
-            columns = [*zip(*((*gram, *sums) for gram, sums in found.items()))] or [[]] * 6
-            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, [pa.string()] * 2 + [pa.int64()] * 4)], names=["context", "letter", *names])
+                    if len(found) > MOST_HELD:
+                        yield packed(found)
+                        found = {}
+            yield packed(found)
 
     schema = "context string, letter string, " + ", ".join(f"{n} long" for n in names)
     found = rows.select("text", "toxic", "curve").mapInArrow(count, schema)
@@ -145,9 +156,9 @@ def word_values(words: DataFrame, letters: DataFrame) -> DataFrame:
     return spelt.join(letters.hint("merge"), "context", "left").groupBy("key").agg((F.sum(ratio) / F.sqrt(F.count("*"))).alias("value"))
 
 
-def hashed(run: str) -> int:
-    """As Spark's ``xxhash64``, unsigned."""
-    return xxhash.xxh64_intdigest(run.encode(), seed=42)
+def hashed(runs: list[str]) -> np.ndarray:
+    """As Spark's ``xxhash64``."""
+    return np.fromiter([xxhash.xxh64_intdigest(run, 42) for run in runs], dtype=np.uint64, count=len(runs)).view(np.int64)
 
 
 def collected(rows: DataFrame) -> list[np.ndarray]:
@@ -187,23 +198,34 @@ def small_table(letters: DataFrame, most: int) -> tuple[np.ndarray, np.ndarray]
     return runs, ratios
 
 
-def values_in(table: tuple[np.ndarray, np.ndarray], words: list[bytes]) -> np.ndarray:
-    """Values of words as in :func:`word_values`, by a small table."""
+def values_in(table: tuple[np.ndarray, np.ndarray], words: list[bytes], at_once: int = 1 << 17) -> np.ndarray:
+    """Values of words as in :func:`word_values`, by a small table. About ``at_once`` bytes of words are
+    spelt at a time, since a letter with those before it takes sixty times its own space."""
+    return np.concatenate([np.empty(0), *(values_of(table, words[a:b]) for a, b in pieces(words, at_once))])
+
+
+def values_of(table: tuple[np.ndarray, np.ndarray], words: list[bytes]) -> np.ndarray:
+    """As :func:`values_in`, of all words at once. Equal runs of letters are looked up once."""
     runs, ratios = table
 
     def look_up(asked: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        keys = np.fromiter(map(hashed, asked), dtype=np.uint64, count=len(asked)).view(np.int64)
-        at = np.minimum(np.searchsorted(runs, keys), len(runs) - 1)
+        keys = hashed(asked)
+        # searches in ascending order stay in the processor's cache
+        order, at = np.argsort(keys), np.empty(len(keys), np.int64)
+        at[order] = np.minimum(np.searchsorted(runs, keys[order]), len(runs) - 1)
         known = runs[at] == keys
         return np.where(known, ratios[at], 0.0), known
 
-    spelt = [list(spelling(w)) for w in words]
-    letters = [gram for word in spelt for gram in word]
-    found, known = look_up([context + letter for context, letter in letters])
+    marked = ["^" + w.decode() for w in words]
+    spelt = [[w[i - ORDER + 1 if i >= ORDER else 0 : i + 1] for i in range(1, len(w))] for w in marked]
+    different = list(dict.fromkeys(chain.from_iterable(spelt)))
+    found, known = look_up(different)
     unseen = np.flatnonzero(~known)
-    found[unseen] = look_up([letters[i][0] + " " for i in unseen])[0]
+    found[unseen] = look_up([different[i][:-1] + " " for i in unseen])[0]
+    value = dict(zip(different, found.tolist()))
     sizes = np.fromiter(map(len, spelt), dtype=np.int64, count=len(spelt))
-    return np.add.reduceat(found, np.cumsum(sizes) - sizes) / np.sqrt(sizes) if len(words) else np.empty(0)
+    letters = np.fromiter(map(value.__getitem__, chain.from_iterable(spelt)), dtype=float, count=sizes.sum())
+    return np.add.reduceat(letters, np.cumsum(sizes) - sizes) / np.sqrt(sizes)
 
 
 def features_of(values: list[float]) -> tuple[float, float, float]:
@@ -241,7 +263,7 @@ def text_features(docs: DataFrame, letters: DataFrame, columns: Sequence[str], m
                 for start in range(0, len(b), 500):
                     some = b.slice(start, 500)
                     texts = [words_of(t) for t in some.column(len(columns)).to_pylist()]
-                    if len(seen) > 500_000:
+                    if len(seen) > MOST_HELD:
                         seen.clear()
                     new = list({w for words in texts for w in words if w not in seen})
                     seen.update(zip(new, values_in(shared.value, new).tolist()))

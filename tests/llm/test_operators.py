@@ -3,6 +3,7 @@
 import math
 import os
 import random
+import tracemalloc
 
 import numpy as np
 from pyspark.sql import functions as F
@@ -254,3 +255,15 @@ def test_marks_reach_their_documents(spark, monkeypatch):
     for most in (4, 3):
         monkeypatch.setattr(toxicity, "BROADCAST_ROWS", most)
         assert {tuple(r) for r in toxicity.with_marks(docs, marked, 4).collect()} == want
+
+
+def test_words_are_valued_in_bounded_memory():
+    words = [f"word{i}".encode() for i in range(30_000)]
+    known = np.unique(toxicity.hashed([context + letter for w in words[:50] for context, letter in toxicity.spelling(w)]))
+    table = known, np.linspace(-1, 1, len(known), dtype=np.float32)
+    tracemalloc.start()
+    values = toxicity.values_in(table, words)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 16 << 20
+    assert np.array_equal(values[:60], np.concatenate([toxicity.values_in(table, [w]) for w in words[:60]]))
