@@ -47,8 +47,9 @@ def risk_group_survival(spark: SparkSession, folder: str) -> DataFrame:
     curves = scoring.explode_curves(curves, ["patient_identifier", "risk_group"])
     seen = labels.person_period(etl.wide_patient_rows(spark, folder), "at_risk")
     seen = seen.select("patient_identifier", F.col("horizon_m").alias("months"), "y")
+    # each patient has up to eight rows here, but few columns; a broadcast would unpack them all in the driver
     counts = (
-        curves.join(seen, ["patient_identifier", "months"], "left")
+        curves.join(seen.hint("merge"), ["patient_identifier", "months"], "left")
         .groupBy("risk_group", "months")
         .agg(
             F.count("*").alias("n_patients"),

@@ -76,3 +76,9 @@ def test_saved_model_scores_like_itself(spark):
     month = rows.withColumns({"interval_months": F.lit(6.0), "absent": F.lit(None).cast("double")})
     wanted = {r[0]: r[1] for r in month.select("patient_identifier", model.probability()).collect()}
     assert {k: v[1] for k, v in hazard.items()} == pytest.approx(wanted)
+
+
+def test_risk_groups_do_not_broadcast_the_months_of_all_patients(spark, sf001, capsys):
+    monitoring.risk_group_survival(spark, sf001).explain()
+    plan = capsys.readouterr().out
+    assert "SortMergeJoin" in plan and "BroadcastHashJoin" not in plan
