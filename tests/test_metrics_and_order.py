@@ -72,3 +72,15 @@ def test_bucketed_running_sums_equal_plain_window(spark):
     w = Window.partitionBy("g").orderBy(F.col("v").desc(), F.col("k")).rowsBetween(Window.unboundedPreceding, 0)
     want = df.withColumn("cum", F.sum(F.lit(1)).over(w))
     assert sorted(got.select("k", "cum").collect()) == sorted(want.select("k", "cum").collect())
+
+
+def test_scores_are_not_dealt_by_group(spark, capsys):
+    df = spark.createDataFrame([("a", i % 2, i / 50) for i in range(50)], "g string, y int, p double")
+    limit = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(limit)
+    spark.conf.set(limit, "-1")
+    try:
+        metrics.threshold_table(df, group_by=["g"]).explain()
+    finally:
+        spark.conf.set(limit, before)
+    assert "SortMergeJoin" not in capsys.readouterr().out
