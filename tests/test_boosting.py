@@ -133,3 +133,34 @@ def test_sums_copy_no_table():
     tracemalloc.stop()
     assert peak < bins.nbytes / 2
     assert np.array_equal(sums[0, 7, :, 0], [0.5 * (1 - 2 * label[bins[:, 7] == b]).sum() for b in range(32)])
+
+
+def test_one_node_of_a_pair_is_enough():
+    rng = np.random.default_rng(6)
+    bins = np.asfortranarray(rng.integers(0, [32, 32, 2, 5, 2, 32], (20_000, 6)).astype(np.uint8))
+    label = (bins[:, 0] + 8 * bins[:, 3] + rng.integers(0, 30, len(bins)) > 50).astype(float)
+    drawn = boosting.Derivatives(bins, label, np.zeros(len(bins)), np.arange(len(bins)), 0, boosting.BoostParams())
+    counted = []
+
+    def sums_of(trees, wanted):
+        counted.append(1 if wanted[0] is None else len(wanted[0]))
+        sums, whole = drawn.sums(trees[0], wanted[0]), drawn.sums(trees[0])
+        assert np.array_equal(sums, whole if wanted[0] is None else whole[wanted[0]])
+        node = trees[0].nodes(bins)
+        for f, b in ((0, 31), (2, 1), (3, 4)):
+            inside = (node == 0) & (bins[:, f] == b)
+            assert np.array_equal(whole[0, f, b], [d[inside].sum() for d in drawn.parts])
+        return {0: sums}
+
+    tree = boosting.grow(sums_of, [0], 0, np.zeros(6, int), boosting.BoostParams())[0]
+    assert counted == [1, 1, 2, 4] and len(set(tree.value)) > 8
+
+
+def test_grid_scores_equal_scores_of_changed_rows(spark):
+    rows = made_up_rows(spark).withColumn("name", F.lit("x"))
+    model = boosting.fit_boosted_sets(rows, ["a", "b", "c"], 10)[boosting.ALL_ROWS]
+    points = [{"a": -1.0, "b": 0.5}, {"a": 0.7, "b": 0.5}, {"a": 9.0, "b": -9.0}]
+    found = {r["_row"]: r.risks for r in boosting.score_grid(rows, model, points, "risks", ["_row", "name"]).collect()}
+    for i, point in enumerate(points):
+        for r in model.score(rows, overrides={c: F.lit(v) for c, v in point.items()}).collect():
+            assert found[r["_row"]][i] == r.risk
