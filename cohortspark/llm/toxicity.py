@@ -26,8 +26,10 @@ UNKNOWN = 0.001
 BROADCAST_ROWS = 5_000_000
 #: Letter ratios of 12 bytes each that every task may hold; larger tables are joined instead.
 MOST_RATIOS = 8_000_000
-#: Different runs of letters that a task counts, and different words whose values it keeps, before it starts anew.
+#: Different words whose values a task keeps before it starts anew.
 MOST_HELD = 100_000
+#: Odd numbers that the letters of a run are multiplied with, the last letter first, for its hash.
+FACTORS = np.random.default_rng(11).integers(0, 1 << 63, ORDER, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
 
 @dataclass
@@ -59,6 +61,35 @@ def spelling(word: bytes) -> Iterator[tuple[str, str]]:
         yield spelt[max(0, i - ORDER + 1) : i], spelt[i]
 
 
+@dataclass
+class Letters:
+    """Every letter of some words with up to five before it, as :func:`spelling` gives them. ``keys`` are 64-bit
+    hashes of these runs, ``others`` those with a space for the letter; ``sizes`` counts the letters of each word."""
+
+    text: str
+    ends: np.ndarray
+    lengths: np.ndarray
+    keys: np.ndarray
+    others: np.ndarray
+    sizes: np.ndarray
+
+    @staticmethod
+    def of(words: list[bytes]) -> Letters:
+        # words have no line feeds, so these part them
+        text = (b"\n^" + b"\n^".join(words)).decode()
+        codes = np.frombuffer(text.encode("utf-32-le"), np.uint32).astype(np.uint64) + np.uint64(1)
+        starts = np.flatnonzero(codes == ord("\n") + 1)
+        sizes = np.diff(starts, append=len(codes))
+        place = np.arange(len(codes)) - np.repeat(starts, sizes)
+        keys = codes * FACTORS[0]
+        for back in range(1, ORDER):
+            keys[back:] += np.where(place[back:] > back, codes[:-back], 0) * FACTORS[back]
+        ends = np.flatnonzero(place > 1)
+        keys = keys[ends]
+        others = keys + (np.uint64(ord(" ") + 1) - codes[ends]) * FACTORS[0]
+        return Letters(text, ends, np.minimum(place[ends], ORDER), keys.view(np.int64), others.view(np.int64), sizes - 2)
+
+
 def with_shared_orders(counts: DataFrame) -> DataFrame:
     """Add ``base`` to rows of ``context`` and ``letter``: the letter's probability by lower orders that both
     classes share. These count by how many different letters a run of letters follows, as Kneser and Ney do.
@@ -106,27 +137,30 @@ def letter_counts(rows: DataFrame) -> DataFrame:
     and in those that don't fit the ``curve``."""
     names = ["toxic", "ordinary", "toxic_rest", "ordinary_rest"]
 
-    def packed(found: dict[tuple[str, str], list[int]]) -> pa.RecordBatch:
-        grams = [pa.array([gram[i] for gram in found], pa.string()) for i in range(2)]
-        sums = [pa.array([n[i] for n in found.values()], pa.int64()) for i in range(4)]
-        return pa.RecordBatch.from_arrays([*grams, *sums], names=["context", "letter", *names])
+    def grams(words: list[bytes], times: np.ndarray) -> pa.RecordBatch:
+        letters = Letters.of(words)
+        _, first, which = np.unique(letters.keys, return_index=True, return_inverse=True)
+        times = np.repeat(times, letters.sizes, axis=0)
+        sums = [pa.array(np.bincount(which, n).astype(np.int64)) for n in times.T]
+        ends, lengths = letters.ends[first].tolist(), letters.lengths[first].tolist()
+        contexts = [letters.text[end - n + 1 : end] for end, n in zip(ends, lengths)]
+        found = [pa.array(contexts, pa.string()), pa.array([letters.text[end] for end in ends], pa.string())]
+        return pa.RecordBatch.from_arrays([*found, *sums], names=["context", "letter", *names])
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in batches:
-            words: dict[tuple[int, bool], Counter] = {}
-            for text, toxic, curve in zip(*b.columns):
-                words.setdefault((toxic.as_py(), curve.as_py()), Counter()).update(words_of(text.as_py()))
-            found: dict[tuple[str, str], list[int]] = {}
-            for (toxic, curve), counted in words.items():
-                for word, n in counted.items():
-                    for gram in spelling(word):
-                        sums = found.setdefault(gram, [0, 0, 0, 0])
-                        sums[1 - toxic] += n
-                        sums[3 - toxic] += 0 if curve else n
-                    if len(found) > MOST_HELD:
-                        yield packed(found)
-                        found = {}
-            yield packed(found)
+            for start in range(0, len(b), 2000):
+                counted: dict[tuple[int, bool], Counter] = {}
+                for text, toxic, curve in zip(*(c.to_pylist() for c in b.slice(start, 2000).columns)):
+                    counted.setdefault((toxic, curve), Counter()).update(words_of(text))
+                words = list(dict.fromkeys(chain.from_iterable(counted.values())))
+                times = np.zeros((len(words), 4))
+                for (toxic, curve), n in counted.items():
+                    own = np.fromiter(map(n.__getitem__, words), dtype=float, count=len(words))
+                    times[:, 1 - toxic] += own
+                    times[:, 3 - toxic] += 0 if curve else own
+                for a, z in pieces(words, 1 << 18):
+                    yield grams(words[a:z], times[a:z])
 
     schema = "context string, letter string, " + ", ".join(f"{n} long" for n in names)
     found = rows.select("text", "toxic", "curve").mapInArrow(count, schema)
@@ -156,9 +190,14 @@ def word_values(words: DataFrame, letters: DataFrame) -> DataFrame:
     return spelt.join(letters.hint("merge"), "context", "left").groupBy("key").agg((F.sum(ratio) / F.sqrt(F.count("*"))).alias("value"))
 
 
-def hashed(runs: list[str]) -> np.ndarray:
-    """As Spark's ``xxhash64``."""
-    return np.fromiter([xxhash.xxh64_intdigest(run, 42) for run in runs], dtype=np.uint64, count=len(runs)).view(np.int64)
+def hashed(runs: Sequence[str]) -> np.ndarray:
+    """Hashes of runs of up to six letters, as in :class:`Letters`."""
+    sizes = np.fromiter(map(len, runs), dtype=np.int64, count=len(runs))
+    codes = np.frombuffer("".join(runs).encode("utf-32-le"), np.uint32).astype(np.uint64) + np.uint64(1)
+    back = np.repeat(np.cumsum(sizes), sizes) - 1 - np.arange(len(codes))
+    sums = np.concatenate(([np.uint64(0)], np.cumsum(codes * FACTORS[back])))
+    ends = np.cumsum(sizes)
+    return (sums[ends] - sums[ends - sizes]).view(np.int64)
 
 
 def collected(rows: DataFrame) -> list[np.ndarray]:
@@ -194,38 +233,33 @@ def small_table(letters: DataFrame, most: int) -> tuple[np.ndarray, np.ndarray]
         return None
     each = F.map_concat("seen", F.create_map(F.lit(" "), F.col("other")))
     rows = letters.select("context", F.explode(each).alias("letter", "ratio"))
-    runs, ratios = collected(rows.select(F.xxhash64(F.concat("context", "letter")).alias("run"), F.col("ratio").cast("float").alias("ratio")))
+    run = F.pandas_udf(lambda found: pd.Series(hashed(found.tolist())), "long")(F.concat("context", "letter"))
+    runs, ratios = collected(rows.select(run.alias("run"), F.col("ratio").cast("float").alias("ratio")))
     return runs, ratios
 
 
-def values_in(table: tuple[np.ndarray, np.ndarray], words: list[bytes], at_once: int = 1 << 17) -> np.ndarray:
+def values_in(table: tuple[np.ndarray, np.ndarray], words: list[bytes], at_once: int = 1 << 16) -> np.ndarray:
     """Values of words as in :func:`word_values`, by a small table. About ``at_once`` bytes of words are
-    spelt at a time, since a letter with those before it takes sixty times its own space."""
+    spelt at a time, since a letter takes about a hundred times its own space then."""
     return np.concatenate([np.empty(0), *(values_of(table, words[a:b]) for a, b in pieces(words, at_once))])
 
 
 def values_of(table: tuple[np.ndarray, np.ndarray], words: list[bytes]) -> np.ndarray:
-    """As :func:`values_in`, of all words at once. Equal runs of letters are looked up once."""
+    """As :func:`values_in`, of all words at once."""
     runs, ratios = table
 
-    def look_up(asked: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        keys = hashed(asked)
+    def look_up(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         # searches in ascending order stay in the processor's cache
         order, at = np.argsort(keys), np.empty(len(keys), np.int64)
         at[order] = np.minimum(np.searchsorted(runs, keys[order]), len(runs) - 1)
         known = runs[at] == keys
         return np.where(known, ratios[at], 0.0), known
 
-    marked = ["^" + w.decode() for w in words]
-    spelt = [[w[i - ORDER + 1 if i >= ORDER else 0 : i + 1] for i in range(1, len(w))] for w in marked]
-    different = list(dict.fromkeys(chain.from_iterable(spelt)))
-    found, known = look_up(different)
+    letters = Letters.of(words)
+    found, known = look_up(letters.keys)
     unseen = np.flatnonzero(~known)
-    found[unseen] = look_up([different[i][:-1] + " " for i in unseen])[0]
-    value = dict(zip(different, found.tolist()))
-    sizes = np.fromiter(map(len, spelt), dtype=np.int64, count=len(spelt))
-    letters = np.fromiter(map(value.__getitem__, chain.from_iterable(spelt)), dtype=float, count=sizes.sum())
-    return np.add.reduceat(letters, np.cumsum(sizes) - sizes) / np.sqrt(sizes)
+    found[unseen] = look_up(letters.others[unseen])[0]
+    return np.add.reduceat(found.astype(float), np.cumsum(letters.sizes) - letters.sizes) / np.sqrt(letters.sizes)
 
 
 def features_of(values: list[float]) -> tuple[float, float, float]:

@@ -267,3 +267,14 @@ def test_words_are_valued_in_bounded_memory():
     tracemalloc.stop()
     assert peak < 16 << 20
     assert np.array_equal(values[:60], np.concatenate([toxicity.values_in(table, [w]) for w in words[:60]]))
+
+
+def test_letters_of_words_equal_their_spelling():
+    words = [w.encode() for w in ("a", "ab", "schönes", "^x^", "日本語の長い言葉", "\U0001f600\U0001f600x", "nul\0l")]
+    letters = toxicity.Letters.of(words)
+    runs = [(context, letter) for w in words for context, letter in toxicity.spelling(w)]
+    assert letters.sizes.tolist() == [len(w.decode()) for w in words]
+    assert [(letters.text[e - n + 1 : e], letters.text[e]) for e, n in zip(letters.ends, letters.lengths)] == runs
+    assert np.array_equal(letters.keys, toxicity.hashed([context + letter for context, letter in runs]))
+    assert np.array_equal(letters.others, toxicity.hashed([context + " " for context, _ in runs]))
+    assert len(set(letters.keys.tolist())) == len({context + letter for context, letter in runs})
