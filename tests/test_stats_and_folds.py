@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from cohortspark.operators import folds, stats
+from cohortspark.plans import etl, training
 
 
 def test_exact_medians_bracket_path(spark):
@@ -71,3 +72,12 @@ def test_medians_of_many_ties_and_odd_values(spark):
     assert {(r.column_name, None): r.median for r in stats.exact_medians(df, ["x", "y", "z"], accuracy=100).collect()} == want
     by_group = {(g, c): statistics.median(known(r[i] for r in rows if r[0] == g)) for g in ("a", "b", None) for c, i in (("x", 1), ("y", 2))}
     assert {(r.g, r.column_name): r.median for r in stats.exact_medians(df, ["x", "y", "z"], ["g"], accuracy=100).collect()} == by_group
+
+
+def test_patient_folds_need_no_plan_measurements(spark, sf001, monkeypatch):
+    rows, kind, _ = training.rn_folds(training.rn_rows(etl.plans_enriched(spark, sf001))[0])
+    want = {(r.patient_identifier, r.patient_label, r.fold) for r in rows.select("patient_identifier", "patient_label", "fold").distinct().collect()}
+    monkeypatch.delattr(etl, "plans_enriched")
+    found = training.group_stratified_folds(spark, sf001).collect()
+    assert kind == "grouped" and len(found) == len(want)
+    assert {(r.patient_identifier, r.patient_label, r.fold) for r in found} == want
